@@ -1,0 +1,65 @@
+"""Typed records from CSV lines of unknown quality, with a reason for every refusal."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
+
+from riskloom.functions.parsing import (
+    UTC_TIME,
+    matches,
+    parse_integer,
+    parse_number,
+    parse_timestamp,
+)
+from riskloom.sources.tables import CSV_DIALECT
+
+# One field: a quote at its start must be closed, and the field then runs to the next comma.
+# The quantifiers are possessive, so a long or broken line cannot cause backtracking.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+'
+
+
+def parse_csv_lines(lines: DataFrame, schema: StructType, text: str = "line_text") -> DataFrame:
+    """Add the schema's columns and ``refusal`` to every line that is not a header.
+
+    ``refusal`` says why a line is no record, in which case all its fields are null. In a sound
+    record, an empty or unreadable field is null and does not affect the others.
+    """
+    line = F.col(text)
+    as_text = ", ".join(f"`{name}` string" for name in schema.names)
+    fields = F.when(F.col("refusal").isNull(), F.from_csv(line, as_text, CSV_DIALECT))
+    typed = {field.name: _typed(F.col("_fields")[field.name], field.dataType) for field in schema}
+    return (
+        lines.where(~line.eqNullSafe(",".join(schema.names)))
+        .withColumn("refusal", _refusal(line, len(schema)))
+        .withColumn("_fields", fields)
+        .withColumns(typed)
+        .drop("_fields")
+    )
+
+
+def _refusal(line: Column, field_count: int) -> Column:
+    return (
+        F.when(matches(line, rf"{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}"), None)
+        .when(line.isNull(), "no text")
+        .when(matches(line, rf"{_FIELD}(?:,{_FIELD})*+"), "wrong number of fields")
+        .otherwise("open quote")
+    )
+
+
+def _typed(field: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return F.when(field != "", field)
+    if isinstance(kind, DoubleType):
+        return parse_number(field)
+    if isinstance(kind, IntegralType):
+        return parse_integer(field, kind)
+    if isinstance(kind, TimestampNTZType):
+        return parse_timestamp(field, UTC_TIME)
+    raise TypeError(f"Cannot read a CSV field as {kind.simpleString()}")
