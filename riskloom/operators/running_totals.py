@@ -1,0 +1,80 @@
+"""Per-customer totals that can be brought up to date from new payments alone."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.numeric import as_number, safe_ratio, sum_or_zero
+from riskloom.functions.temporal import elapsed_days
+from riskloom.operators.columns import aliased, overall
+from riskloom.operators.customers import spending
+from riskloom.schema import CUSTOMER, PAYMENT_TIME
+
+
+def batch_totals(payments: DataFrame, batch: Column) -> DataFrame:
+    """Totals per batch and customer.
+
+    Payments without a customer get a row too, because they may hold the latest time.
+    """
+    amount = as_number("amount")
+    totals = {
+        "frequency": F.count("*"),
+        "last_time": F.max(PAYMENT_TIME),
+        "monetary": spending(amount),
+        "amount_count": F.count(amount),
+        "total_amount": sum_or_zero(amount),
+        "squared_deviations": F.zeroifnull(F.var_pop(amount) * F.count(amount)),
+        "min_amount": F.min(amount),
+        "max_amount": F.max(amount),
+    }
+    return payments.groupBy(CUSTOMER, batch.alias("last_batch")).agg(*aliased(totals))
+
+
+def merge_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Add one batch's totals to the stored ones, inserting the customers that are new."""
+    same_customer = F.col(f"old.{CUSTOMER}").eqNullSafe(F.col(f"new.{CUSTOMER}"))
+
+    def sides(name: str) -> list[Column]:
+        return [F.col(f"old.{name}"), F.col(f"new.{name}")]
+
+    def added(name: str) -> Column:
+        old, new = map(F.zeroifnull, sides(name))
+        return old + new
+
+    # Chan, Golub and LeVeque's update, which does not cancel as a sum of squares would.
+    old_count, new_count = sides("amount_count")
+    old_mean, new_mean = map(F.try_divide, sides("total_amount"), sides("amount_count"))
+    between = F.try_divide(
+        (new_mean - old_mean) ** 2 * old_count * new_count, old_count + new_count
+    )
+    merged = {
+        CUSTOMER: F.coalesce(*sides(CUSTOMER)),
+        "last_batch": F.greatest(*sides("last_batch")),
+        "frequency": added("frequency"),
+        "last_time": F.greatest(*sides("last_time")),
+        "monetary": added("monetary"),
+        "amount_count": added("amount_count"),
+        "total_amount": added("total_amount"),
+        "squared_deviations": added("squared_deviations") + F.zeroifnull(between),
+        "min_amount": F.least(*sides("min_amount")),
+        "max_amount": F.greatest(*sides("max_amount")),
+    }
+    joined = stored.alias("old").join(batch.alias("new"), same_customer, "full")
+    return joined.select(aliased(merged))
+
+
+def features_from_totals(totals: DataFrame) -> DataFrame:
+    """The customer features that the totals stand for, as of their latest time."""
+    variance = safe_ratio("squared_deviations", F.col("amount_count") - 1)
+    return totals.where(F.col(CUSTOMER).isNotNull()).select(
+        CUSTOMER,
+        "frequency",
+        "last_time",
+        elapsed_days("last_time", overall(totals, F.max("last_time"))).alias("recency"),
+        "monetary",
+        "total_amount",
+        F.try_divide("total_amount", "amount_count").alias("avg_amount"),
+        "min_amount",
+        "max_amount",
+        F.sqrt(variance).alias("std_amount"),
+        "last_batch",
+    )
