@@ -6,6 +6,7 @@ MLlib's ``KMeans`` makes one run per fit and takes no starting centres. Ten star
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import uniform_draw
-from riskloom.learning.passes import BatchSums, lay_out
+from riskloom.learning.passes import BlockSums, lay_out
 from riskloom.operators.cleaning import standardize
 from riskloom.operators.columns import Series
 from riskloom.schema import DEFAULT_SEED
@@ -87,41 +88,37 @@ def iterate(
 ) -> list[Clustering]:
     """Lloyd's algorithm from each set of centres; a centre without members stays where it is.
 
-    A run ends when its centres' squared movement is within ``tolerance``. Its result holds the
-    centres by which the points were last assigned.
+    A run ends when moving its centres gains no more than ``tolerance`` times its inertia. Its
+    result holds the centres by which the points were last assigned.
     """
-    add_up = BatchSums(points.rows.select(*points.coordinates))
     sums_by_cluster = _cluster_sums()
     active, results = dict(enumerate(starts)), {}
-    for _ in range(max_iterations):
-        centre_sets = list(active.values())
-
-        def sums_of(batch, centre_sets=centre_sets):
-            block = np.column_stack([column.to_numpy() for column in batch.columns])
-            return sums_by_cluster(block, np.ones(len(block)), centre_sets)
-
-        ends = np.cumsum([len(centres) for centres in centre_sets])
-        sums = add_up(sums_of, int(ends[-1]), len(points.coordinates) + 2)
-        for (run, centres), own_sums in zip(list(active.items()), np.split(sums, ends[:-1])):
-            active[run], inertia = _means(centres, own_sums)
-            results[run] = Clustering(centres, inertia)
-            if np.sum((active[run] - centres) ** 2) <= tolerance:
-                del active[run]
-        if not active:
-            break
+    with BlockSums(points.rows.select(*points.coordinates)) as add_up:
+        for _ in range(max_iterations):
+            runs, centre_sets = list(active), list(active.values())
+            ends = np.cumsum([len(centres) for centres in centre_sets])
+            sums_of = partial(sums_by_cluster, centre_sets=centre_sets)
+            sums = add_up(sums_of, int(ends[-1]), len(points.coordinates) + 2)
+            for run, centres, own_sums in zip(runs, centre_sets, np.split(sums, ends[:-1])):
+                active[run], inertia, gain = _move_centres(centres, own_sums)
+                results[run] = Clustering(centres, inertia)
+                if gain <= tolerance * inertia:
+                    del active[run]
+            if not active:
+                break
     return [results[run] for run in range(len(starts))]
 
 
 def _squared_distance(coordinates: Sequence[str], centre: Sequence[float]) -> Column:
-    gaps = [F.col(name) - position for name, position in zip(coordinates, centre)]
-    return sum(gap * gap for gap in gaps)
+    gaps = (f"(`{name}` - {position!r}D)" for name, position in zip(coordinates, centre))
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
-def _cluster_sums() -> Callable[[np.ndarray, np.ndarray, Sequence[np.ndarray]], np.ndarray]:
+def _cluster_sums() -> Callable[..., np.ndarray]:
     """A closure that gives each centre its members' weight, squared norm and coordinate sums."""
 
-    def sums_by_cluster(block, weights, centre_sets):
-        terms = np.column_stack([np.ones(len(block)), (block**2).sum(axis=1), block]).T * weights
+    def sums_by_cluster(block, centre_sets, weights=1.0):
+        terms = np.vstack([np.ones(len(block)), (block**2).sum(axis=1), block.T]) * weights
         sums = []
         for centres in centre_sets:
             nearest = (block @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
@@ -131,11 +128,12 @@ def _cluster_sums() -> Callable[[np.ndarray, np.ndarray, Sequence[np.ndarray]],
     return sums_by_cluster
 
 
-def _means(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float]:
-    """The clusters' means and the inertia around them."""
+def _move_centres(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """The clusters' means, the inertia around them, and how much lower it is than before."""
     sizes, squares, totals = sums[:, :1], sums[:, 1], sums[:, 2:]
     means = np.divide(totals, sizes, out=centres.copy(), where=sizes > 0)
-    return means, max(0.0, float(squares.sum() - (means * totals).sum()))
+    inertia = max(0.0, float(squares.sum() - (means * totals).sum()))
+    return means, inertia, float((sizes * (means - centres) ** 2).sum())
 
 
 def _sorted_rows(centres: np.ndarray) -> np.ndarray:
@@ -158,7 +156,7 @@ def _seeding_sample(points: Points, seed: int) -> tuple[np.ndarray, np.ndarray]:
         .orderBy(F.desc("priority"))
         .limit(_SEEDING_POINTS)
     )
-    table = np.array(drawn.collect())
+    table = np.array(drawn.collect(), order="F")
     return table[:, 2:], np.maximum(1.0, table[-1, 0] / table[:, 1])
 
 
@@ -176,8 +174,7 @@ def _starting_centres(
         chances = spread if len(chosen) == 1 else np.minimum(chances, spread)
     centres, sums_by_cluster = np.array(chosen), _cluster_sums()
     for _ in range(MAX_ITERATIONS):
-        means, _ = _means(centres, sums_by_cluster(sample, weights, [centres]))
-        if np.array_equal(means, centres):
+        centres, _, gain = _move_centres(centres, sums_by_cluster(sample, [centres], weights))
+        if not gain:
             break
-        centres = means
     return _sorted_rows(centres)

@@ -16,7 +16,7 @@ from riskloom.schema import DEFAULT_SEED, RFM
 from riskloom.sources.workspace import SMALL_TABLE_ROWS, literal_table, settle
 
 # The sweep only compares values of k, so its runs may stop sooner than one that assigns labels.
-_SWEEP_TOLERANCE = 1e-4
+_SWEEP_TOLERANCE = 1e-3
 
 
 def plain_measures() -> Series:

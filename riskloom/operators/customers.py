@@ -160,8 +160,12 @@ def _mergeable_statistics() -> list[Column]:
 
 
 def _profile_in_one_step(rows: DataFrame, usual: dict[str, str]) -> DataFrame:
-    """A single shuffle, for customers whose number of rows is known to be bounded."""
-    return rows.groupBy(CUSTOMER).agg(
+    """A single shuffle, for customers whose number of rows is known to be bounded.
+
+    It moves the rows themselves, which are smaller than partial buffers of medians and modes.
+    """
+    together = rows.repartition(CUSTOMER)
+    return together.groupBy(CUSTOMER).agg(
         *_mergeable_statistics(),
         F.median("_amount").alias("amount_median"),
         *(F.mode(source, deterministic=True).alias(name) for source, name in usual.items()),

@@ -12,7 +12,7 @@ from riskloom.functions.numeric import number_literal, safe_ratio
 from riskloom.operators.columns import Series, aliased, numbers, summarize_each
 from riskloom.operators.joins import join_summary
 from riskloom.operators.quantiles import FENCE_REACH, QUARTILES, exact_quantiles, fences
-from riskloom.sources.workspace import settle
+from riskloom.sources.workspace import literal_table, settle
 
 
 def sample_deviation(value: Column | str) -> Column:
@@ -128,23 +128,20 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null if either column is constant on those rows. All pairs share one pass.
     """
-    pairs = {
-        (a, b): F.when(
-            F.col(a).isNotNull() & F.col(b).isNotNull(),
-            F.struct(F.col(a).alias("x"), F.col(b).alias("y")),
-        )
-        for a, b in combinations_with_replacement(columns, 2)
-    }
-
-    def statistics(_: Hashable, pair: Column) -> dict[str, Column]:
-        x, y = pair["x"], pair["y"]
-        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-        return {"pair_count": F.count(x), "correlation": F.when(both_vary, r)}
-
-    half = summarize_each(rows.select(aliased(numbers(columns))), pairs, statistics, ("a", "b"))
-    both_orders = F.array(
-        F.struct(F.col("a").alias("column_a"), F.col("b").alias("column_b")),
-        F.struct(F.col("b").alias("column_a"), F.col("a").alias("column_b")),
+    pairs = list(combinations_with_replacement(columns, 2))
+    entries = [
+        F.struct(F.lit(number).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for number, (a, b) in enumerate(pairs)
+    ]
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    r = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
+    measured = (
+        rows.select(aliased(numbers(columns)))
+        .select(F.inline(F.array(entries)))
+        .dropna()
+        .groupBy("pair")
+        .agg(F.count("*").alias("pair_count"), F.when(both_vary, r).alias("correlation"))
     )
-    return half.select(F.inline(F.array_distinct(both_orders)), "pair_count", "correlation")
+    cells = {(n, *order) for n, pair in enumerate(pairs) for order in (pair, pair[::-1])}
+    matrix = literal_table(rows.sparkSession, sorted(cells), "pair int, column_a string, column_b string")
+    return matrix.join(measured, "pair", "left").fillna({"pair_count": 0}).drop("pair")

@@ -20,7 +20,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     One pass over the key finds the hot keys, of which there are at most 1 / HOT_KEY_SHARE. Their
     rows get a salt and their lookup rows are repeated once per salt. The null key can be hot too.
     """
-    fingerprint = F.xxhash64(*on)
+    # Equal keys of different types must hash alike on both sides.
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     salts = F.when(fingerprint.isin(frequent), SALTS).otherwise(1)
     # The partition id separates identical copies of a row, which a hash of the row would not.

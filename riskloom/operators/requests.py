@@ -35,13 +35,13 @@ def validate_requests(
     }
     verdict = F.when(members.isNull(), MALFORMED).when(F.concat(*faults) == "", VALID)
     return (
-        # Spark pushes later filters below a projection by copying its expressions into them, which
-        # would parse every payload once per field. It does not push them below a generator.
-        requests.withColumn("_items", F.explode(F.array(_sealed_items(F.col(payload), schema))))
+        requests.withColumn("_items", _sealed_items(F.col(payload), schema))
         .withColumn("_members", _sole_object(F.col("_items"), F.col(payload)))
         .withColumns(values)
         .withColumns(faults)
-        .withColumn("verdict", verdict.otherwise(INVALID))
+        # Spark pushes a filter below a projection by copying its expressions, which here would
+        # parse each payload dozens of times. It leaves filters on a generated column in place.
+        .withColumn("verdict", F.explode(F.array(verdict.otherwise(INVALID))))
         .drop("_items", "_members")
     )
 

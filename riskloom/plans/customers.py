@@ -15,10 +15,10 @@ from riskloom.operators.frequencies import commonest
 from riskloom.operators.joins import merge_blocks
 from riskloom.operators.ordering import rank_all
 from riskloom.operators.running_totals import batch_totals, features_from_totals, merge_totals
-from riskloom.plans.inputs import payment_features
+from riskloom.plans.inputs import payment_features, stored_customer_summary
 from riskloom.schema import CUSTOMER, RFM
 from riskloom.sources.snapshots import SnapshotTable
-from riskloom.sources.tables import load_or_build, read_table, write_csv, write_table
+from riskloom.sources.tables import read_table, write_csv, write_table
 from riskloom.sources.workspace import job_folder, materialize
 
 
@@ -52,15 +52,6 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.with_rounded_amounts(profiles)
 
 
-def stored_customer_summary(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The ``customer_summary`` table of the folder, built from the payments if it is not there."""
-    return load_or_build(
-        spark,
-        f"{folder}/customer_summary",
-        lambda: customers.customer_summary(read_table(spark, data_dir, "payments")),
-    )
-
-
 def load_or_build_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.customers import customer_features
+from riskloom.operators.customers import customer_features, customer_summary
 from riskloom.schema import CUSTOMER, RFM
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import load_or_build, read_table
 from riskloom.sources.workspace import materialize
 
 
@@ -19,6 +19,15 @@ def labelling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(payment_features(spark, data_dir).select(CUSTOMER, *RFM, "total_amount"))
 
 
+def stored_customer_summary(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The ``customer_summary`` table of the folder, built from the payments if it is not there."""
+    return load_or_build(
+        spark,
+        f"{folder}/customer_summary",
+        lambda: customer_summary(read_table(spark, data_dir, "payments")),
+    )
+
+
 def known_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that have been assigned a segment."""
     return read_table(spark, data_dir, "customer_segments").where(F.col("segment").isNotNull())

@@ -15,8 +15,7 @@ from riskloom.operators.distributions import Distributions
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.profiling import class_balance
 from riskloom.operators.splits import labelled_rows
-from riskloom.plans.customers import stored_customer_summary
-from riskloom.plans.inputs import labelling_features, payment_features
+from riskloom.plans.inputs import labelling_features, payment_features, stored_customer_summary
 from riskloom.schema import CLASSES, CUSTOMER, DEFAULT_SEED, LABEL, RFM
 from riskloom.sources.tables import read_table, write_csv, write_reports, write_table
 from riskloom.sources.workspace import job_folder, materialize

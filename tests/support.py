@@ -1,8 +1,10 @@
 """Helpers shared by the tests: comparing tables, running SQL and writing small inputs."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -82,3 +84,59 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """ROC-AUC by its definition: compare every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)
     return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def penalised_loss(
+    inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, row_weights=1.0, c=1.0, penalty="l2"
+) -> float:
+    """The logistic objective; ``weights`` begins with the intercept."""
+    margins = weights[0] + inputs @ weights[1:]
+    size = np.abs(weights[1:]).sum() if penalty == "l1" else (weights[1:] ** 2).sum() / 2
+    return float(c * (row_weights * (np.logaddexp(0, margins) - labels * margins)).sum() + size)
+
+
+def ridge_logistic(inputs: np.ndarray, labels: np.ndarray, row_weights=1.0, c=1.0) -> np.ndarray:
+    """The minimiser of the l2 objective, by many small, cautious steps on one machine."""
+    design = np.column_stack([np.ones(len(inputs)), inputs])
+    ridge = np.diag([0.0] + [1 / c] * inputs.shape[1])
+    weights = np.zeros(design.shape[1])
+    for _ in range(200):
+        p = logistic_probability(inputs, weights)
+        gradient = design.T @ (row_weights * (p - labels)) + ridge @ weights
+        hessian = (design.T * (row_weights * p * (1 - p))) @ design + ridge
+        weights -= 0.25 * np.linalg.solve(hessian, gradient)
+    return weights
+
+
+def logistic_probability(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The probability of class 1; ``weights`` begins with the intercept."""
+    return np.exp(-np.logaddexp(0, -(weights[0] + inputs @ weights[1:])))
+
+
+def standardized(*columns) -> np.ndarray:
+    """The columns as z-score coordinates, 0 where undefined."""
+    values = np.column_stack(columns).astype(float)
+    return np.nan_to_num((values - np.nanmean(values, axis=0)) / np.nanstd(values, axis=0))
+
+
+def log_points(customers: pd.DataFrame) -> np.ndarray:
+    """Customers as standardized recency, log frequency and log monetary value."""
+    monetary = customers["monetary"].where(customers["monetary"] > -1)
+    return standardized(customers["recency"], np.log1p(customers["frequency"]), np.log1p(monetary))
+
+
+def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's closest centre, the first on a tie."""
+    return ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+
+
+def cluster_means(points: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+    """The mean point of each cluster, in the order of their numbers."""
+    return np.array([points[clusters == number].mean(axis=0) for number in np.unique(clusters)])
