@@ -6,7 +6,7 @@ MLlib's ``KMeans`` makes one run per fit and takes no starting centres. Ten star
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import uniform_draw
-from riskloom.learning.passes import BlockSums, lay_out
+from riskloom.learning.passes import BlockSums
 from riskloom.operators.cleaning import standardize
 from riskloom.operators.columns import Series
 from riskloom.schema import DEFAULT_SEED
@@ -28,18 +28,24 @@ _SEEDING_POINTS = 2000
 
 @dataclass(frozen=True)
 class Points:
-    """Keyed rows with standardized coordinate columns, checkpointed for repeated passes."""
+    """Keyed rows with standardized coordinate columns."""
 
     rows: DataFrame
     key: str
     coordinates: tuple[str, ...]
-    count: int
 
     @classmethod
     def standardized(cls, rows: DataFrame, key: str, measures: Series) -> Self:
-        """Add each measure as a z-score coordinate, 0 where it is undefined."""
-        count = rows.count()
-        return cls(lay_out(standardize(rows, measures), key, count), key, tuple(measures), count)
+        """Add each measure as a z-score coordinate, 0 where it is undefined.
+
+        The rows will be read several times, so pass a stored or checkpointed table.
+        """
+        return cls(standardize(rows, measures), key, tuple(measures))
+
+    @cached_property
+    def count(self) -> int:
+        """The number of points."""
+        return self.rows.count()
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,7 @@ def best_clusterings(
 ) -> dict[int, Clustering]:
     """For each k, the run with the least inertia. Clusters are numbered by their sorted centres."""
     if not points.count:
-        raise ValueError("There are no points to cluster")
+        return dict.fromkeys(ks, Clustering(np.zeros((1, len(points.coordinates))), 0.0))
     sample, weights = _seeding_sample(points, seed)
     runs = []
     for k in ks:

@@ -6,7 +6,7 @@ The three labellers differ in what they cluster on and in how they pick that clu
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import safe_ratio
@@ -35,11 +35,12 @@ class ProxyLabels:
         """One nested row: totals, both classes, the chosen cluster and every cluster's score."""
         total = F.col("total_customers")
 
-        def class_figures(count: str):
+        def class_figures(count: str) -> Column:
             return F.struct(F.col(count).alias("count"), safe_ratio(count, total).alias("share"))
 
         # One entry per cluster, so k in all.
         entries = F.collect_list(F.struct(CLUSTER, "risk_score", "customer_count", "is_riskiest"))
+        riskiest = F.filter("clusters", lambda entry: entry["is_riskiest"])[0]
         return (
             self.customers.agg(
                 F.count("*").alias("total_customers"),
@@ -51,7 +52,7 @@ class ProxyLabels:
                 total,
                 class_figures("low").alias("low_risk"),
                 class_figures("high").alias("high_risk"),
-                F.filter("clusters", lambda c: c["is_riskiest"])[0][CLUSTER].alias("chosen_cluster"),
+                riskiest[CLUSTER].alias("chosen_cluster"),
                 F.lit(list(self.coordinates)).alias("features"),
                 F.transform(
                     "clusters", lambda c: c.withField("share", c["customer_count"] / total)

@@ -57,7 +57,8 @@ def sweep_k(
     best = best_clusterings(points, ks, starts, seed, _SWEEP_TOLERANCE)
     per_cluster = silhouettes(points, {f"k{k}": best[k].assign(points.coordinates) for k in ks})
     means = dict(per_cluster.groupBy("clustering").agg(mean_silhouette()).collect())
-    inertia, silhouette = {k: best[k].inertia for k in ks}, {k: means[f"k{k}"] for k in ks}
+    inertia = {k: best[k].inertia for k in ks}
+    silhouette = {k: means.get(f"k{k}", 0.0) for k in ks}
     elbow, clearest = suggest_k(inertia, silhouette)
     return literal_table(
         points.rows.sparkSession,

@@ -88,7 +88,8 @@ def _cell_width(points: Points, budget: int) -> float:
         .groupBy("width")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg(cell)))
     )
-    return min((width for width, cells in occupied.collect() if cells <= budget), default=_WIDTHS[0])
+    affordable = [width for width, cells in occupied.collect() if cells <= budget]
+    return min(affordable, default=_WIDTHS[0])
 
 
 def _condense(

@@ -143,5 +143,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("pair_count"), F.when(both_vary, r).alias("correlation"))
     )
     cells = {(n, *order) for n, pair in enumerate(pairs) for order in (pair, pair[::-1])}
-    matrix = literal_table(rows.sparkSession, sorted(cells), "pair int, column_a string, column_b string")
+    matrix = literal_table(
+        rows.sparkSession, sorted(cells), "pair int, column_a string, column_b string"
+    )
     return matrix.join(measured, "pair", "left").fillna({"pair_count": 0}).drop("pair")

@@ -144,20 +144,11 @@ class FeatureEncoder:
     def with_vectors(self, encoded: DataFrame) -> DataFrame:
         """Add the whole vector, sparse where that is smaller, to ``encode``'s rows."""
         blocks = [rule for rule in self.categories if rule.size]
-        # An unseen category takes one extra index, which the one-hot step drops. The metadata
-        # states how many indices there are and so spares that step a pass over the rows.
-        indices = {
-            f"_{rule.slot}_index": F.coalesce(F.col(rule.slot) - rule.start, F.lit(rule.size)).alias(
-                f"_{rule.slot}_index",
-                metadata={"ml_attr": {"type": "nominal", "num_vals": rule.size + 1}},
-            )
-            for rule in blocks
-        }
+        indices = [f"_{rule.slot}_index" for rule in blocks]
         one_hot = [f"_{rule.slot}_vector" for rule in blocks]
-        rows = encoded.select("*", *indices.values())
+        rows = encoded.select("*", *map(_index_in_block, blocks, indices))
         if blocks:
-            one_hot_step = OneHotEncoder(inputCols=list(indices), outputCols=one_hot)
-            rows = one_hot_step.fit(rows).transform(rows)
+            rows = OneHotEncoder(inputCols=indices, outputCols=one_hot).fit(rows).transform(rows)
         inputs = [*(f"{rule.column}_z" for rule in self.numbers), *one_hot]
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
         return assembled.select(*encoded.columns, "features")
@@ -182,6 +173,15 @@ def feature_names(numeric: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     return leading.union(vocabulary.select("code", name, "source_column"))
 
 
+def _index_in_block(rule: CategoryRule, name: str) -> Column:
+    """An unseen category takes one extra index, which the one-hot step drops.
+
+    The metadata states how many indices there are, and so spares that step a pass over the rows.
+    """
+    index = F.coalesce(F.col(rule.slot) - rule.start, F.lit(rule.size))
+    return index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": rule.size + 1}})
+
+
 def _filled(column: str, median: float | None) -> Column:
     return F.coalesce(as_number(column), number_literal(median))
 

@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import safe_ratio
 from riskloom.operators.columns import numbers, summarize_each
 from riskloom.operators.curves import CHANCE, scored_cases
-
-# Every task builds its own sketch and one task merges them, so the tasks are limited in number.
-# A table with fewer partitions is left as it is.
-_MAX_PARTIAL_SKETCHES = 8192
+from riskloom.operators.ordering import MAX_PARTIAL_RESULTS
 
 # 2**14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -27,7 +24,7 @@ def estimate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFra
     # The sketch skips empty text, which is a value here, so it is fed hashes.
     hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
     return summarize_each(
-        rows.coalesce(_MAX_PARTIAL_SKETCHES),
+        rows.coalesce(MAX_PARTIAL_RESULTS),
         hashes,
         lambda _, value: {
             "non_null_count": F.count(value),
@@ -42,7 +39,7 @@ def estimate_quantiles(
     """For each column and percent point, a value within 0.05% of the rows from the true one."""
     probabilities = [point / 100 for point in percent_points]
     sketched = summarize_each(
-        rows.coalesce(_MAX_PARTIAL_SKETCHES),
+        rows.coalesce(MAX_PARTIAL_RESULTS),
         numbers(columns),
         lambda _, value: {
             "value_count": F.count(value),
@@ -66,7 +63,7 @@ def estimate_roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     probabilities = F.split(F.lit(midpoints), ",").cast("array<double>")
     classes = (
         scored_cases(predictions)
-        .coalesce(_MAX_PARTIAL_SKETCHES)
+        .coalesce(MAX_PARTIAL_RESULTS)
         .groupBy(*by, "y_true")
         .agg(
             F.count("*").alias("cases"),

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from riskloom.sources.workspace import materialize
 
+# Where every task builds a partial result and one task merges them, the tasks are limited to this
+# many. A table with fewer partitions is left as it is.
+MAX_PARTIAL_RESULTS = 4096
+
 _PIECE = ["_group", "_range"]
 
 
@@ -125,4 +129,5 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: s
     Each task keeps only its own best rows, so the numbering window sees ``count`` rows at most.
     """
     place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(place.alias(name), "*")
+    best = rows.coalesce(MAX_PARTIAL_RESULTS).orderBy(*order).limit(count)
+    return best.select(place.alias(name), "*")

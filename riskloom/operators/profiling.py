@@ -51,7 +51,9 @@ def missing_report(rows: DataFrame) -> DataFrame:
         }
         return F.struct(*aliased(fields))
 
-    per_column = F.transform("affected", lambda gap, at: line(gap["name"], -gap["order"], 1, at + 1))
+    per_column = F.transform(
+        "affected", lambda gap, at: line(gap["name"], -gap["order"], 1, at + 1)
+    )
     all_cells = line(F.lit(ALL_COLUMNS), F.col("all_missing"), len(gaps), F.lit(None))
     return totals.select(F.inline(F.array_append(per_column, all_cells)))
 

@@ -34,7 +34,7 @@ _BINS_PER_ZOOM = 4096
 
 
 class _Span(NamedTuple):
-    """The values of one series from ``low`` to ``high``; the first has zero-based rank ``start``."""
+    """A series' values from ``low`` to ``high``; the first has the zero-based rank ``start``."""
 
     key: Hashable
     low: float = -math.inf

@@ -1,5 +1,7 @@
 """Checking JSON scoring requests against a declared schema, in a batch or on a stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
@@ -23,9 +25,13 @@ def validate_requests(
     unusable. Both lists are null for a malformed payload, which is anything but one JSON object.
     """
     members = F.col("_members")
-    values = {field.name: _typed(members[field.name], field.dataType) for field in schema}
+    texts = F.array(*(members[name] for name in schema.names))
+    values = {
+        field.name: _typed(members[field.name], F.col("_numbers")[position], field.dataType)
+        for position, field in enumerate(schema)
+    }
 
-    def names_where(is_at_fault) -> Column:
+    def names_where(is_at_fault: Callable[[str], Column]) -> Column:
         names = (F.when(is_at_fault(name), name) for name in sorted(schema.names))
         return F.when(members.isNotNull(), F.concat_ws(",", *names))
 
@@ -37,12 +43,13 @@ def validate_requests(
     return (
         requests.withColumn("_items", _sealed_items(F.col(payload), schema))
         .withColumn("_members", _sole_object(F.col("_items"), F.col(payload)))
+        .withColumn("_numbers", F.transform(texts, lambda text: finite_number(text, JSON_NUMBER)))
         .withColumns(values)
         .withColumns(faults)
         # Spark pushes a filter below a projection by copying its expressions, which here would
         # parse each payload dozens of times. It leaves filters on a generated column in place.
         .withColumn("verdict", F.explode(F.array(verdict.otherwise(INVALID))))
-        .drop("_items", "_members")
+        .drop("_items", "_members", "_numbers")
     )
 
 
@@ -72,10 +79,7 @@ def _sole_object(items: Column, payload: Column) -> Column:
     return F.when(F.get(items, 1)[_SEAL] == F.md5(payload), F.get(items, 0))
 
 
-def _typed(text: Column, kind: DataType) -> Column:
+def _typed(text: Column, number: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         return text
-    number = finite_number(text, JSON_NUMBER)
-    if isinstance(kind, IntegralType):
-        return F.when(text.try_cast("double") % 1 == 0, number)
-    return number
+    return F.when(F.rint(number) == number, number) if isinstance(kind, IntegralType) else number

@@ -31,13 +31,15 @@ ZSCORE_WEIGHTS = (0.4, 0.3, 0.3)
 
 def segment_profile(customers: DataFrame, segment: str, measures: Sequence[str] = RFM) -> DataFrame:
     """Per segment and measure: size, and mean, sample deviation and extremes to two places."""
-    statistics = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
     return (
         stack(customers, numbers(measures), "measure", [segment])
         .groupBy(segment, "measure")
         .agg(
             F.count("*").alias("customer_count"),
-            *(round_half_even(of("value")).alias(f"{name}_value") for name, of in statistics.items()),
+            round_half_even(F.avg("value")).alias("mean_value"),
+            round_half_even(F.stddev_samp("value")).alias("std_value"),
+            round_half_even(F.min("value")).alias("min_value"),
+            round_half_even(F.max("value")).alias("max_value"),
         )
     )
 
@@ -69,10 +71,10 @@ def risk_by_zscore(
     """Score segments against each other, by z-scores of their means. Sizes play no part."""
     segments = settle(_segment_means(customers, segment))
     means = [f"avg_{name}" for name in RFM]
-    spreads = segments.agg(*(F.array(F.avg(name), sample_deviation(name)) for name in means)).first()
+    spreads = segments.agg(*(F.array(F.avg(name), sample_deviation(name)) for name in means))
     recency, frequency, monetary = (
         weight * F.zeroifnull(safe_ratio(F.col(name) - centre, number_literal(deviation)))
-        for name, weight, (centre, deviation) in zip(means, weights, spreads)
+        for name, weight, (centre, deviation) in zip(means, weights, spreads.first())
     )
     return _with_score(segments, segment, recency - frequency - monetary)
 

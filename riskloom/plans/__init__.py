@@ -2,6 +2,6 @@
 
 Each takes a session and a data folder of ``<table>.parquet`` entries, and returns its result as a
 DataFrame. One that also stores something takes an ``output_dir``; without it, the job writes to a
-new folder under ``spark.checkpoint.dir``. A module's ``_sql`` twin states the same results in DuckDB
-SQL, for the tests to compare against.
+new folder under ``spark.checkpoint.dir``. A module's ``_sql`` twin states the same results in
+DuckDB SQL, for the tests to compare against.
 """

@@ -55,7 +55,7 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_or_build_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Make sure that the per-customer summary is stored, and return it as later jobs will get it."""
+    """Make sure that the per-customer summary is stored, and return it as later jobs get it."""
     folder = job_folder(spark, "load_or_build_summary", output_dir)
     stored_customer_summary(spark, data_dir, folder)
     return stored_customer_summary(spark, data_dir, folder)
@@ -109,12 +109,12 @@ def merge_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, today: str | None = None
 ) -> DataFrame:
     """Merge each newly loaded month of payments into the stored customer totals.
 
-    Keeps ``customer_totals``. Months that an earlier run finished are filtered out at the scan, so
-    run it after a month has closed. Returns the features as of the last month.
+    Keeps ``customer_totals`` and returns the features as of its last month. A month is merged once
+    and filtered out at the scan from then on, so give ``today`` to leave the open month for later.
     """
     folder = job_folder(spark, "customer_features_upsert", output_dir)
     payments = read_table(spark, data_dir, "payments")
@@ -122,6 +122,8 @@ def customer_features_upsert(
     table = SnapshotTable(spark, f"{folder}/customer_totals", batch_totals(payments, month).schema)
     if (last := table.last_batch()) is not None:
         payments = payments.where(F.col("loaded_at") >= time_literal(_month_start(last + 1)))
+    if today:
+        payments = payments.where(month < date.fromisoformat(today).replace(day=1))
 
     # One pass serves all pending months; each merge then reads its own month's folder.
     staging = job_folder(spark, "pending_months")

@@ -47,7 +47,7 @@ def evaluation_report(
 ) -> DataFrame:
     """Turn each run's test predictions into a full report, and return its metrics.
 
-    Every call writes its ``runs`` documents and both curves to a new time-stamped folder under
+    Every call writes a JSON file per run and both curves to a new time-stamped folder under
     ``evaluations``, so earlier reports stay.
     """
     now = datetime.now(UTC)
@@ -60,7 +60,8 @@ def evaluation_report(
         measured = materialize(metrics.evaluate(predictions, ["run_id"], ranked))
         name = F.concat(F.lit("run-"), "run_id").alias("name")
         heading = ["run_id", name, F.lit(now.isoformat()).alias("created_at")]
-        write_json(metrics.nested_report(measured, heading), f"{folder}/runs")
+        documents = metrics.nested_report(measured, heading)
+        write_json(documents.withColumn("run", F.col("run_id")), f"{folder}/runs", "run")
         return measured
 
     measured, *_ = run_together(
@@ -82,7 +83,9 @@ def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     measured = metrics.headline_metrics(_predictions(spark, data_dir), RUN_AND_SPLIT)
     described = ["model_name", "search_type", "params", "cv_score"]
     records = measured.join(_finished_runs(spark, data_dir), "run_id")
-    records = materialize(records.select(*RUN_AND_SPLIT, *described, "row_count", *HEADLINE_METRICS))
+    records = materialize(
+        records.select(*RUN_AND_SPLIT, *described, "row_count", *HEADLINE_METRICS)
+    )
     replace_partitions(records, f"{folder}/run_metrics", "run_id")
     return records
 

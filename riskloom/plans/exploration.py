@@ -1,5 +1,6 @@
 """Getting to know the payments: one report per question, and a job that stores them all."""
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,7 +188,12 @@ def _numeric_distributions(rows: DataFrame) -> Distributions:
     return Distributions.of(rows, numbers(columns_of_kind(rows, "number")))
 
 
-def _per_table(spark: SparkSession, data_dir: str, names: tuple[str, ...], report) -> DataFrame:
+def _per_table(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    report: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     reports = (
         report(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
         for name in names

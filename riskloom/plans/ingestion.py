@@ -1,6 +1,7 @@
 """Getting payments in and out: delivered CSV files, a partner's feed and hand-overs."""
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +12,30 @@ from riskloom.operators import customers, frequencies
 from riskloom.operators.columns import Roles, columns_of_kind, detect_roles
 from riskloom.operators.ordering import top_rows
 from riskloom.schema import CUSTOMER, PAYMENT_RECORD, PAYMENT_TIME
-from riskloom.sources.csv_lines import parse_csv_lines
-from riskloom.sources.tables import read_table, write_csv, write_table
-from riskloom.sources.workspace import job_folder
+from riskloom.sources.csv_lines import parse_csv_lines, read_lines
+from riskloom.sources.tables import read_table, write_csv, write_reports, write_table
+from riskloom.sources.workspace import job_folder, literal_table
 
 log = logging.getLogger(__name__)
 
 
 def ingest_payment_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files: str | None = None,
+    header: str | None = None,
 ) -> DataFrame:
     """Load delivered CSV lines into a typed table and set the broken ones aside.
 
-    Writes ``accepted`` and ``quarantine``; the latter tells the sending office which line of which
-    file to fix. Returns every line but the headers, with its verdict.
+    It reads the ``payment_lines`` table, or the CSV ``files`` themselves; give their ``header``
+    line if it names the columns differently. Writes ``accepted`` and ``quarantine``, which tells
+    the sending office which line of which file to fix. Returns every line but the headers.
     """
     folder = job_folder(spark, "ingest_payment_csv", output_dir)
-    records = parse_csv_lines(read_table(spark, data_dir, "payment_lines"), PAYMENT_RECORD)
+    lines = read_lines(spark, files) if files else read_table(spark, data_dir, "payment_lines")
+    records = parse_csv_lines(lines, PAYMENT_RECORD, header)
     is_sound = F.col("refusal").isNull()
     sound = records.where(is_sound).select("line_id", *PAYMENT_RECORD.names)
     broken = records.where(~is_sound).select(
@@ -38,9 +46,9 @@ def ingest_payment_csv(
         lambda: write_table(sound, f"{folder}/accepted"),
         lambda: write_table(broken, f"{folder}/quarantine"),
     )
-    return accepted.select(
-        "line_id", F.lit(True).alias("accepted"), *PAYMENT_RECORD.names
-    ).unionByName(refused.select("line_id", F.lit(False).alias("accepted")), allowMissingColumns=True)
+    accepted = accepted.select("line_id", F.lit(True).alias("accepted"), *PAYMENT_RECORD.names)
+    refused = refused.select("line_id", F.lit(False).alias("accepted"))
+    return accepted.unionByName(refused, allowMissingColumns=True)
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,9 +82,17 @@ def parse_partner_feed(spark: SparkSession, data_dir: str, *, strict: bool = Fal
     )
 
 
-def partner_rfm_by_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and net value of the partner's clients, finding the columns by name."""
+def partner_rfm_by_roles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recency, frequency and net value of the partner's clients, finding the columns by name.
+
+    Reports which column it took for which role, since that is a guess.
+    """
+    folder = job_folder(spark, "partner_rfm_by_roles", output_dir)
     feed, roles = _typed_partner_feed(spark, data_dir)
+    guesses = literal_table(spark, asdict(roles).items(), "role string, column_name string")
+    write_reports(spark, folder, roles=guesses)
     return customers.net_rfm(customers.customer_features(feed, roles))
 
 

@@ -11,12 +11,14 @@ def _number(text: str) -> str:
 
 
 def _integer(text: str, kind: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *') THEN try_cast({text} AS {kind}) END"
+    return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *')
+        THEN try_cast({text} AS {kind}) END"""
 
 
 def _time(text: str, after_date: str) -> str:
     trimmed = f"trim({text}, ' ')"
-    minutes = f"coalesce(60 * try_cast({trimmed}[21:22] AS INT) + try_cast({trimmed}[24:] AS INT), 0)"
+    minutes = f"""coalesce(
+        60 * try_cast({trimmed}[21:22] AS INT) + try_cast({trimmed}[24:] AS INT), 0)"""
     return rf"""CASE WHEN regexp_full_match({trimmed}, '\d{{4}}-\d\d-\d\d{after_date}')
         AND {trimmed} >= '0001' AND {trimmed}[12:13] < '24' AND {minutes} <= 18 * 60
         THEN try_cast({trimmed}[:19] AS TIMESTAMP)

@@ -108,7 +108,9 @@ def quantile_target(spark: SparkSession, data_dir: str, output_dir: str | None =
     return labelled.select(CUSTOMER, "amount_sum", "threshold", LABEL)
 
 
-def labeller_agreement(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def labeller_agreement(
+    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """How far the three clustering labellers and the quantile rule agree, pair by pair.
 
     A proxy label that the others contradict says more about its recipe than about the customers.

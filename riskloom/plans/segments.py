@@ -18,7 +18,7 @@ SEGMENT = "segment"
 
 
 def capped_rfm_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers as the main labeller clusters them: spending capped and logged, all standardized."""
+    """Customers as the main labeller sees them: spending capped and logged, all standardized."""
     rfm = materialize(spending_rfm(payment_features(spark, data_dir)))
     capped, measures = segmentation.cap_spending(rfm)
     return standardize(capped, measures).drop(*RFM)

@@ -1,22 +1,24 @@
 """Fitting, tuning and choosing risk models on the labelled customer profiles."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
+from riskloom.functions.numeric import sum_or_zero
 from riskloom.learning import families
-from riskloom.learning.experiments import Run, fit_run, record_runs, tune_families
+from riskloom.learning.experiments import Run, fit_run, record_runs, record_search, tune_families
 from riskloom.learning.families import Family, Grid
 from riskloom.learning.logistic import LogisticProblem, solve_logistic
 from riskloom.learning.scorecard import INTERCEPT
 from riskloom.learning.scoring import SCORE_COLUMNS, score
-from riskloom.learning.search import SearchResult, Tuner
+from riskloom.learning.search import Tuner
 from riskloom.learning.store import SERVING, register_model, save_model
 from riskloom.learning.training_set import TrainingSet
 from riskloom.operators import splits
+from riskloom.operators.columns import overall
 from riskloom.operators.encoding import FeatureEncoder
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.metrics import CELLS, HEADLINE_METRICS
@@ -42,6 +44,7 @@ EXPERIMENT_GRIDS = {
     "sampled_boosting": families.SAMPLED_BOOSTING.quick_grid,
     "balanced_boosting": families.BALANCED_BOOSTING.quick_grid,
 }
+FULL_GRIDS = {name: family.full_grid for name, family in families.FAMILIES.items()}
 
 
 def stratified_split(
@@ -105,8 +108,8 @@ def grid_search_logistic(
     folder = job_folder(spark, "grid_search_logistic", output_dir)
     training = TrainingSet.prepare(_profiles(spark, data_dir), MODEL_FEATURES)
     found = Tuner(families.LOGISTIC, training).grid_search(families.LOGISTIC.full_grid)
-    report = _report_search(training, "logistic", "grid", found, "c double, penalty string", folder)
-    return report.select("penalty", "c", "cv_score", "is_best", "test_roc_auc")
+    candidates = record_search(training, "logistic", "grid", found, folder)
+    return _store_candidates(candidates, folder, "penalty string, c double").drop("candidate_no")
 
 
 def random_search_tree(
@@ -117,8 +120,9 @@ def random_search_tree(
     training = TrainingSet.prepare(_profiles(spark, data_dir), MODEL_FEATURES)
     found = Tuner(families.TREE, training).random_search(families.TREE.full_grid, draws)
     parameters = "max_depth int, min_split_rows int, min_leaf_rows int, criterion string"
-    report = _report_search(training, "tree", "random", found, parameters, folder)
-    return report.withColumnRenamed("candidate_no", "draw_no")
+    candidates = record_search(training, "tree", "random", found, folder)
+    stored = _store_candidates(candidates, folder, parameters)
+    return stored.withColumnRenamed("candidate_no", "draw_no")
 
 
 def train_baseline_models(
@@ -132,8 +136,9 @@ def train_baseline_models(
     folder = job_folder(spark, "train_baseline_models", output_dir)
     profiles = _profiles(spark, data_dir)
     if LABEL not in profiles.columns:
-        by_quantile = partial(label_by_quantile, profiles)
-        profiles = load_or_build(spark, f"{folder}/labelled", by_quantile).drop("threshold")
+        labelled = load_or_build(spark, f"{folder}/labelled", partial(label_by_quantile, profiles))
+        # The column that the label was cut from would give the answer away.
+        profiles = labelled.drop("threshold", "amount_sum")
     training = TrainingSet.prepare(profiles, folds=1, seed=seed)
     fully_grown = {"max_depth": None, "min_split_rows": 2}
     logistic, forest = run_together(
@@ -192,9 +197,10 @@ def train_select_register(
     folder = job_folder(spark, "train_select_register", output_dir)
     table = read_dataset(spark, data_path or table_path(data_dir, "training_profiles"))
     training = TrainingSet.prepare(table, key=key, label=target)
-    runs = tune_families(training, [(families.FAMILIES[name], grid) for name, grid in grids.items()])
+    spaces = [(families.FAMILIES[name], grid) for name, grid in grids.items()]
+    runs = tune_families(training, spaces)
     experiment_folder = f"{folder}/experiments/{experiment}"
-    tested = _on_holdout(record_runs(training, runs, experiment_folder))
+    tested = record_runs(training, runs, experiment_folder)
     best = tested.orderBy(F.desc(metric), "run_no").first()["run_no"]
     comparison = tested.select(
         "model_name",
@@ -206,17 +212,44 @@ def train_select_register(
         *HEADLINE_METRICS,
         (F.col("run_no") == best).alias("is_best"),
     )
+    best_first = comparison.orderBy(F.desc(metric), F.desc("is_best"))
     winner = training.with_encoder(runs[best].classifier)
     details = comparison.where("is_best").withColumn("experiment", F.lit(experiment))
     run_together(
         spark,
-        lambda: write_csv(comparison.orderBy(F.desc(metric)), f"{experiment_folder}/comparison.csv"),
+        lambda: write_csv(best_first, f"{experiment_folder}/comparison.csv"),
         lambda: register_model(winner, f"{folder}/registry", details),
         lambda: save_model(spark, winner, f"{folder}/models/{SERVING}"),
     )
     return comparison
 
 
+def full_catalogue_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    grids: Mapping[str, Grid] = FULL_GRIDS,
+) -> DataFrame:
+    """Tune all six families over every combination of their full grids and keep each winner.
+
+    That takes about 8,000 fits, so it is a job for a cluster and a weekend. Each family's winner
+    and ``candidates`` go to a folder of its own; run it again on the same ``output_dir`` and it
+    skips the families that finished. Returns every candidate's fold score.
+    """
+    folder = job_folder(spark, "full_catalogue_search", output_dir)
+    training = TrainingSet.prepare(_profiles(spark, data_dir), MODEL_FEATURES)
+
+    def search(name: str) -> DataFrame:
+        found = Tuner(families.FAMILIES[name], training).grid_search(grids[name])
+        return record_search(training, name, "grid", found, f"{folder}/{name}")
+
+    reports = (
+        load_or_build(spark, f"{folder}/{name}/candidates", partial(search, name)) for name in grids
+    )
+    return reduce(DataFrame.union, reports)
+
+
 def payment_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payment traits go with risk: a logistic model of the customer's label per payment."""
     payments = read_table(spark, data_dir, "payments")
@@ -224,16 +257,18 @@ def payment_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "customer_labels")
     inputs = payments.select(CUSTOMER, *encoder.input_columns)
     labelled = splits.labelled_rows(join_lookup(inputs, labels, [CUSTOMER]))
-    vectors = encoder.with_vectors(encoder.encode(labelled, [LABEL]))
-    cases = materialize(vectors.select("features", LABEL))
-    [weights] = solve_logistic(cases, LABEL, encoder.feature_count, [LogisticProblem()])
+    # Amounts recur, so the distinct cases grow far more slowly than the payments.
+    alike = labelled.groupBy(LABEL, *encoder.input_columns)
+    cases = materialize(alike.agg(F.count("*").alias("copies")))
+    vectors = encoder.with_vectors(encoder.encode(cases, [LABEL, "copies"]))
+    [weights] = solve_logistic(vectors, LABEL, encoder.feature_count, [LogisticProblem()])
     coefficients = literal_table(
         spark, enumerate(weights.tolist(), start=-1), "feature_position int, coefficient double"
     )
     return coefficients.join(encoder.feature_names(), "feature_position", "left").select(
         F.coalesce("feature_name", F.lit(INTERCEPT)).alias("term"),
         "coefficient",
-        F.lit(cases.count()).cast("long").alias("training_rows"),
+        overall(cases, sum_or_zero("copies")).alias("training_rows"),
     )
 
 
@@ -241,10 +276,6 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_profiles")
 
 
-def _on_holdout(metrics: DataFrame) -> DataFrame:
-    return metrics.where(F.col("data_split") == splits.TEST)
-
-
 def _fit_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
     training = TrainingSet.prepare(_profiles(spark, data_dir), MODEL_FEATURES, folds=1)
     scored = score(family.fit(training), training.rows)
@@ -260,22 +291,8 @@ def _probabilities(training: TrainingSet, *runs: Run) -> DataFrame:
     return rows.drop("fold", "features")
 
 
-def _report_search(
-    training: TrainingSet,
-    model_name: str,
-    search_type: str,
-    found: SearchResult,
-    parameters: str,
-    folder: str,
-) -> DataFrame:
-    """Store the winner and a row per candidate, whose ``parameters`` are given as a schema."""
-    run = Run(model_name, search_type, found.params, found.score, found.classifier)
-    test_roc_auc = _on_holdout(record_runs(training, [run], folder)).first()["roc_auc"]
-    lines = [
-        (number + 1, *params.values(), cv_score, number == found.best)
-        for number, (params, cv_score) in enumerate(zip(found.candidates, found.scores))
-    ]
-    schema = f"candidate_no int, {parameters}, cv_score double, is_best boolean"
-    candidates = literal_table(training.rows.sparkSession, lines, schema)
-    with_holdout = candidates.withColumn("test_roc_auc", F.when(F.col("is_best"), test_roc_auc))
-    return write_table(with_holdout, f"{folder}/candidates")
+def _store_candidates(candidates: DataFrame, folder: str, parameters: str) -> DataFrame:
+    """Write a search's candidates, and return them with a column per parameter of the schema."""
+    stored = write_table(candidates, f"{folder}/candidates")
+    typed = stored.withColumn("params", F.from_json("params", parameters))
+    return typed.select("candidate_no", "params.*", "cv_score", "is_best", "test_roc_auc")

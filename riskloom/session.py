@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # The JVM never compiles a method above 8,000 bytes, so Spark should not generate one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python call site of every column expression dominates planning time.
+    # Spark drops a checkpoint once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(name: str = "riskloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. The master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -1,6 +1,6 @@
 """Typed records from CSV lines of unknown quality, with a reason for every refusal."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -18,6 +18,7 @@ from riskloom.functions.parsing import (
     parse_number,
     parse_timestamp,
 )
+from riskloom.operators.ordering import SortedRows
 from riskloom.sources.tables import CSV_DIALECT
 
 # One field: a quote at its start must be closed, and the field then runs to the next comma.
@@ -25,18 +26,34 @@ from riskloom.sources.tables import CSV_DIALECT
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+'
 
 
-def parse_csv_lines(lines: DataFrame, schema: StructType, text: str = "line_text") -> DataFrame:
-    """Add the schema's columns and ``refusal`` to every line that is not a header.
+def read_lines(spark: SparkSession, files: str) -> DataFrame:
+    """Text files as ``line_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``.
+
+    A large file is read in blocks by many tasks, so its lines are numbered across those blocks.
+    """
+    lines = spark.read.text(files).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = SortedRows.of(lines, ["block", "line_id"], ["file_name"]).with_position("line_no")
+    return numbered.rows.select("line_id", "file_name", "line_no", "line_text")
+
+
+def parse_csv_lines(lines: DataFrame, schema: StructType, header: str | None = None) -> DataFrame:
+    """Add the schema's columns and ``refusal`` to every ``line_text`` that is not a header.
 
     ``refusal`` says why a line is no record, in which case all its fields are null. In a sound
-    record, an empty or unreadable field is null and does not affect the others.
+    record, an empty or unreadable field is null and does not affect the others. The ``header``
+    line is by default the schema's names.
     """
-    line = F.col(text)
+    line = F.col("line_text")
     as_text = ", ".join(f"`{name}` string" for name in schema.names)
     fields = F.when(F.col("refusal").isNull(), F.from_csv(line, as_text, CSV_DIALECT))
     typed = {field.name: _typed(F.col("_fields")[field.name], field.dataType) for field in schema}
     return (
-        lines.where(~line.eqNullSafe(",".join(schema.names)))
+        lines.where(~line.eqNullSafe(header or ",".join(schema.names)))
         .withColumn("refusal", _refusal(line, len(schema)))
         .withColumn("_fields", fields)
         .withColumns(typed)

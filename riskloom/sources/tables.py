@@ -80,9 +80,9 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def write_json(rows: DataFrame, path: str) -> None:
+def write_json(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write one JSON document per row; struct, array and map columns nest."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    rows.write.mode("overwrite").partitionBy(*partition_by).json(path, ignoreNullFields=False)
 
 
 def write_reports(spark: SparkSession, folder: str, **reports: DataFrame) -> None:

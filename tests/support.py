@@ -60,7 +60,9 @@ def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: s
     assert_same_rows(tuples(actual), tuples(expected))
 
 
-def add_rows(data_dir: Path, name: str, rows: pa.Table | Sequence[dict], schema: StructType | None = None):
+def add_rows(
+    data_dir: Path, name: str, rows: pa.Table | Sequence[dict], schema: StructType | None = None
+):
     """Add one file to a table of the data folder. Columns left out of a row are null."""
     if not isinstance(rows, pa.Table):
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
@@ -71,7 +73,9 @@ def add_rows(data_dir: Path, name: str, rows: pa.Table | Sequence[dict], schema:
 
 def read_json(folder: Path) -> list[dict]:
     """The documents of a folder of JSON lines."""
-    lines = (line for file in sorted(folder.glob("*.json")) for line in file.read_text().split("\n"))
+    lines = (
+        line for file in sorted(folder.rglob("*.json")) for line in file.read_text().split("\n")
+    )
     return [json.loads(line) for line in lines if line]
 
 
@@ -94,7 +98,12 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def penalised_loss(
-    inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, row_weights=1.0, c=1.0, penalty="l2"
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    row_weights=1.0,
+    c=1.0,
+    penalty="l2",
 ) -> float:
     """The logistic objective; ``weights`` begins with the intercept."""
     margins = weights[0] + inputs @ weights[1:]

@@ -31,7 +31,9 @@ def test_a_table_without_gaps_is_left_alone(spark):
 def test_limits_clip_and_count(spark):
     table = literal_table(spark, [[float(n)] for n in range(11)] + [[None]], "x double")
     limits = Limits.at_quantiles(table, ["x"], 0.1, 0.75)
-    assert [x for [x] in tuples(limits.apply(table))] == [1, 1, 2, 3, 4, 5, 6, 7, 7.5, 7.5, 7.5, None]
+    assert [x for [x] in tuples(limits.apply(table))] == [
+        1, 1, 2, 3, 4, 5, 6, 7, 7.5, 7.5, 7.5, None
+    ]
     assert tuples(limits.report(table)) == [("x", 1.0, 7.5, 1, 3)]
 
 
@@ -57,14 +59,20 @@ def test_histograms_equal_numpy(spark):
 
 def test_a_reloaded_encoder_fills_scales_and_zeroes_unseen_categories(spark, tmp_path):
     columns = "id int, x double, flat int, colour string, only string, blank string"
-    history = [(1, 1.0, 5, "red", "a", None), (2, 3.0, 5, "", "a", None), (3, None, 5, "red", "a", None)]
+    history = [
+        (1, 1.0, 5, "red", "a", None), (2, 3.0, 5, "", "a", None), (3, None, 5, "red", "a", None)
+    ]
     slots = {name: f"{name}_slot" for name in ("colour", "blank", "only")}
-    FeatureEncoder.fit(literal_table(spark, history, columns), ["x", "flat"], slots).save(str(tmp_path))
+    FeatureEncoder.fit(
+        literal_table(spark, history, columns), ["x", "flat"], slots
+    ).save(str(tmp_path))
     encoder = FeatureEncoder.load(spark, str(tmp_path))
 
     names = [name for _, name, _ in sorted(tuples(encoder.feature_names()))]
     assert names == ["x", "flat", "colour_", "colour_red", "only_a"]
-    later = [(4, None, 5, None, None, None), (5, 3.0, 7, "Red", "b", "new"), (6, 2.0, 5, "", "a", None)]
+    later = [
+        (4, None, 5, None, None, None), (5, 3.0, 7, "Red", "b", "new"), (6, 2.0, 5, "", "a", None)
+    ]
     vectors = encoder.with_vectors(encoder.encode(literal_table(spark, later, columns), ["id"]))
     found = [row["features"].toArray() for row in vectors.orderBy("id").collect()]
     np.testing.assert_allclose(found, [[0, 0, 0, 1, 1], [1.5**0.5, 2, 0, 0, 0], [0, 0, 1, 0, 1]])

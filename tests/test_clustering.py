@@ -29,7 +29,9 @@ def all_pairs_silhouettes(points: np.ndarray, clusters: np.ndarray) -> pd.Series
     for point, own in zip(points, clusters):
         distances = np.sqrt(((points - point) ** 2).sum(axis=1))
         mates = (clusters == own).sum() - 1
-        b = min(distances[clusters == other].mean() for other in np.unique(clusters) if other != own)
+        b = min(
+            distances[clusters == other].mean() for other in np.unique(clusters) if other != own
+        )
         a = distances[clusters == own].sum() / max(mates, 1)
         scores.append((b - a) / max(a, b) if mates else 0.0)
     return pd.Series(scores, index=clusters)
@@ -62,7 +64,9 @@ def test_overlapping_points_end_nearest_their_own_mean_and_repeatably(spark):
     points = points_of(spark, values)
     first, second = (assigned(points, best_clusterings(points, [3])[3]) for _ in range(2))
     coordinates, clusters = first[XYZ].to_numpy(), first["cluster"].to_numpy()
-    assert (nearest_centre(coordinates, cluster_means(coordinates, clusters)) == clusters).mean() > 0.998
+    assert (
+        nearest_centre(coordinates, cluster_means(coordinates, clusters)) == clusters
+    ).mean() > 0.998
     assert first.equals(second)
 
 
@@ -91,24 +95,36 @@ def test_silhouette_is_close_to_the_all_pairs_value(spark):
     found = found.set_index(["clustering", "cluster"]).sort_index()
     assert found.loc["single"].to_numpy().tolist() == [[size, 0]]
     for name in clusterings:
-        exact = all_pairs_silhouettes(frame[XYZ].to_numpy(), frame[name].to_numpy()).groupby(level=0)
+        exact = (
+            all_pairs_silhouettes(frame[XYZ].to_numpy(), frame[name].to_numpy()).groupby(level=0)
+        )
         assert found.loc[name, "size"].tolist() == exact.size().tolist()
-        assert found.loc[name, "silhouette"].tolist() == pytest.approx(exact.mean().tolist(), abs=0.005)
+        assert found.loc[name, "silhouette"].tolist() == pytest.approx(
+            exact.mean().tolist(), abs=0.005
+        )
 
 
 @pytest.fixture
 def segmented(spark, medium_dir) -> pd.DataFrame:
     rfm = customers.net_rfm(spark, medium_dir)
-    return rfm.join(read_table(spark, medium_dir, "customer_segments"), "customer_id", "left").toPandas()
+    return rfm.join(
+        read_table(spark, medium_dir, "customer_segments"), "customer_id", "left"
+    ).toPandas()
 
 
 def test_segment_silhouette_job(spark, medium_dir, segmented):
     known = segmented["segment"].notna().to_numpy()
-    exact = all_pairs_silhouettes(log_points(segmented)[known], segmented["segment"].to_numpy()[known])
+    exact = all_pairs_silhouettes(
+        log_points(segmented)[known], segmented["segment"].to_numpy()[known]
+    )
     found = segments.segment_silhouette(spark, medium_dir).toPandas().sort_values("segment")
     assert found["customer_count"].tolist() == exact.groupby(level=0).size().tolist()
-    assert found["silhouette"].tolist() == pytest.approx(exact.groupby(level=0).mean().tolist(), abs=0.002)
-    assert found["overall_silhouette"].tolist() == pytest.approx([exact.mean()] * len(found), abs=0.002)
+    assert found["silhouette"].tolist() == pytest.approx(
+        exact.groupby(level=0).mean().tolist(), abs=0.002
+    )
+    assert found["overall_silhouette"].tolist() == pytest.approx(
+        [exact.mean()] * len(found), abs=0.002
+    )
 
 
 def test_refined_segments_equal_plain_lloyd_iterations(spark, medium_dir, segmented):
@@ -134,7 +150,9 @@ def test_the_sweep_is_as_tight_as_many_plain_restarts(spark, odd_dir):
         return ((points - centres[nearest]) ** 2).sum()
 
     sweep = segments.k_sweep(spark, odd_dir).toPandas().set_index("k").sort_index()
-    assert list(sweep.index) == list(range(2, 11)) and (sweep["customer_count"] == len(points)).all()
+    assert list(sweep.index) == list(range(2, 11)) and (
+        sweep["customer_count"] == len(points)
+    ).all()
     for k, inertia in sweep["inertia"].items():
         assert inertia == pytest.approx(min(restart(k) for _ in range(60)), rel=0.1)
     assert list(sweep.index[sweep["is_elbow"]]) == [sweep["inertia"].diff(-1).idxmax()]

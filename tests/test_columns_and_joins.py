@@ -12,7 +12,9 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 def test_roles_prefer_a_customer_column_to_an_earlier_id():
     names = ["TransactionId", "CustomerId", "TransactionDate", "TransactionAmount", "Value"]
-    assert columns.detect_roles(names) == Roles("CustomerId", "TransactionDate", "TransactionAmount")
+    assert columns.detect_roles(names) == Roles(
+        "CustomerId", "TransactionDate", "TransactionAmount"
+    )
     assert columns.detect_roles(names, amount="Value").amount == "Value"
     assert columns.detect_roles(["user_id", "time", "price"]).customer == "user_id"
     with pytest.raises(ValueError, match="amount"):
@@ -64,13 +66,17 @@ def test_recoding_uses_each_columns_own_codes(spark, monkeypatch, bound):
         [("colour", "a", 1), ("colour", "", 2), ("size", "a", 3)],
         "source_column string, category string, code int",
     )
-    rows = literal_table(spark, [("a", "a", 1), ("", "", 2), (None, "A", 3)], "c string, s string, n int")
+    rows = literal_table(
+        spark, [("a", "a", 1), ("", "", 2), (None, "A", 3)], "c string, s string, n int"
+    )
     recoded = joins.recode(rows, codes, {"c": "colour", "s": "size"})
     assert_same_rows(tuples(recoded), [(1, 3, 1), (2, None, 2), (None, None, 3)])
 
 
 def test_merged_blocks_fill_numbers_but_not_text(spark):
     left = literal_table(spark, [("a", 1), ("b", 2)], "key string, n int")
-    right = literal_table(spark, [("b", 0.5, "x"), ("c", 1.5, "y")], "key string, x double, t string")
+    right = literal_table(
+        spark, [("b", 0.5, "x"), ("c", 1.5, "y")], "key string, x double, t string"
+    )
     expected = [("a", 1, 0.0, None), ("b", 2, 0.5, "x"), ("c", 0, 1.5, "y")]
     assert_same_rows(tuples(joins.merge_blocks([left, right], "key")), expected)

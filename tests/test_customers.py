@@ -66,7 +66,9 @@ def test_bulk_customers_get_the_same_profile(spark, odd_dir, monkeypatch, broadc
 
 
 def test_recency_is_refreshed_with_a_default_for_the_unseen(spark, payments):
-    listed = literal_table(spark, [("C", 1), ("D", 1), ("E", 1)], "customer_id string, recency long")
+    listed = literal_table(
+        spark, [("C", 1), ("D", 1), ("E", 1)], "customer_id string, recency long"
+    )
     refreshed = customers.refresh_recency(listed, payments)
     assert_same_rows(tuples(refreshed), [("C", True, 34), ("D", True, None), ("E", False, 180)])
 
@@ -77,4 +79,6 @@ def test_merged_deviation_survives_a_huge_mean(spark):
         return running_totals.batch_totals(rows, F.lit(batch))
 
     merged = running_totals.merge_totals(totals([1, 2], "a"), totals([3, 4, 5], "b"))
-    assert running_totals.features_from_totals(merged).first()["std_amount"] == pytest.approx(2.5**0.5)
+    assert (
+        running_totals.features_from_totals(merged).first()["std_amount"] == pytest.approx(2.5**0.5)
+    )

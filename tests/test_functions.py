@@ -47,14 +47,20 @@ def test_p_value_is_close_to_the_exact_normal_tail(apply):
 
 def test_elapsed_days_counts_whole_periods_across_a_clock_change(apply):
     end = datetime(2025, 3, 10, 2, 45)
-    starts = [datetime(2025, 3, *rest) for rest in [(9, 23), (9, 2, 30), (9, 2, 46), (10, 4), (8, 2, 45)]]
-    days = apply(lambda x: temporal.elapsed_days(x, temporal.time_literal(end)), starts, "timestamp_ntz")
+    starts = [
+        datetime(2025, 3, *rest) for rest in [(9, 23), (9, 2, 30), (9, 2, 46), (10, 4), (8, 2, 45)]
+    ]
+    days = apply(
+        lambda x: temporal.elapsed_days(x, temporal.time_literal(end)), starts, "timestamp_ntz"
+    )
     assert days == [(end - start).days for start in starts] == [0, 1, 0, -1, 2]
 
 
 def test_numbers_are_read_strictly(apply):
     readable = {" 12 ": 12.0, "+1.5": 1.5, "-2E3": -2000.0, "007": 7.0}
-    unreadable = ["", "-", "1,250.00", "NaN", "Infinity", "1e999", "1d", "0x1", "1\n", "\t1", "٣", None]
+    unreadable = [
+        "", "-", "1,250.00", "NaN", "Infinity", "1e999", "1d", "0x1", "1\n", "\t1", "٣", None
+    ]
     expected = [*readable.values(), *[None] * len(unreadable)]
     assert apply(parsing.parse_number, [*readable, *unreadable], "string") == expected
 

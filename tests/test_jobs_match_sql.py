@@ -3,7 +3,6 @@
 import pytest
 
 from riskloom.plans import (
-    chains,
     customers,
     customers_sql,
     evaluation,

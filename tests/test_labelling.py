@@ -80,7 +80,9 @@ def test_recency_labeller(spark, odd_dir, tmp_path):
 
 
 def test_zscore_labeller_merges_into_a_stored_summary(spark, odd_dir, tmp_path):
-    stored = literal_table(spark, [("CU-GAP", 1.0), ("CU-GONE", 2.0)], "customer_id string, x double")
+    stored = literal_table(
+        spark, [("CU-GAP", 1.0), ("CU-GONE", 2.0)], "customer_id string, x double"
+    )
     stored.write.parquet(str(tmp_path / "customer_summary"))
     result = labels.proxy_target_zscore(spark, odd_dir, str(tmp_path))
     people = checked(result, inputs_sql.NET_RFM, odd_dir)
@@ -91,8 +93,12 @@ def test_zscore_labeller_merges_into_a_stored_summary(spark, odd_dir, tmp_path):
 
     merged = pd.read_parquet(tmp_path / "labelled_customers").set_index("customer_id")
     assert merged.loc["CU-GONE", "is_high_risk"] == 0 and merged.loc["CU-GAP", "frequency"] == 1
-    assert read_json(tmp_path / "reports/coverage") == [{"customer_count": 2, "unlabelled_count": 1}]
-    assert {line["measure"] for line in read_json(tmp_path / "reports/class_differences")} == set(RFM)
+    assert read_json(tmp_path / "reports/coverage") == [
+        {"customer_count": 2, "unlabelled_count": 1}
+    ]
+    assert {
+        line["measure"] for line in read_json(tmp_path / "reports/class_differences")
+    } == set(RFM)
 
 
 def test_agreement_counts_equal_those_of_the_labellers_run_alone(spark, odd_dir):

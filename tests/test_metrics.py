@@ -42,7 +42,9 @@ def test_curves_worked_by_hand(six_cases):
 
 def test_curves_hold_across_range_boundaries(spark, medium_dir, configure):
     configure("spark.sql.shuffle.partitions", "61")
-    assert_matches_sql(evaluation.roc_curve(spark, medium_dir), evaluation_sql.ROC_CURVES, medium_dir)
+    assert_matches_sql(
+        evaluation.roc_curve(spark, medium_dir), evaluation_sql.ROC_CURVES, medium_dir
+    )
 
 
 def test_mann_whitney_equals_counting_all_pairs(spark, odd_dir):
@@ -57,7 +59,9 @@ def test_mann_whitney_equals_counting_all_pairs(spark, odd_dir):
         u = pairwise_auc(known["is_high_risk"], known[result.measure]) * pairs
         ties = sum(t**3 - t for t in Counter(known[result.measure]).values())
         z = (abs(u - pairs / 2) - 0.5) / math.sqrt(pairs / 12 * (n + 1 - ties / (n * (n - 1))))
-        assert result[1:7] == pytest.approx((len(ones), len(zeros), ones.mean(), zeros.mean(), u, z))
+        assert result[1:7] == pytest.approx(
+            (len(ones), len(zeros), ones.mean(), zeros.mean(), u, z)
+        )
         assert result.p_value == pytest.approx(math.erfc(z / math.sqrt(2)), abs=1e-6)
         assert result.significant == (result.p_value < 0.05)
 
@@ -80,7 +84,9 @@ def test_mann_whitney_without_a_contrast(spark):
 
 def test_label_agreement_worked_by_hand(spark):
     verdicts = [(1, 1)] * 20 + [(1, 0)] * 5 + [(0, 1)] * 10 + [(0, 0)] * 15
-    agreement = comparison.label_agreement(literal_table(spark, verdicts, "x int, y int"), ["x", "y"])
+    agreement = comparison.label_agreement(
+        literal_table(spark, verdicts, "x int, y int"), ["x", "y"]
+    )
     assert_same_rows(tuples(agreement), [("x", "y", 20, 5, 10, 15, 50, 0.7, 0.4)])
 
 
@@ -108,7 +114,9 @@ def test_estimated_auc_holds_however_scores_are_spread(spark):
 def test_estimated_auc_of_logged_runs(spark, odd_dir):
     logged = read_table(spark, odd_dir, "model_predictions").toPandas().dropna()
     exact = {
-        run: pairwise_auc(cases["y_true"], cases["y_proba"]) if cases["y_true"].nunique() > 1 else 0.5
+        run: pairwise_auc(
+            cases["y_true"], cases["y_proba"]
+        ) if cases["y_true"].nunique() > 1 else 0.5
         for run, cases in logged.groupby(["run_id", "data_split"])
     }
     found = {row[:2]: row[-1] for row in tuples(evaluation.estimate_roc_auc(spark, odd_dir))}

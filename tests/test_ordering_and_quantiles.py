@@ -60,9 +60,14 @@ def test_quantiles_are_exact_to_the_last_bit_on_hard_distributions(spark):
             "long_tails": generator.standard_cauchy(size),
             "crowded": 1e12 + generator.random(size),
             "adjacent_doubles": 1 + np.finfo(float).eps * generator.integers(0, 50, size),
-            "all_magnitudes": generator.choice([-1, 1], size) * 10 ** generator.uniform(-320, 300, size),
-            "mostly_zero": np.where(generator.random(size) < 0.7, -0.0, generator.normal(size=size)),
-            "with_gaps": np.where(generator.random(size) < 0.5, np.nan, generator.integers(0, 9, size)),
+            "all_magnitudes": generator.choice([-1, 1], size)
+            * 10 ** generator.uniform(-320, 300, size),
+            "mostly_zero": np.where(
+                generator.random(size) < 0.7, -0.0, generator.normal(size=size)
+            ),
+            "with_gaps": np.where(
+                generator.random(size) < 0.5, np.nan, generator.integers(0, 9, size)
+            ),
         }
     )
     found = exact_quantiles(spark.createDataFrame(frame), numbers(frame.columns), PROBABILITIES)
@@ -77,7 +82,9 @@ def test_quantiles_are_exact_to_the_last_bit_on_hard_distributions(spark):
 
 def test_quantiles_of_few_values(spark):
     def of(values, *probabilities):
-        return quantiles_of(literal_table(spark, [[v] for v in values], "x double"), "x", *probabilities)
+        return quantiles_of(
+            literal_table(spark, [[v] for v in values], "x double"), "x", *probabilities
+        )
 
     assert of([], 0.5) == of([None, math.nan], 0.5) == [None]
     assert of([7.0], 0.01, 0.99) == [7.0, 7.0]

@@ -54,12 +54,16 @@ MALFORMED = [
 
 @pytest.fixture
 def requests(spark):
-    return spark.createDataFrame([[text] for text in (*VALID, *INVALID, *MALFORMED)], "payload string")
+    return spark.createDataFrame(
+        [[text] for text in (*VALID, *INVALID, *MALFORMED)], "payload string"
+    )
 
 
 def test_verdicts(requests):
     checked = {row.payload: row for row in validate_requests(requests, SCHEMA).collect()}
-    verdicts = {text: (r.verdict, r.missing_fields, r.invalid_fields) for text, r in checked.items()}
+    verdicts = {
+        text: (r.verdict, r.missing_fields, r.invalid_fields) for text, r in checked.items()
+    }
     assert verdicts == {
         **dict.fromkeys(VALID, ("valid", "", "")),
         **{text: ("invalid", *faults) for text, faults in INVALID.items()},
@@ -86,7 +90,9 @@ def test_replies_carry_a_score_or_a_reason(spark):
 
 def test_extreme_inputs_saturate(spark):
     rows = [(1e308, 1.5e308), (1.5e308, 1e308), (math.nan, None)]
-    scored = score(Scorecard([0.0, 5.0, -5.0], ["a", "b"]), literal_table(spark, rows, "a double, b double"))
+    scored = score(
+        Scorecard([0.0, 5.0, -5.0], ["a", "b"]), literal_table(spark, rows, "a double, b double")
+    )
     assert tuples(scored.drop("a", "b")) == [(0.0, 0), (1.0, 1), (0.5, 0)]
 
 

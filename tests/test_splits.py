@@ -39,7 +39,9 @@ def test_holdout_and_folds_have_exact_sizes(spark, zeros, ones):
 def test_the_split_depends_on_the_seed_but_not_on_storage(spark):
     table = customers(spark, 400, 100)
     first = set(tuples(splits.stratify(table)))
-    assert set(tuples(splits.stratify(table.orderBy(F.desc("customer_id")).repartition(5)))) == first
+    assert set(
+        tuples(splits.stratify(table.orderBy(F.desc("customer_id")).repartition(5)))
+    ) == first
     assert set(tuples(splits.stratify(table, seed=7))) != first
     held_out = [int(key[3:]) for key, label, part, _ in first if part == "test" and label == 0]
     assert 160 < sum(held_out) / len(held_out) < 240
@@ -59,8 +61,11 @@ def test_the_split_job_reports_what_it_returns(spark, odd_dir, tmp_path):
     split = training.stratified_split(spark, odd_dir, str(tmp_path)).toPandas()
     counts = pd.crosstab(split["data_split"], split["is_high_risk"])
     assert counts.loc["test"].sum() == -(-len(split) // 5)
-    report = {line.pop("data_split"): list(line.values()) for line in read_json(tmp_path / "reports/splits")}
-    assert report == {part: [zeros + ones, zeros, ones, 12] for part, zeros, ones in counts.itertuples()}
+    lines = read_json(tmp_path / "reports/splits")
+    report = {line.pop("data_split"): list(line.values()) for line in lines}
+    assert report == {
+        part: [zeros + ones, zeros, ones, 12] for part, zeros, ones in counts.itertuples()
+    }
 
 
 def test_the_folds_job_deals_each_class_evenly(spark, odd_dir):

@@ -15,7 +15,9 @@ STREAMS = [
 
 
 @pytest.mark.parametrize("job, table, statement", STREAMS, ids=[s[0].__name__ for s in STREAMS])
-def test_late_rows_restarts_and_replays_change_nothing(spark, odd_dir, tmp_path, job, table, statement):
+def test_late_rows_restarts_and_replays_change_nothing(
+    spark, odd_dir, tmp_path, job, table, statement
+):
     rows = pq.read_table(f"{odd_dir}/{table}.parquet")
     add_rows(tmp_path, "model_weights", pq.read_table(f"{odd_dir}/model_weights.parquet"))
 

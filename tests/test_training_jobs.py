@@ -68,7 +68,9 @@ def test_held_out_quality_and_calibration(spark, medium_dir, job, least_auc, is_
     assert pairwise_auc(test["is_high_risk"], test["risk_probability"]) > least_auc
     assert (test["risk_label"] == (test["risk_probability"] > 0.5)).all()
     weights = balance_of(train) if is_balanced else None
-    share, predicted = (np.average(train[c], weights=weights) for c in ("is_high_risk", "risk_probability"))
+    share, predicted = (
+        np.average(train[c], weights=weights) for c in ("is_high_risk", "risk_probability")
+    )
     assert predicted == pytest.approx(share, abs=0.05)
 
 
@@ -89,13 +91,17 @@ def test_baseline_models_label_an_unlabelled_table_first(spark, small_dir, tmp_p
     add_rows(tmp_path, "training_profiles", profiles)
     result = training.train_baseline_models(spark, str(tmp_path), str(tmp_path / "out")).toPandas()
     stored = pd.read_parquet(tmp_path / "out/labelled")
-    assert (stored["is_high_risk"] == (stored["amount_sum"] > stored["amount_sum"].quantile(0.75))).all()
+    assert (
+        stored["is_high_risk"] == (stored["amount_sum"] > stored["amount_sum"].quantile(0.75))
+    ).all()
     assert result["is_high_risk"].sum() == stored["is_high_risk"].sum()
 
 
 def test_tuned_models_are_the_refitted_winners(spark, odd_dir, tmp_path):
     train, test = split_of(training.train_tuned_models(spark, odd_dir, str(tmp_path)), odd_dir)
-    [c], [trees], [depth] = (set(test[name]) for name in ("logistic_c", "forest_trees", "forest_depth"))
+    [c], [trees], [depth] = (
+        set(test[name]) for name in ("logistic_c", "forest_trees", "forest_depth")
+    )
     exact = exact_probabilities(train, test, c=c)
     assert test["logistic_probability"].tolist() == pytest.approx(exact, abs=1e-6)
     served = load_model(spark, str(tmp_path / "models/serving")).stages[-1]
@@ -115,7 +121,23 @@ def test_a_search_marks_and_stores_its_winner(spark, medium_dir, tmp_path, job,
     assert len(report) == candidates and report["test_roc_auc"].count() == 1
     assert best.cv_score == report["cv_score"].max() > 0.7 and best.test_roc_auc > 0.7
     model_path = str(tmp_path / "models" / stored)
-    assert evaluation.evaluate_stored_model(spark, medium_dir, model_path=model_path).first().roc_auc > 0.7
+    assert evaluation.evaluate_stored_model(
+        spark, medium_dir, model_path=model_path
+    ).first().roc_auc > 0.7
+
+
+def test_the_catalogue_search_keeps_each_winner_and_resumes(spark, odd_dir, tmp_path):
+    grids = {name: {"trees": [2], "max_depth": [1, 2]} for name in training.FULL_GRIDS}
+    grids |= {"logistic": {"c": [0.01, 1.0]}, "tree": {"max_depth": [1, None]}}
+    training.full_catalogue_search(spark, odd_dir, str(tmp_path), grids={"tree": grids["tree"]})
+    tree_files = set((tmp_path / "tree").rglob("part-*"))
+    found = training.full_catalogue_search(spark, odd_dir, str(tmp_path), grids=grids).toPandas()
+    assert set((tmp_path / "tree").rglob("part-*")) == tree_files
+    assert found.groupby("model_name").size().to_dict() == dict.fromkeys(grids, 2)
+    for name, candidates in found.groupby("model_name"):
+        [best] = candidates[candidates["is_best"]].itertuples()
+        assert best.cv_score == candidates["cv_score"].max()
+        assert (tmp_path / name / "models" / f"{name}_grid" / "_SUCCESS").exists()
 
 
 def test_the_main_training_job_compares_and_registers(spark, odd_dir, tmp_path):
@@ -124,7 +146,9 @@ def test_the_main_training_job_compares_and_registers(spark, odd_dir, tmp_path):
     tiny = {"trees": [3], "max_depth": [1, 2]}
     grids = {name: tiny for name in training.EXPERIMENT_GRIDS} | {"logistic": {"c": [0.01, 1.0]}}
     options = {"data_path": str(data_path), "target": "defaulted", "experiment": "trial"}
-    runs = training.train_select_register(spark, odd_dir, str(tmp_path), grids=grids, **options).toPandas()
+    runs = training.train_select_register(
+        spark, odd_dir, str(tmp_path), grids=grids, **options
+    ).toPandas()
 
     assert len(runs.groupby(["model_name", "search_type"])) == len(runs) == 8
     assert (runs[["tn", "fp", "fn", "tp"]].sum(axis=1) == runs["test_rows"]).all()
@@ -151,9 +175,13 @@ def test_an_absent_table_or_target_is_refused(spark, small_dir, tmp_path, job):
 
 def test_the_reloaded_model_scores_requests_as_the_exact_minimiser(spark, odd_dir):
     scores = scoring.reload_model_and_score(spark, odd_dir).toPandas()
-    assert len(scores) == scoring.validate_requests(spark, odd_dir).where("verdict = 'valid'").count()
+    assert len(scores) == scoring.validate_requests(spark, odd_dir).where(
+        "verdict = 'valid'"
+    ).count()
     assert scores["risk_probability"].equals(scores["fitted_probability"])
-    payloads = dict(pd.read_parquet(f"{odd_dir}/score_requests.parquet")[["request_id", "payload"]].values)
+    payloads = dict(
+        pd.read_parquet(f"{odd_dir}/score_requests.parquet")[["request_id", "payload"]].values
+    )
     inputs = pd.DataFrame(json.loads(payloads[request]) for request in scores["request_id"])
     exact = exact_probabilities(profiles_of(odd_dir), inputs)
     assert scores["risk_probability"].tolist() == pytest.approx(exact, abs=1e-6)
