@@ -20,7 +20,7 @@ from riskloom.sources.workspace import settle
 
 # Exact medians and modes hold a customer's values in one buffer. Customers with more transactions
 # than this are profiled by counts that are spread over the cluster instead.
-BULK_CUSTOMER_ROWS = 50_000
+BULK_CUSTOMER_ROWS = 20_000
 
 
 def _per_customer(transactions: DataFrame, roles: Roles, **aggregates: Column) -> DataFrame:

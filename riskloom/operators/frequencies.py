@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.columns import stack, summarize_each
+from riskloom.operators.columns import summarize_each
 
 # How many distinct values a column may have to be charted, and to be part of a customer profile.
 CHART_VALUES = (2, 30)
@@ -14,11 +14,14 @@ PROFILE_VALUES_BELOW = 50
 
 def count_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` per group, ``column_name`` and non-null ``category``."""
+    # Columns go through the shuffle by position, which is a cheaper key than their name.
+    name = F.lit(list(columns))[F.col("position")]
     return (
-        stack(rows, {name: F.col(name) for name in columns}, "column_name", by)
-        .where(F.col("value").isNotNull())
-        .groupBy(*by, "column_name", F.col("value").alias("category"))
+        rows.select(*by, F.posexplode(F.array(*columns)).alias("position", "category"))
+        .where(F.col("category").isNotNull())
+        .groupBy(*by, "position", "category")
         .agg(F.count("*").alias("row_count"))
+        .select(*by, name.alias("column_name"), "category", "row_count")
     )
 
 

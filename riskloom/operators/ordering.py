@@ -114,6 +114,9 @@ class SortedRows:
                 *_PIECE, (F.sum("size").over(through_piece) - F.col("last_place")).alias("_shift")
             )
         )
+        if not self.by:
+            # One row per shuffle partition, whatever the size of the table.
+            pieces = F.broadcast(pieces)
         placed = self.frame.join(pieces, _PIECE).withColumn(name, F.col("_place") + F.col("_shift"))
         return replace(self, frame=placed.drop("_shift"))
 

@@ -1,6 +1,6 @@
 """Reports on a table's size, gaps, repeats and volumes. Null is the only missing value here."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import indicator, number_literal, safe_ratio, sum_or_zero
@@ -27,35 +27,21 @@ def table_overview(rows: DataFrame) -> DataFrame:
     )
 
 
-def missing_report(rows: DataFrame) -> DataFrame:
-    """Gaps per affected column, ranked largest first, and over all cells as column ``*``."""
-    gaps = {name: F.count("*") - F.count(name) for name in rows.columns}
-    ranking = F.array(
-        *(
-            F.struct((-missing).alias("order"), F.lit(name).alias("name"))
-            for name, missing in gaps.items()
+def missing_report(overview: DataFrame) -> DataFrame:
+    """From ``table_overview``: gaps per affected column, ranked, and in all cells as ``*``."""
+    missing = F.sum(F.col("row_count") - F.col("non_null_count"))
+    is_column = F.col("column_name").isNotNull()
+    largest_first = Window.partitionBy(is_column).orderBy(F.desc("missing_count"), "column_name")
+    return (
+        overview.rollup("column_name")
+        .agg(
+            missing.alias("missing_count"),
+            safe_ratio(100.0 * missing, F.sum("row_count")).alias("missing_pct"),
         )
+        .where(~is_column | (F.col("missing_count") > 0))
+        .withColumn("gap_rank", F.when(is_column, F.row_number().over(largest_first)))
+        .fillna({"column_name": ALL_COLUMNS})
     )
-    totals = rows.agg(
-        F.count("*").alias("rows"),
-        sum(gaps.values()).alias("all_missing"),
-        F.filter(F.sort_array(ranking), lambda gap: gap["order"] < 0).alias("affected"),
-    )
-
-    def line(name: Column, missing: Column, columns: int, rank: Column) -> Column:
-        fields = {
-            "column_name": name,
-            "missing_count": missing,
-            "missing_pct": safe_ratio(100.0 * missing, F.col("rows") * columns),
-            "gap_rank": rank.cast("int"),
-        }
-        return F.struct(*aliased(fields))
-
-    per_column = F.transform(
-        "affected", lambda gap, at: line(gap["name"], -gap["order"], 1, at + 1)
-    )
-    all_cells = line(F.lit(ALL_COLUMNS), F.col("all_missing"), len(gaps), F.lit(None))
-    return totals.select(F.inline(F.array_append(per_column, all_cells)))
 
 
 def duplicate_count(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,11 @@ from riskloom.schema import REQUEST_PAYLOAD
 
 VALID, INVALID, MALFORMED = "valid", "invalid", "malformed"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 _SEAL = "_seal"
 
 
@@ -41,15 +45,15 @@ def validate_requests(
     }
     verdict = F.when(members.isNull(), MALFORMED).when(F.concat(*faults) == "", VALID)
     return (
-        requests.withColumn("_items", _sealed_items(F.col(payload), schema))
-        .withColumn("_members", _sole_object(F.col("_items"), F.col(payload)))
+        requests.withColumn("_parsed", _parse_sealed(F.col(payload), schema))
+        .withColumn("_members", _sole_object(F.col("_parsed"), F.col(payload)))
         .withColumn("_numbers", F.transform(texts, lambda text: finite_number(text, JSON_NUMBER)))
         .withColumns(values)
         .withColumns(faults)
         # Spark pushes a filter below a projection by copying its expressions, which here would
         # parse each payload dozens of times. It leaves filters on a generated column in place.
         .withColumn("verdict", F.explode(F.array(verdict.otherwise(INVALID))))
-        .drop("_items", "_members", "_numbers")
+        .drop("_parsed", "_members", "_numbers")
     )
 
 
@@ -64,19 +68,22 @@ def refusal_reason() -> Column:
     )
 
 
-def _sealed_items(payload: Column, schema: StructType) -> Column:
-    """Parse ``[payload, seal]``, with every member as text.
+def _parse_sealed(payload: Column, schema: StructType) -> Column:
+    """Parse ``{"items": [payload, seal]}``, with every member of the payload as text.
 
     ``from_json`` stops after the first value and would accept ``{...} junk``. The seal holds the
-    payload's own hash, so it comes out second only if the payload is exactly one value.
+    payload's own hash, so it comes out second only if the payload is exactly one value. The parser
+    also reads on after some syntax errors, which it then admits to in ``damaged``.
     """
     fields = ", ".join(f"`{name}` string" for name in [*schema.names, _SEAL])
-    sealed = F.concat(F.lit("["), payload, F.lit(f',{{"{_SEAL}":"'), F.md5(payload), F.lit('"}]'))
-    return F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON)
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), F.md5(payload), F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), payload, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(sealed, f"items array<struct<{fields}>>, damaged string", _STRICT_JSON)
 
 
-def _sole_object(items: Column, payload: Column) -> Column:
-    return F.when(F.get(items, 1)[_SEAL] == F.md5(payload), F.get(items, 0))
+def _sole_object(parsed: Column, payload: Column) -> Column:
+    is_sealed = F.get(parsed["items"], 1)[_SEAL] == F.md5(payload)
+    return F.when(parsed["damaged"].isNull() & is_sealed, F.get(parsed["items"], 0))
 
 
 def _typed(text: Column, number: Column, kind: DataType) -> Column:

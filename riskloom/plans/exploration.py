@@ -14,7 +14,7 @@ from riskloom.operators.columns import columns_of_kind, numbers, stack
 from riskloom.operators.distributions import Distributions
 from riskloom.schema import CUSTOMER, LABEL, PAYMENT_TIME, PROFILE_CATEGORIES
 from riskloom.sources.tables import read_table, write_csv, write_reports
-from riskloom.sources.workspace import job_folder, materialize
+from riskloom.sources.workspace import job_folder, materialize, settle
 
 # The quartiles, and the limits at which the preprocessing job caps values.
 PERCENT_POINTS = (1, 25, 50, 75, 99)
@@ -32,12 +32,14 @@ def explore_payments(
     calendar = calendar_columns(PAYMENT_TIME)
     dated = payments.withColumns(calendar)
 
+    def report_columns() -> None:
+        overview = settle(profiling.table_overview(payments))
+        write_reports(spark, folder, overview=overview, missing=profiling.missing_report(overview))
+
     def report_counts() -> None:
         write_reports(
             spark,
             folder,
-            overview=profiling.table_overview(payments),
-            missing=profiling.missing_report(payments),
             top_categories=frequencies.top_values(payments, columns_of_kind(payments, "text")),
             fraud=profiling.class_balance(payments, "fraud_result"),
             daily_volume=profiling.daily_volume(payments),
@@ -66,6 +68,7 @@ def explore_payments(
     run_together(
         spark,
         lambda: write_csv(dated, f"{folder}/payments_with_calendar.csv"),
+        report_columns,
         report_counts,
         report_numbers,
         report_customers,
@@ -91,7 +94,8 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per affected payment column, and over all cells."""
-    return profiling.missing_report(read_table(spark, data_dir, "payments"))
+    overview = profiling.table_overview(read_table(spark, data_dir, "payments"))
+    return profiling.missing_report(overview)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def preprocess_customers(
         outputs=literal_table(spark, outputs, "output string, rows long, columns int, path string"),
         filled=imputation.report(spark),
         clipped=limits.report(profiles),
-        remaining_nulls=profiling.missing_report(customers),
+        remaining_nulls=profiling.missing_report(profiling.table_overview(customers)),
         repeated_customers=profiling.duplicate_count(customers),
     )
     return customers

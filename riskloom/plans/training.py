@@ -233,9 +233,9 @@ def full_catalogue_search(
 ) -> DataFrame:
     """Tune all six families over every combination of their full grids and keep each winner.
 
-    That takes about 8,000 fits, so it is a job for a cluster and a weekend. Each family's winner
-    and ``candidates`` go to a folder of its own; run it again on the same ``output_dir`` and it
-    skips the families that finished. Returns every candidate's fold score.
+    That takes nearly 10,000 fits, and so days rather than hours. Each family's winner and
+    ``candidates`` go to a folder of its own; run it again on the same ``output_dir`` and it skips
+    the families that finished. Returns every candidate's fold score.
     """
     folder = job_folder(spark, "full_catalogue_search", output_dir)
     training = TrainingSet.prepare(_profiles(spark, data_dir), MODEL_FEATURES)

@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Spark drops a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's state has a row per customer, which need not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

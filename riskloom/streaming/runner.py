@@ -9,12 +9,16 @@ from pyspark.sql.types import StructType
 from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import nan_to_null, table_path
 
+# A long backlog is worked off in steps, so that a stop does not lose all progress.
+FILES_PER_BATCH = 10_000
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     """The named table's files as a stream, with NaN as null; files added later are picked up."""
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return nan_to_null(spark.readStream.schema(schema).parquet(pattern))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return nan_to_null(reader.parquet(pattern))
 
 
 def append_to_table(stream: DataFrame, folder: str, name: str, every: str | None) -> DataFrame:

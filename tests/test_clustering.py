@@ -46,6 +46,13 @@ def test_block_sums_cover_every_row(spark, monkeypatch, collected_directly):
         assert add_up(lambda block: block.sum(axis=0), 3).tolist() == [total, 25_000, 2 * total]
 
 
+def test_block_sums_are_rebuilt_when_the_cache_is_lost(spark):
+    with passes.BlockSums(spark.range(1000)) as add_up:
+        before = add_up(lambda block: block.sum(axis=0), 1)
+        spark.catalog.clearCache()
+        assert add_up(lambda block: block.sum(axis=0), 1) == before == sum(range(1000))
+
+
 def test_planted_clusters_and_a_lone_outlier_are_found(spark):
     generator = np.random.default_rng(6)
     planted = np.repeat([0, 1, 2], [20_000, 10_000, 1])

@@ -1,4 +1,6 @@
+import json
 import math
+import random
 
 import pytest
 from pyspark.sql.types import StructType
@@ -72,6 +74,28 @@ def test_verdicts(requests):
     assert {text: (checked[text]["size"], checked[text]["code"]) for text in VALID} == VALID
 
 
+def test_damaged_payloads_are_malformed_exactly_when_a_strict_parser_refuses_them(spark):
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text, parse_constant=refuse), dict)
+        except ValueError:
+            return False
+
+    # Made-up payloads with one character dropped, added or replaced at random.
+    generator, payloads = random.Random(11), set()
+    damage = [*'{}[]",:\\ \n.-e0\'/\x00\xa0', "", "NaN", "\\u12"]
+    for text in [*VALID, *INVALID] * 500:
+        at = generator.randint(0, len(text))
+        payloads.add(text[:at] + generator.choice(damage) + text[at + generator.randint(0, 1) :])
+    requests = literal_table(spark, [[text] for text in payloads], "payload string")
+    verdicts = tuples(validate_requests(requests, SCHEMA).select("payload", "verdict"))
+    assert len(verdicts) == len(payloads)
+    assert [text for text, verdict in verdicts if (verdict != "malformed") != is_object(text)] == []
+
+
 def test_filtering_on_the_verdict_parses_each_payload_once(requests):
     valid = validate_requests(requests, SCHEMA).where("verdict = 'valid'")
     assert physical_plan(valid).count("from_json") == 1

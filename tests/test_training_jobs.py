@@ -53,17 +53,18 @@ def test_the_logistic_fit_is_the_exact_minimiser_on_the_training_rows(spark, odd
 
 
 @pytest.mark.parametrize(
-    "job, least_auc, is_balanced",
+    "job, least_auc, is_balanced, slack",
     [
-        (training.fit_logistic, 0.7, True),
-        (training.fit_decision_tree, 0.6, True),
-        (training.fit_random_forest, 0.7, True),
-        (training.fit_gradient_boosting, 0.7, False),
-        (training.fit_sampled_boosting, 0.7, False),
-        (training.fit_balanced_boosting, 0.7, True),
+        (training.fit_logistic, 0.7, True, 1e-6),
+        (training.fit_decision_tree, 0.6, True, 1e-6),
+        # Each tree misses a third of the rows, and scores the rare class among those too low.
+        (training.fit_random_forest, 0.7, True, 0.1),
+        (training.fit_gradient_boosting, 0.7, False, 0.05),
+        (training.fit_sampled_boosting, 0.7, False, 0.05),
+        (training.fit_balanced_boosting, 0.7, True, 0.05),
     ],
 )
-def test_held_out_quality_and_calibration(spark, medium_dir, job, least_auc, is_balanced):
+def test_held_out_quality_and_calibration(spark, medium_dir, job, least_auc, is_balanced, slack):
     train, test = split_of(job(spark, medium_dir), medium_dir)
     assert pairwise_auc(test["is_high_risk"], test["risk_probability"]) > least_auc
     assert (test["risk_label"] == (test["risk_probability"] > 0.5)).all()
@@ -71,7 +72,7 @@ def test_held_out_quality_and_calibration(spark, medium_dir, job, least_auc, is_
     share, predicted = (
         np.average(train[c], weights=weights) for c in ("is_high_risk", "risk_probability")
     )
-    assert predicted == pytest.approx(share, abs=0.05)
+    assert predicted == pytest.approx(share, abs=slack)
 
 
 def test_baseline_models_are_recorded_and_the_forest_is_served(spark, odd_dir, tmp_path):
