@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import indicator, to_column
 
 
-def time_literal(moment: datetime | date | str) -> Column:
+def time_literal(moment: datetime | date | str | None) -> Column:
     """A zone-less timestamp constant. ``lit`` alone would attach the machine's time zone."""
-    return F.lit(str(moment)).cast("timestamp_ntz")
+    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
 
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:

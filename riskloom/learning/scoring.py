@@ -16,12 +16,17 @@ SCORE_COLUMNS = ("risk_probability", "risk_label")
 
 
 def score(model: Transformer, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``risk_probability``, that of class 1, and ``risk_label``, 1 strictly above threshold."""
+    """Add ``risk_probability``, the model's probability of class 1, and ``risk_label``."""
     scored = model.transform(rows)
     probability = F.col("probability")
     if isinstance(scored.schema["probability"].dataType, VectorUDT):
         probability = vector_to_array(probability)[1]
     scored = scored.select(*rows.columns, probability.alias("risk_probability"))
+    return with_risk_label(scored, threshold)
+
+
+def with_risk_label(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Add ``risk_label``, which is 1 where the probability is strictly above the threshold."""
     return scored.withColumn("risk_label", indicator(F.col("risk_probability") > threshold))
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import as_number, round_half_even, safe_ratio, sum_or_zero
-from riskloom.functions.temporal import elapsed_days
+from riskloom.functions.temporal import elapsed_days, time_literal
 from riskloom.operators.columns import PAYMENT_ROLES, Roles, aliased, overall
 from riskloom.operators.frequencies import most_frequent
 from riskloom.operators.joins import join_summary, recode
 from riskloom.operators.quantiles import grouped_quantiles
-from riskloom.schema import AMOUNT_FEATURES, CUSTOMER, PROFILE_CATEGORIES
+from riskloom.schema import AMOUNT_FEATURES, CUSTOMER, PROFILE_CATEGORIES, RFM
 from riskloom.sources.workspace import settle
 
 # Exact medians and modes hold a customer's values in one buffer. Customers with more transactions
@@ -23,14 +23,8 @@ from riskloom.sources.workspace import settle
 BULK_CUSTOMER_ROWS = 20_000
 
 
-def _per_customer(transactions: DataFrame, roles: Roles, **aggregates: Column) -> DataFrame:
-    customer = F.col(roles.customer)
-    known = transactions.where(customer.isNotNull())
-    return known.groupBy(customer.alias(CUSTOMER)).agg(*aliased(aggregates))
-
-
-def _days_to_latest(moment: str, transactions: DataFrame, roles: Roles) -> Column:
-    return elapsed_days(moment, overall(transactions, F.max(roles.time)))
+def _latest_time(transactions: DataFrame, roles: Roles) -> Column:
+    return overall(transactions, F.max(roles.time))
 
 
 def spending(amount: Column) -> Column:
@@ -48,35 +42,53 @@ def _amount_statistics(amount: Column) -> dict[str, Column]:
     }
 
 
+def customer_totals(transactions: DataFrame, roles: Roles = PAYMENT_ROLES) -> DataFrame:
+    """Latest time, frequency, spending and amount statistics. It also works on a stream.
+
+    Transactions without a customer get a row too, so the table's latest time can be read from here.
+    """
+    amount = as_number(roles.amount)
+    totals = {
+        "last_time": F.max(roles.time),
+        "frequency": F.count("*"),
+        "monetary": spending(amount),
+        "avg_amount": F.avg(amount),
+        "std_amount": F.zeroifnull(F.stddev_samp(amount)),
+        "max_amount": F.max(amount),
+        "min_amount": F.min(amount),
+        "transaction_count": F.count("*"),
+        "total_amount": sum_or_zero(amount),
+    }
+    return transactions.groupBy(F.col(roles.customer).alias(CUSTOMER)).agg(*aliased(totals))
+
+
+def with_recency(totals: DataFrame, latest: Column | None = None) -> DataFrame:
+    """The real customers of ``totals``, with the whole days from their ``last_time`` to ``latest``.
+
+    By default that is looked up in the totals now, so they should be a stored table.
+    """
+    if latest is None:
+        latest = time_literal(totals.agg(F.max("last_time").cast("string")).first()[0])
+    recency = elapsed_days("last_time", latest).alias("recency")
+    return totals.dropna(subset=CUSTOMER).select(CUSTOMER, recency, *totals.drop(CUSTOMER).columns)
+
+
 def customer_features(transactions: DataFrame, roles: Roles = PAYMENT_ROLES) -> DataFrame:
     """Recency as of the latest transaction, frequency, spending and amount statistics."""
-    amount = as_number(roles.amount)
-    features = _per_customer(
-        transactions,
-        roles,
-        recency=F.max(roles.time),
-        frequency=F.count("*"),
-        monetary=spending(amount),
-        avg_amount=F.avg(amount),
-        std_amount=F.zeroifnull(F.stddev_samp(amount)),
-        max_amount=F.max(amount),
-        min_amount=F.min(amount),
-        transaction_count=F.count("*"),
-        total_amount=sum_or_zero(amount),
-    )
-    return features.withColumn("recency", _days_to_latest("recency", transactions, roles))
+    totals = customer_totals(transactions, roles)
+    return with_recency(totals, _latest_time(transactions, roles)).drop("last_time")
 
 
-def net_rfm(features: DataFrame, days_after: int = 1) -> DataFrame:
+def net_rfm(features: DataFrame, *keep: str, days_after: int = 1) -> DataFrame:
     """RFM from ``customer_features`` as of a later day, with refunds lowering monetary value."""
-    recency = (F.col("recency") + days_after).alias("recency")
-    return features.select(CUSTOMER, recency, "frequency", F.col("total_amount").alias("monetary"))
+    net = features.withColumn("monetary", F.col("total_amount"))
+    return spending_rfm(net, *keep, days_after=days_after)
 
 
-def spending_rfm(features: DataFrame, days_after: int = 30) -> DataFrame:
+def spending_rfm(features: DataFrame, *keep: str, days_after: int = 30) -> DataFrame:
     """RFM from ``customer_features`` as of a later day, with spending as monetary value."""
-    recency = (F.col("recency") + days_after).alias("recency")
-    return features.select(CUSTOMER, recency, "frequency", "monetary")
+    later = features.withColumn("recency", F.col("recency") + days_after)
+    return later.select(CUSTOMER, *keep, *RFM)
 
 
 def refresh_recency(
@@ -87,7 +99,7 @@ def refresh_recency(
     unseen_recency: int = 180,
 ) -> DataFrame:
     """Give listed customers a fresh ``recency``, or a default if they were not ``seen``."""
-    fresh = spending_rfm(customer_features(transactions, roles), days_after)
+    fresh = spending_rfm(customer_features(transactions, roles), days_after=days_after)
     fresh = fresh.select(CUSTOMER, F.lit(True).alias("seen"), "recency")
     seen = F.col("seen").isNotNull()
     recency = F.when(seen, F.col("recency")).otherwise(unseen_recency)
@@ -104,7 +116,8 @@ def customer_summary(transactions: DataFrame, roles: Roles = PAYMENT_ROLES) -> D
     }
     amounts = _amount_statistics(as_number(roles.amount))
     rounded = {name: round_half_even(value) for name, value in amounts.items()}
-    return _per_customer(transactions, roles, **times, **rounded)
+    known = transactions.where(F.col(roles.customer).isNotNull())
+    return known.groupBy(F.col(roles.customer).alias(CUSTOMER)).agg(*aliased(times | rounded))
 
 
 def customer_profile(
@@ -134,7 +147,7 @@ def customer_profile(
             _profile_from_counts(marked.where(is_bulk), usual)
         )
     active_days = elapsed_days("date_min", "date_max")
-    idle_days = _days_to_latest("date_max", transactions, roles)
+    idle_days = elapsed_days("date_max", _latest_time(transactions, roles))
     return profiles.select(
         CUSTOMER,
         *(F.zeroifnull(name).alias(name) for name in AMOUNT_FEATURES),

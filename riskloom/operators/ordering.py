@@ -1,16 +1,19 @@
 """Ranks and running sums over groups of any size.
 
-A plain window sends each group to one task. Here the rows are sorted into ranges of similar size,
-windows run inside each range, and a table with one row per range carries totals across the edges.
+A plain window sends each group to one task. Here the rows are sorted into ranges of similar size
+and windows run on each piece, the part of a group within one range. Only groups that cross a range
+edge need anything carried over. They have at most two pieces per range, so that carry-over table
+does not grow with the data and is broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.columns import aliased
 from riskloom.sources.workspace import materialize
 
 # Where every task builds a partial result and one task merges them, the tasks are limited to this
@@ -26,104 +29,80 @@ class SortedRows:
 
     frame: DataFrame
     by: tuple[str, ...]
+    range_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> Self:
         """Sort the rows. Tied rows share a range, so aggregate heavy ties beforehand."""
         keys = [*by, *order]
-        marked = (
-            rows.repartitionByRange(*keys)
-            .sortWithinPartitions(*keys)
-            .withColumns(
-                {
-                    # As one struct, the group is a join key even if it is empty or holds nulls.
-                    "_group": F.struct(F.lit(True), *by),
-                    "_range": F.spark_partition_id(),
-                    "_place": F.monotonically_increasing_id(),
-                }
-            )
-        )
+        marks = {
+            # As one struct, the group is a join key even if it is empty or holds nulls.
+            "_group": F.struct(F.lit(True), *by),
+            "_range": F.spark_partition_id(),
+            "_place": F.monotonically_increasing_id(),
+        }
+        ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
         # Range bounds are sampled anew on every evaluation, so they must be fixed before reuse.
-        return cls(materialize(marked), tuple(by))
+        frame = materialize(ranges.withColumns(marks))
+        return cls(frame, tuple(by), max(1, frame.rdd.getNumPartitions()))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
         return self.frame.drop(*_PIECE, "_place")
 
-    def with_columns(self, **columns: Column) -> Self:
-        """Add ordinary columns without losing the order."""
-        return replace(self, frame=self.frame.withColumns(columns))
-
     def with_running_sums(self, **terms: Column | str) -> Self:
         """Add each term's sum up to this row as ``<name>``, and its group's as ``<name>_total``."""
-        group = Window.partitionBy("_group")
+        piece, group = Window.partitionBy(_PIECE), Window.partitionBy("_group")
+        rows_so_far = piece.orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
         earlier_pieces = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        so_far = Window.partitionBy(_PIECE).orderBy("_place")
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        pieces = (
-            self.frame.groupBy(_PIECE)
-            .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-            .select(
-                *_PIECE,
-                F.struct(
-                    *(F.zeroifnull(F.sum(name).over(earlier_pieces)).alias(name) for name in terms)
-                ).alias("_carried"),
-                *(F.sum(name).over(group).alias(f"{name}_total") for name in terms),
-            )
-        )
-        summed = (
-            self.frame.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
-            .join(pieces, _PIECE)
-            .withColumns({name: F.col(name) + F.col("_carried")[name] for name in terms})
-        )
-        return replace(self, frame=summed.drop("_carried"))
+        carried, columns = {}, {}
+        for name, term in terms.items():
+            total, subtotal = f"{name}_total", F.sum(term)
+            carried[name] = F.sum(subtotal).over(earlier_pieces)
+            carried[total] = F.sum(subtotal).over(group)
+            columns[name] = subtotal.over(rows_so_far) + F.zeroifnull(f"_carried.{name}")
+            columns[total] = F.coalesce(f"_carried.{total}", subtotal.over(piece))
+        return self._with_windows(carried, columns)
 
     def with_neighbours(self, value: Column, previous: str, following: str) -> Self:
         """Add the never-null ``value`` of the rows before and after; null at a group's ends."""
-        across_pieces = Window.partitionBy("_group").orderBy("_range")
-        within_piece = Window.partitionBy(_PIECE).orderBy("_place")
-        pieces = (
-            self.frame.groupBy(_PIECE)
-            .agg(F.min_by(value, "_place").alias("first"), F.max_by(value, "_place").alias("last"))
-            .select(
-                *_PIECE,
-                F.lag("last").over(across_pieces).alias("_before"),
-                F.lead("first").over(across_pieces).alias("_after"),
-            )
-        )
-        nearby = {previous: F.lag(value), following: F.lead(value)}
-        joined = (
-            self.frame.withColumns({name: row.over(within_piece) for name, row in nearby.items()})
-            .join(pieces, _PIECE)
-            .withColumn(previous, F.coalesce(previous, "_before"))
-            .withColumn(following, F.coalesce(following, "_after"))
-        )
-        return replace(self, frame=joined.drop("_before", "_after"))
-
-    def with_position(self, name: str) -> Self:
-        """Number each group's rows from 1.
-
-        Places are consecutive within a range, so this needs no window over the rows themselves.
-        """
-        through_piece = Window.partitionBy("_group").orderBy("_range")
-        pieces = (
+        piece = Window.partitionBy(_PIECE).orderBy("_place")
+        group = Window.partitionBy("_group").orderBy("_range")
+        carried = {
+            "before": F.lag(F.max_by(value, "_place")).over(group),
+            "after": F.lead(F.min_by(value, "_place")).over(group),
+        }
+        columns = {
+            previous: F.coalesce(F.lag(value).over(piece), "_carried.before"),
+            following: F.coalesce(F.lead(value).over(piece), "_carried.after"),
+        }
+        return self._with_windows(carried, columns)
+
+    def _with_windows(self, carried: Mapping[str, Column], columns: Mapping[str, Column]) -> Self:
+        """Add ``columns``, which may use the per-piece aggregates ``carried`` as ``_carried``."""
+        crosses_an_edge = F.count("*").over(Window.partitionBy("_group")) > 1
+        carry_over = (
             self.frame.groupBy(_PIECE)
-            .agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
-            .select(
-                *_PIECE, (F.sum("size").over(through_piece) - F.col("last_place")).alias("_shift")
-            )
+            .agg(F.when(crosses_an_edge, F.struct(*aliased(carried))).alias("_carried"))
+            .where(F.col("_carried").isNotNull())
         )
-        if not self.by:
-            # One row per shuffle partition, whatever the size of the table.
-            pieces = F.broadcast(pieces)
-        placed = self.frame.join(pieces, _PIECE).withColumn(name, F.col("_place") + F.col("_shift"))
-        return replace(self, frame=placed.drop("_shift"))
+        # Left to itself, the window would hash several ranges into one task and none into others.
+        ranges = self.frame.repartitionById(self.range_count, "_range")
+        joined = ranges.join(F.broadcast(carry_over), _PIECE, "left")
+        return replace(self, frame=joined.withColumns(dict(columns)).drop("_carried"))
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Every row with its place in the order, from 1."""
-    return SortedRows.of(rows, order).with_position(name).rows
+    """Every row with its place in the order, from 1.
+
+    Places are already consecutive within a range, so one offset per range replaces the window.
+    """
+    ranked = SortedRows.of(rows, order)
+    rows_so_far = F.sum(F.count("*")).over(Window.partitionBy("_group").orderBy("_range"))
+    offsets = ranked.frame.groupBy(_PIECE).agg((rows_so_far - F.max("_place")).alias("_offset"))
+    place = F.col("_place") + F.col("_offset")
+    return ranked.frame.join(F.broadcast(offsets), _PIECE).select(*rows.columns, place.alias(name))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import as_number, safe_ratio, sum_or_zero
-from riskloom.functions.temporal import elapsed_days
-from riskloom.operators.columns import aliased, overall
-from riskloom.operators.customers import spending
+from riskloom.operators.columns import aliased
+from riskloom.operators.customers import spending, with_recency
 from riskloom.schema import CUSTOMER, PAYMENT_TIME
 
 
@@ -65,11 +64,11 @@ def merge_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def features_from_totals(totals: DataFrame) -> DataFrame:
     """The customer features that the totals stand for, as of their latest time."""
     variance = safe_ratio("squared_deviations", F.col("amount_count") - 1)
-    return totals.where(F.col(CUSTOMER).isNotNull()).select(
+    return with_recency(totals).select(
         CUSTOMER,
         "frequency",
         "last_time",
-        elapsed_days("last_time", overall(totals, F.max("last_time"))).alias("recency"),
+        "recency",
         "monetary",
         "total_amount",
         F.try_divide("total_amount", "amount_count").alias("avg_amount"),

@@ -15,7 +15,7 @@ from riskloom.operators.frequencies import commonest
 from riskloom.operators.joins import merge_blocks
 from riskloom.operators.ordering import rank_all
 from riskloom.operators.running_totals import batch_totals, features_from_totals, merge_totals
-from riskloom.plans.inputs import payment_features, stored_customer_summary
+from riskloom.plans.inputs import payment_features, rfm_features, stored_customer_summary
 from riskloom.schema import CUSTOMER, RFM
 from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import read_table, write_csv, write_table
@@ -30,7 +30,8 @@ def build_customer_features(
     Writes them to ``customer_features.csv`` for the labelling job.
     """
     folder = job_folder(spark, "build_customer_features", output_dir)
-    features = materialize(payment_features(spark, data_dir))
+    totals = customers.customer_totals(read_table(spark, data_dir, "payments"))
+    features = customers.with_recency(materialize(totals)).drop("last_time")
     write_csv(features, f"{folder}/customer_features.csv")
     return features
 
@@ -75,7 +76,7 @@ def rank_customers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_histograms(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
     """How recency, frequency and net value are distributed; the last two also on a log scale."""
     logs = {f"{name}_log": log_scale(name) for name in ("frequency", "monetary")}
-    rfm = materialize(net_rfm(spark, data_dir).select(*RFM))
+    rfm = customers.net_rfm(rfm_features(spark, data_dir))
     values = stack(rfm, numbers(RFM) | logs, "measure")
     return histograms(values, "measure", bins=bins, count_name="customer_count")
 

@@ -1,22 +1,28 @@
 """Per-customer tables that several jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskloom.operators.customers import customer_features, customer_summary
-from riskloom.schema import CUSTOMER, RFM
+from riskloom.operators import customers
+from riskloom.schema import CUSTOMER
 from riskloom.sources.tables import load_or_build, read_table
 from riskloom.sources.workspace import materialize
 
 
 def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer features of the payments. Spark computes only the columns that get used."""
-    return customer_features(read_table(spark, data_dir, "payments"))
+    """The customer features, for a job that reads them once. Unused ones are not computed."""
+    return customers.customer_features(read_table(spark, data_dir, "payments"))
 
 
-def labelling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that the labellers read many times, computed once."""
-    return materialize(payment_features(spark, data_dir).select(CUSTOMER, *RFM, "total_amount"))
+def rfm_features(spark: SparkSession, data_dir: str, joined_table: str | None = None) -> DataFrame:
+    """The features behind RFM, from one scan of the payments and checkpointed for many reads.
+
+    The columns of ``joined_table``, which has one row per customer at most, come along.
+    """
+    totals = customers.customer_totals(read_table(spark, data_dir, "payments"))
+    totals = totals.select(CUSTOMER, "last_time", "frequency", "monetary", "total_amount")
+    if joined_table:
+        totals = totals.join(read_table(spark, data_dir, joined_table), CUSTOMER, "left")
+    return customers.with_recency(materialize(totals))
 
 
 def stored_customer_summary(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -24,10 +30,5 @@ def stored_customer_summary(spark: SparkSession, data_dir: str, folder: str) ->
     return load_or_build(
         spark,
         f"{folder}/customer_summary",
-        lambda: customer_summary(read_table(spark, data_dir, "payments")),
+        lambda: customers.customer_summary(read_table(spark, data_dir, "payments")),
     )
-
-
-def known_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers that have been assigned a segment."""
-    return read_table(spark, data_dir, "customer_segments").where(F.col("segment").isNotNull())

@@ -15,10 +15,10 @@ from riskloom.operators.distributions import Distributions
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.profiling import class_balance
 from riskloom.operators.splits import labelled_rows
-from riskloom.plans.inputs import labelling_features, payment_features, stored_customer_summary
+from riskloom.plans.inputs import payment_features, rfm_features, stored_customer_summary
 from riskloom.schema import CLASSES, CUSTOMER, DEFAULT_SEED, LABEL, RFM
 from riskloom.sources.tables import read_table, write_csv, write_reports, write_table
-from riskloom.sources.workspace import job_folder, materialize
+from riskloom.sources.workspace import job_folder
 
 
 def proxy_target_ratio(
@@ -47,7 +47,7 @@ def proxy_target_recency(
     Writes ``labelled_payments`` and a report of the clusters' means.
     """
     folder = job_folder(spark, "proxy_target_recency", output_dir)
-    labels = proxy_labels.label_by_recency(labelling_features(spark, data_dir), seed)
+    labels = proxy_labels.label_by_recency(rfm_features(spark, data_dir), seed)
     payments = read_table(spark, data_dir, "payments")
     labelled_payments = join_lookup(payments, labels.customers.select(CUSTOMER, LABEL), [CUSTOMER])
     run_together(
@@ -69,7 +69,7 @@ def proxy_target_zscore(
     folder = job_folder(spark, "proxy_target_zscore", output_dir)
     labels, summary = run_together(
         spark,
-        lambda: proxy_labels.label_by_zscore(labelling_features(spark, data_dir), seed),
+        lambda: proxy_labels.label_by_zscore(rfm_features(spark, data_dir), seed),
         lambda: stored_customer_summary(spark, data_dir, folder),
     )
 
@@ -115,7 +115,7 @@ def labeller_agreement(
 
     A proxy label that the others contradict says more about its recipe than about the customers.
     """
-    features = labelling_features(spark, data_dir)
+    features = rfm_features(spark, data_dir)
     results = run_together(spark, *(partial(label, features, seed) for label in LABELLERS.values()))
     labelled = {name: result.customers for name, result in zip(LABELLERS, results)}
     labelled["quantile"] = risk.label_by_quantile(features, "total_amount")
@@ -151,12 +151,12 @@ def attach_target(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def compare_risk_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and median of recency, frequency and net value in each risk class."""
-    return comparison.compare_classes(materialize(_labelled_rfm(spark, data_dir)), RFM)
+    return comparison.compare_classes(_labelled_rfm(spark, data_dir), RFM)
 
 
 def risk_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of recency, frequency and net value in each risk class."""
-    customers = materialize(_labelled_rfm(spark, data_dir))
+    customers = _labelled_rfm(spark, data_dir)
     groups = Distributions.of(customers, numbers_by_group(RFM, LABEL, CLASSES), (LABEL, "measure"))
     boxes = groups.box_stats().dropna(subset="median_value")
     return boxes.drop("iqr", "lower_fence", "upper_fence", "outlier_pct")
@@ -168,5 +168,4 @@ def mann_whitney_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = labelled_rows(read_table(spark, data_dir, "customer_labels"))
-    return net_rfm(payment_features(spark, data_dir)).join(labels, CUSTOMER).select(LABEL, *RFM)
+    return labelled_rows(net_rfm(rfm_features(spark, data_dir, "customer_labels"), LABEL))

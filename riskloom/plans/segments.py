@@ -1,7 +1,5 @@
 """Customer segments: how many there should be, how good they are and which is the riskiest."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.learning import segmentation
@@ -10,23 +8,21 @@ from riskloom.operators import risk
 from riskloom.operators.cleaning import standardize
 from riskloom.operators.customers import net_rfm, spending_rfm
 from riskloom.operators.distributions import histograms
-from riskloom.plans.inputs import known_segments, payment_features
+from riskloom.plans.inputs import rfm_features
 from riskloom.schema import CUSTOMER, DEFAULT_SEED, LABEL, RFM
-from riskloom.sources.workspace import materialize
 
 SEGMENT = "segment"
 
 
 def capped_rfm_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers as the main labeller sees them: spending capped and logged, all standardized."""
-    rfm = materialize(spending_rfm(payment_features(spark, data_dir)))
-    capped, measures = segmentation.cap_spending(rfm)
+    capped, measures = segmentation.cap_spending(spending_rfm(rfm_features(spark, data_dir)))
     return standardize(capped, measures).drop(*RFM)
 
 
 def k_sweep(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cluster the customers for k from 2 to 10, and suggest a k by elbow and by silhouette."""
-    return segmentation.sweep_k(_points(net_rfm(payment_features(spark, data_dir))), seed=seed)
+    return segmentation.sweep_k(_points(net_rfm(rfm_features(spark, data_dir))), seed=seed)
 
 
 def refine_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +45,12 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and extremes of each segment's recency, frequency and net value."""
-    return risk.segment_profile(_segmented(spark, data_dir, net_rfm), SEGMENT)
+    return risk.segment_profile(net_rfm(_segment_members(spark, data_dir), SEGMENT), SEGMENT)
 
 
 def segment_risk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's risk from 0 to 1, against the largest recency, frequency and spending."""
-    customers = materialize(_segmented(spark, data_dir, spending_rfm).drop(CUSTOMER))
+    customers = spending_rfm(_segment_members(spark, data_dir), SEGMENT)
     return risk.risk_by_ratio(customers, SEGMENT).select(
         SEGMENT,
         "customer_count",
@@ -69,14 +65,14 @@ def segment_risk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_risk_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments' risk relative to each other, and which of them is the most dormant."""
-    scores = risk.risk_by_zscore(_segmented(spark, data_dir, net_rfm), SEGMENT)
+    scores = risk.risk_by_zscore(net_rfm(_segment_members(spark, data_dir), SEGMENT), SEGMENT)
     most_dormant = risk.is_highest(scores, SEGMENT, "avg_recency")
     return scores.withColumn("is_most_dormant", most_dormant).drop("customer_count")
 
 
 def segment_labels_rebalanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the riskiest segment, and thin the label out if it covers over 60% of customers."""
-    customers = materialize(_segmented(spark, data_dir, spending_rfm))
+    customers = spending_rfm(_segment_members(spark, data_dir), SEGMENT)
     scores = risk.risk_by_ratio(customers, SEGMENT)
     labelled = risk.label_riskiest(customers, scores, SEGMENT, "first_label")
     return risk.rebalance(labelled, "first_label").select(CUSTOMER, SEGMENT, "first_label", LABEL)
@@ -84,20 +80,18 @@ def segment_labels_rebalanced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_recency_histograms(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
     """The distribution of recency within each segment, each on its own range."""
-    recencies = materialize(_segmented(spark, data_dir, spending_rfm).select(SEGMENT, "recency"))
-    return histograms(recencies, SEGMENT, "recency", bins, "customer_count")
+    customers = spending_rfm(_segment_members(spark, data_dir), SEGMENT)
+    return histograms(customers, SEGMENT, "recency", bins, "customer_count")
 
 
-def _segmented(
-    spark: SparkSession, data_dir: str, rfm: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    return rfm(payment_features(spark, data_dir)).join(known_segments(spark, data_dir), CUSTOMER)
+def _segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm_features(spark, data_dir, "customer_segments").dropna(subset=SEGMENT)
 
 
 def _points(rfm: DataFrame) -> Points:
-    return Points.standardized(materialize(rfm), CUSTOMER, segmentation.log_measures())
+    return Points.standardized(rfm, CUSTOMER, segmentation.log_measures())
 
 
 def _points_with_segments(spark: SparkSession, data_dir: str) -> Points:
-    rfm = net_rfm(payment_features(spark, data_dir))
-    return _points(rfm.join(known_segments(spark, data_dir), CUSTOMER, "left"))
+    """All paying customers, since those without a segment count towards the scale too."""
+    return _points(net_rfm(rfm_features(spark, data_dir, "customer_segments"), SEGMENT))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import run_together
 from riskloom.functions.numeric import sum_or_zero
 from riskloom.learning import families
-from riskloom.learning.experiments import Run, fit_run, record_runs, record_search, tune_families
+from riskloom.learning.experiments import fit_run, record_runs, record_search, tune_families
 from riskloom.learning.families import Family, Grid
 from riskloom.learning.logistic import LogisticProblem, solve_logistic
 from riskloom.learning.scorecard import INTERCEPT
@@ -146,8 +146,13 @@ def train_baseline_models(
         lambda: fit_run(training, families.LOGISTIC.unweighted()),
         lambda: fit_run(training, families.FOREST.unweighted(), fully_grown),
     )
-    record_runs(training, [logistic, forest], folder, {SERVING: forest})
-    return _probabilities(training, logistic, forest)
+    return record_runs(training, [logistic, forest], folder, {SERVING: forest}).scores.select(
+        CUSTOMER,
+        LABEL,
+        "data_split",
+        F.col("probabilities")[0].alias("logistic_probability"),
+        F.col("probabilities")[1].alias("forest_probability"),
+    )
 
 
 def train_tuned_models(
@@ -162,16 +167,15 @@ def train_tuned_models(
     training = TrainingSet.prepare(_profiles(spark, data_dir), MODEL_FEATURES, seed=seed)
     spaces = [(f.unweighted(), f.quick_grid) for f in (families.LOGISTIC, families.FOREST)]
     logistic, forest = tune_families(training, spaces, ["grid"], tolerate_failures=False)
-    record_runs(training, [logistic, forest], folder, {SERVING: forest})
-    return _probabilities(training, logistic, forest).select(
+    return record_runs(training, [logistic, forest], folder, {SERVING: forest}).scores.select(
         CUSTOMER,
         LABEL,
         "data_split",
         F.lit(logistic.params["c"]).alias("logistic_c"),
-        "logistic_probability",
+        F.col("probabilities")[0].alias("logistic_probability"),
         F.lit(forest.params["trees"]).alias("forest_trees"),
         F.lit(forest.params["max_depth"]).alias("forest_depth"),
-        "forest_probability",
+        F.col("probabilities")[1].alias("forest_probability"),
     )
 
 
@@ -200,7 +204,7 @@ def train_select_register(
     spaces = [(families.FAMILIES[name], grid) for name, grid in grids.items()]
     runs = tune_families(training, spaces)
     experiment_folder = f"{folder}/experiments/{experiment}"
-    tested = record_runs(training, runs, experiment_folder)
+    tested = record_runs(training, runs, experiment_folder).test_metrics
     best = tested.orderBy(F.desc(metric), "run_no").first()["run_no"]
     comparison = tested.select(
         "model_name",
@@ -282,15 +286,6 @@ def _fit_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataFr
     return scored.select(CUSTOMER, LABEL, "data_split", *SCORE_COLUMNS)
 
 
-def _probabilities(training: TrainingSet, *runs: Run) -> DataFrame:
-    """The training set's customers with a ``<model>_probability`` column per run."""
-    rows = training.rows
-    for run in runs:
-        scored = score(run.classifier, rows).drop("risk_label")
-        rows = scored.withColumnRenamed("risk_probability", f"{run.model_name}_probability")
-    return rows.drop("fold", "features")
-
-
 def _store_candidates(candidates: DataFrame, folder: str, parameters: str) -> DataFrame:
     """Write a search's candidates, and return them with a column per parameter of the schema."""
     stored = write_table(candidates, f"{folder}/candidates")

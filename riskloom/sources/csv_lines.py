@@ -37,8 +37,9 @@ def read_lines(spark: SparkSession, files: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
-    numbered = SortedRows.of(lines, ["block", "line_id"], ["file_name"]).with_position("line_no")
-    return numbered.rows.select("line_id", "file_name", "line_no", "line_text")
+    in_file_order = SortedRows.of(lines, ["block", "line_id"], ["file_name"])
+    numbered = in_file_order.with_running_sums(line_no=F.lit(1)).rows
+    return numbered.select("line_id", "file_name", "line_no", "line_text")
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType, header: str | None = None) -> DataFrame:

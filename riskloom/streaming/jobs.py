@@ -8,21 +8,12 @@ running at that interval until it is stopped.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import sum_or_zero
-from riskloom.functions.temporal import elapsed_days
 from riskloom.learning.scoring import SCORE_COLUMNS, answer_requests
 from riskloom.learning.store import load_model
-from riskloom.operators.columns import overall
+from riskloom.operators.customers import customer_totals, net_rfm, with_recency
 from riskloom.operators.metrics import confusion_matrix, with_rates
 from riskloom.operators.profiling import daily_volume
-from riskloom.schema import (
-    CUSTOMER,
-    MODEL_PREDICTIONS,
-    PAYMENT_TIME,
-    PAYMENTS,
-    RUN_AND_SPLIT,
-    SCORE_REQUESTS,
-)
+from riskloom.schema import CUSTOMER, MODEL_PREDICTIONS, PAYMENTS, RUN_AND_SPLIT, SCORE_REQUESTS
 from riskloom.sources.tables import table_path
 from riskloom.sources.workspace import job_folder
 from riskloom.streaming.runner import append_to_table, keep_current, stream_table
@@ -53,21 +44,10 @@ def customer_rfm_stream(
     Recency changes for everyone with each new payment, so it is worked out on reading.
     """
     folder = job_folder(spark, "customer_rfm_stream", output_dir)
-    # Payments without a customer keep a row of their own, as they may hold the latest time.
-    totals = (
-        stream_table(spark, data_dir, "payments", PAYMENTS)
-        .groupBy(CUSTOMER)
-        .agg(
-            F.max(PAYMENT_TIME).alias("last_time"),
-            F.count("*").alias("frequency"),
-            sum_or_zero("amount").alias("monetary"),
-        )
-    )
+    payments = stream_table(spark, data_dir, "payments", PAYMENTS)
+    totals = customer_totals(payments).select(CUSTOMER, "last_time", "frequency", "total_amount")
     stored = keep_current(totals, [CUSTOMER], folder, "customer_rfm", every)
-    recency = elapsed_days("last_time", overall(stored, F.max("last_time"))) + 1
-    return stored.dropna(subset=CUSTOMER).select(
-        CUSTOMER, "last_time", recency.alias("recency"), "frequency", "monetary"
-    )
+    return net_rfm(with_recency(stored), "last_time")
 
 
 def daily_volume_stream(

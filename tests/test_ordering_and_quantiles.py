@@ -30,20 +30,18 @@ def test_range_windows_equal_plain_windows(skewed):
         SortedRows.of(skewed, [F.desc("x"), "id"], ["g"])
         .with_neighbours(F.col("id"), "before", "after")
         .with_running_sums(running="x")
-        .with_position("place")
     )
     group = Window.partitionBy("g")
     ordered = group.orderBy(F.desc("x"), "id")
     plain = [F.lag("id"), F.lead("id"), F.sum("x")]
-    expected = skewed.select(
-        "*", *(c.over(ordered) for c in plain), F.sum("x").over(group), F.row_number().over(ordered)
-    )
+    expected = skewed.select("*", *(c.over(ordered) for c in plain), F.sum("x").over(group))
     assert_same_rows(tuples(ranked.rows), tuples(expected))
 
 
-def test_a_large_group_is_cut_into_several_ranges(skewed):
-    sizes = SortedRows.of(skewed, ["id"], ["g"]).frame.groupBy("_range").count().collect()
-    assert max(size for _, size in sizes) < skewed.count() / 4
+def test_a_large_group_is_summed_by_several_tasks(skewed):
+    summed = SortedRows.of(skewed, ["id"], ["g"]).with_running_sums(running="x").rows
+    tasks = summed.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert tasks.nunique() == 8 and tasks.value_counts(normalize=True).max() < 0.2
 
 
 def test_ranks_run_through_all_rows(skewed):
