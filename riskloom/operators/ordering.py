@@ -29,7 +29,7 @@ class SortedRows:
 
     frame: DataFrame
     by: tuple[str, ...]
-    range_count: int
+    is_placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> Self:
@@ -43,8 +43,7 @@ class SortedRows:
         }
         ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
         # Range bounds are sampled anew on every evaluation, so they must be fixed before reuse.
-        frame = materialize(ranges.withColumns(marks))
-        return cls(frame, tuple(by), max(1, frame.rdd.getNumPartitions()))
+        return cls(materialize(ranges.withColumns(marks)), tuple(by))
 
     @property
     def rows(self) -> DataFrame:
@@ -65,18 +64,20 @@ class SortedRows:
             columns[total] = F.coalesce(f"_carried.{total}", subtotal.over(piece))
         return self._with_windows(carried, columns)
 
-    def with_neighbours(self, value: Column, previous: str, following: str) -> Self:
-        """Add the never-null ``value`` of the rows before and after; null at a group's ends."""
+    def with_neighbours(self, *names: str) -> Self:
+        """Add ``previous_<name>`` and ``next_<name>`` for columns that are never null.
+
+        They are null at the ends of a group.
+        """
         piece = Window.partitionBy(_PIECE).orderBy("_place")
         group = Window.partitionBy("_group").orderBy("_range")
-        carried = {
-            "before": F.lag(F.max_by(value, "_place")).over(group),
-            "after": F.lead(F.min_by(value, "_place")).over(group),
-        }
-        columns = {
-            previous: F.coalesce(F.lag(value).over(piece), "_carried.before"),
-            following: F.coalesce(F.lead(value).over(piece), "_carried.after"),
-        }
+        sides = {"previous": (F.lag, F.max_by), "next": (F.lead, F.min_by)}
+        carried, columns = {}, {}
+        for side, (shift, nearest_in_piece) in sides.items():
+            for name in names:
+                added = f"{side}_{name}"
+                carried[added] = shift(nearest_in_piece(name, "_place")).over(group)
+                columns[added] = F.coalesce(shift(name).over(piece), f"_carried.{added}")
         return self._with_windows(carried, columns)
 
     def _with_windows(self, carried: Mapping[str, Column], columns: Mapping[str, Column]) -> Self:
@@ -87,10 +88,15 @@ class SortedRows:
             .agg(F.when(crosses_an_edge, F.struct(*aliased(carried))).alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
-        # Left to itself, the window would hash several ranges into one task and none into others.
-        ranges = self.frame.repartitionById(self.range_count, "_range")
-        joined = ranges.join(F.broadcast(carry_over), _PIECE, "left")
-        return replace(self, frame=joined.withColumns(dict(columns)).drop("_carried"))
+        joined = self._one_range_per_task().join(F.broadcast(carry_over), _PIECE, "left")
+        extended = joined.withColumns(dict(columns)).drop("_carried")
+        return replace(self, frame=extended, is_placed=True)
+
+    def _one_range_per_task(self) -> DataFrame:
+        """Left to itself, a window would hash several ranges into one task and none into others."""
+        if self.is_placed:
+            return self.frame
+        return self.frame.repartitionById(max(1, self.frame.rdd.getNumPartitions()), "_range")
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
