@@ -2,16 +2,22 @@
 
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import number_literal, safe_ratio
+from riskloom.functions.numeric import clip, number_literal, safe_ratio
 from riskloom.operators.columns import Series, aliased, numbers, summarize_each
 from riskloom.operators.joins import join_summary
-from riskloom.operators.quantiles import FENCE_REACH, QUARTILES, exact_quantiles, fences
+from riskloom.operators.quantiles import (
+    FENCE_REACH,
+    QUARTILES,
+    exact_quantiles,
+    fences,
+    grouped_quantiles,
+)
 from riskloom.sources.workspace import literal_table, settle
 
 
@@ -69,9 +75,7 @@ class Distributions:
                 "iqr": q3 - q1,
                 "lower_fence": low,
                 "upper_fence": high,
-                "lower_whisker": F.min(F.when(inside, value)),
-                "upper_whisker": F.max(F.when(inside, value)),
-                "outlier_count": F.count_if(~inside),
+                **_whiskers_and_outliers(value, inside),
                 "outlier_pct": safe_ratio(100.0 * F.count_if(~inside), F.count(value), None),
             }
 
@@ -89,6 +93,37 @@ class Distributions:
         return [number_literal(fence) for fence in fences(q1, q3, reach)]
 
 
+def grouped_box_stats(
+    rows: DataFrame, by: Sequence[str], value: str = "value", reach: float = FENCE_REACH
+) -> DataFrame:
+    """Quartiles, whiskers and outlier count for any number of groups that have values."""
+    values = rows.select(*by, value).dropna()
+    quartiles = dict(zip(("q1", "median_value", "q3"), QUARTILES))
+    inside = F.col(value).between(*fences(F.col("q1"), F.col("q3"), reach))
+    return (
+        join_summary(values, grouped_quantiles(values, by, value, **quartiles), by)
+        .groupBy(*by, *quartiles)
+        .agg(*aliased(_whiskers_and_outliers(F.col(value), inside)))
+    )
+
+
+def _whiskers_and_outliers(value: Column, inside: Column) -> dict[str, Column]:
+    return {
+        "lower_whisker": F.min(F.when(inside, value)),
+        "upper_whisker": F.max(F.when(inside, value)),
+        "outlier_count": F.count_if(~inside),
+    }
+
+
+def _bin_range(value: Column) -> dict[str, Column]:
+    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
+    return {"low": F.min(value) - margin, "extent": F.max(value) - F.min(value) + 2 * margin}
+
+
+def _bin_number(value: Column, low: Column, extent: Column, bins: int) -> Column:
+    return clip(F.floor(bins * (value - low) / extent), high=bins - 1).cast("int")
+
+
 def histograms(
     rows: DataFrame, by: str, value: str = "value", bins: int = 50, count_name: str = "value_count"
 ) -> DataFrame:
@@ -96,18 +131,12 @@ def histograms(
 
     The last bin is closed, and the range of a constant is widened by 0.5 on both sides.
     """
-    values = rows.select(by, F.col(value).cast("double").alias("_value")).dropna()
-    margin = F.when(F.min("_value") == F.max("_value"), 0.5).otherwise(0.0)
-    ranges = settle(
-        values.groupBy(by).agg(
-            (F.min("_value") - margin).alias("low"), (F.max("_value") + margin).alias("high")
-        )
-    )
-    low, extent = F.col("low"), F.col("high") - F.col("low")
-    bin_no = F.least(F.floor(bins * (F.col("_value") - low) / extent), F.lit(bins - 1))
+    values = rows.select(by, F.col(value).cast("double")).dropna()
+    ranges = settle(values.groupBy(by).agg(*aliased(_bin_range(F.col(value)))))
+    low, extent = F.col("low"), F.col("extent")
     counts = (
         join_summary(values, ranges, [by])
-        .groupBy(by, bin_no.cast("int").alias("bin_no"))
+        .groupBy(by, _bin_number(F.col(value), low, extent, bins).alias("bin_no"))
         .agg(F.count("*").alias(count_name))
     )
     return (
@@ -123,6 +152,30 @@ def histograms(
     )
 
 
+def density_grids(rows: DataFrame, series: Series, by: str, bins: int = 20) -> DataFrame:
+    """Scatter plots as counts: rows per group and occupied cell, for each pair of named series.
+
+    Each series is cut into equal-width bins over its whole range, so all groups share the axes.
+    """
+    ranges = summarize_each(rows, series, lambda _, value: _bin_range(value)).collect()
+    bin_numbers = {
+        name: _bin_number(series[name], number_literal(low), number_literal(extent), bins)
+        for name, low, extent in ranges
+    }
+    starts = {
+        name: number_literal(low) + bin_numbers[name] * number_literal(extent) / bins
+        for name, low, extent in ranges
+    }
+
+    def axis(letter: str, name: str) -> list[Column]:
+        position = {"measure": F.lit(name), "bin": bin_numbers[name], "start": starts[name]}
+        return [column.alias(f"{letter}_{part}") for part, column in position.items()]
+
+    cells = [F.struct(*axis("x", x), *axis("y", y)) for x, y in combinations(series, 2)]
+    placed = rows.select(by, F.inline(F.array(cells))).dropna()
+    return placed.groupBy(placed.columns).agg(F.count("*").alias("row_count"))
+
+
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r for every ordered pair of columns, each on the rows where both are present.
 

@@ -14,6 +14,9 @@ HOT_KEY_SHARE = 0.01
 _SALTS_PER_PARTITION = 4
 _MAX_SALTS = 8192
 
+# A table of keys and a few numbers is broadcast up to this many rows.
+BROADCAST_ROWS = 500_000
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join a table with one row per key, of any size, onto rows whose keys may be skewed.
@@ -37,15 +40,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join a per-group summary: by broadcast if it proves small, else by a salted shuffle."""
     summary = settle(summary)
-    return _join_by_size(rows, summary, on, is_small=summary.isLocal())
-
-
-def _join_by_size(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, is_small: bool
-) -> DataFrame:
-    if is_small:
-        return rows.join(F.broadcast(lookup), list(on), "left")
-    return join_lookup(rows, lookup, on)
+    return _join_by_size(rows, summary, on, is_small=_fits_a_broadcast(summary))
 
 
 def merge_blocks(blocks: Sequence[DataFrame], key: str) -> DataFrame:
@@ -61,11 +56,23 @@ def recode(rows: DataFrame, codes: DataFrame, sources: Mapping[str, str]) -> Dat
     maps each column to recode to the ``source_column`` that applies to it.
     """
     codes = settle(codes.select("source_column", "category", "code"))
-    order = rows.columns
+    order, is_small = rows.columns, _fits_a_broadcast(codes)
     for name, source in sources.items():
         own = codes.where(F.col("source_column") == source)
         own = own.select(F.col("category").alias(name), F.col("code").alias(f"_code_of_{name}"))
-        rows = _join_by_size(rows, own, [name], is_small=codes.isLocal())
+        rows = _join_by_size(rows, own, [name], is_small=is_small)
     return rows.select(
         *(F.col(f"_code_of_{name}").alias(name) if name in sources else name for name in order)
     )
+
+
+def _fits_a_broadcast(settled: DataFrame) -> bool:
+    return settled.isLocal() or settled.count() <= BROADCAST_ROWS
+
+
+def _join_by_size(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, is_small: bool
+) -> DataFrame:
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    return join_lookup(rows, lookup, on)

@@ -143,9 +143,9 @@ def quantiles_of(rows: DataFrame, value: Column | str, *probabilities: float) ->
     return exact_quantiles(rows, {"value": as_number(value)}, probabilities)["value"]
 
 
-def fences(
-    q1: float | None, q3: float | None, reach: float = FENCE_REACH
-) -> tuple[float | None, float | None]:
+def fences[T: (float, Column)](
+    q1: T | None, q3: T | None, reach: float = FENCE_REACH
+) -> tuple[T | None, T | None]:
     """The outlier fences, ``reach`` interquartile ranges beyond the quartiles."""
     if q1 is None:
         return None, None

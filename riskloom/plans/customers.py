@@ -10,7 +10,7 @@ from riskloom.functions.numeric import log_scale, round_half_even, sum_or_zero
 from riskloom.functions.temporal import time_literal
 from riskloom.operators import customers
 from riskloom.operators.columns import numbers, stack
-from riskloom.operators.distributions import histograms
+from riskloom.operators.distributions import Distributions, histograms
 from riskloom.operators.frequencies import commonest
 from riskloom.operators.joins import merge_blocks
 from riskloom.operators.ordering import rank_all
@@ -73,6 +73,12 @@ def rank_customers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_all(net, [F.desc_nulls_last("net_amount"), CUSTOMER], "sort_position")
 
 
+def describe_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of recency, frequency and net value."""
+    rfm = customers.net_rfm(rfm_features(spark, data_dir))
+    return Distributions.of(rfm, numbers(RFM), ["measure"]).describe()
+
+
 def rfm_histograms(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
     """How recency, frequency and net value are distributed; the last two also on a log scale."""
     logs = {f"{name}_log": log_scale(name) for name in ("frequency", "monetary")}

@@ -71,6 +71,7 @@ _RAW_MEASURES = union_each(f"SELECT '@' AS measure, @ AS x FROM {inputs_sql.NET_
 _LOG_MEASURES = union_each(
     f"SELECT '@_log', ln(if(@ > -1, 1 + @, NULL)) FROM {inputs_sql.NET_RFM}", RFM[1:]
 )
+RFM_DESCRIPTIONS = inputs_sql.descriptions(_RAW_MEASURES, "measure")
 RFM_HISTOGRAMS = histograms(
     f"({_RAW_MEASURES} UNION ALL {_LOG_MEASURES})", "measure", 50, "customer_count"
 )

@@ -119,6 +119,12 @@ def leaderboard(
     return board
 
 
+def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion matrix and its rates for each run and split, failed runs included."""
+    confusion = metrics.confusion_matrix(_predictions(spark, data_dir), RUN_AND_SPLIT)
+    return metrics.with_rates(confusion)
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class, with their means, for each run and split."""
     return metrics.classification_report(_predictions(spark, data_dir), RUN_AND_SPLIT)

@@ -74,6 +74,8 @@ FROM (
         {each("coalesce(@, 0) AS @", ["accuracy", *_RATES])}
     FROM model_runs LEFT JOIN ({HOLDOUT_METRICS}) USING (run_id) WHERE run_status = 'finished')"""
 
+CONFUSION_MATRICES = f"SELECT * FROM {confusion()}"
+
 CLASSIFICATION_REPORT = f"""
 WITH classes AS (
     SELECT run_id, data_split, '1' AS report_line, precision, recall, f1_score,

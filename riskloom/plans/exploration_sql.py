@@ -5,6 +5,7 @@ from riskloom.plans.inputs_sql import (
     NUMBER_COLUMNS,
     PAYMENTS,
     TEXT_COLUMNS,
+    descriptions,
     each,
     histograms,
     ratio,
@@ -79,11 +80,7 @@ FROM gaps WHERE missing > 0
 UNION ALL
 SELECT '*', sum(missing)::BIGINT, {ratio("100 * sum(missing)", "sum(n)")}, NULL FROM gaps"""
 
-NUMERIC_DESCRIPTIONS = f"""
-SELECT column_name, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS std_value,
-    min(x) AS min_value, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
-    quantile_cont(x, 0.75) AS p75, max(x) AS max_value
-FROM {_NUMBERS} GROUP BY 1"""
+NUMERIC_DESCRIPTIONS = descriptions(_NUMBERS, "column_name")
 
 OUTLIERS = f"""
 SELECT column_name, q1, q3, iqr, lower_fence, upper_fence,

@@ -80,6 +80,30 @@ def histograms(values: str, by: str, bins: int, count_name: str) -> str:
     FROM bins LEFT JOIN counts USING ({by}, bin_no)"""
 
 
+def descriptions(values: str, by: str) -> str:
+    """Count, mean, deviation, extremes and quartiles of ``x`` per group."""
+    return f"""
+    SELECT {by}, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS std_value,
+        min(x) AS min_value, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
+        quantile_cont(x, 0.75) AS p75, max(x) AS max_value
+    FROM {values} GROUP BY ALL"""
+
+
+def box_stats(values: str, by: str) -> str:
+    """Quartiles, whiskers and outlier count of ``x`` per group that has values."""
+    return f"""
+    WITH vals AS (SELECT * FROM {values} WHERE x IS NOT NULL),
+    boxed AS (
+        SELECT *, x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+        FROM vals JOIN (
+            SELECT {by}, quantile_cont(x, 0.25) AS q1, median(x) AS median_value,
+                quantile_cont(x, 0.75) AS q3
+            FROM vals GROUP BY ALL) USING ({by}))
+    SELECT {by}, q1, median_value, q3, min(x) FILTER (inside) AS lower_whisker,
+        max(x) FILTER (inside) AS upper_whisker, count(*) FILTER (NOT inside) AS outlier_count
+    FROM boxed GROUP BY ALL"""
+
+
 def rfm(source: str, days_after: int, counted: str = "TRUE") -> str:
     """Recency, frequency and the sum of the ``counted`` amounts per customer, as a subquery."""
     latest = f"(SELECT max(transaction_start_time) FROM {source})"

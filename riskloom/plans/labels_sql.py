@@ -1,6 +1,6 @@
 """What the label jobs with a fixed result return, in DuckDB SQL."""
 
-from riskloom.plans.inputs_sql import NET_RFM, PAYMENTS, cents, known, union_each
+from riskloom.plans.inputs_sql import NET_RFM, PAYMENTS, box_stats, cents, known, union_each
 from riskloom.schema import RFM
 
 _MEASURES = union_each(
@@ -33,13 +33,4 @@ SELECT is_high_risk, measure, count(*) AS customer_count, {cents("avg(x)")} AS m
     {cents("stddev_samp(x)")} AS std_value, {cents("median(x)")} AS median_value
 FROM {_MEASURES} GROUP BY 1, 2"""
 
-RISK_BOX_STATS = f"""
-WITH vals AS {_MEASURES},
-boxed AS (
-    SELECT *, x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside FROM vals JOIN (
-        SELECT is_high_risk, measure, quantile_cont(x, 0.25) AS q1, median(x) AS median_value,
-            quantile_cont(x, 0.75) AS q3
-        FROM vals GROUP BY 1, 2) USING (is_high_risk, measure))
-SELECT is_high_risk, measure, q1, median_value, q3, min(x) FILTER (inside) AS lower_whisker,
-    max(x) FILTER (inside) AS upper_whisker, count(*) FILTER (NOT inside) AS outlier_count
-FROM boxed GROUP BY ALL"""
+RISK_BOX_STATS = box_stats(_MEASURES, "is_high_risk, measure")

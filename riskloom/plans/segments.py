@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.numeric import log_scale
 from riskloom.learning import segmentation
 from riskloom.learning.kmeans import Points
 from riskloom.operators import risk
 from riskloom.operators.cleaning import standardize
+from riskloom.operators.columns import numbers, stack
 from riskloom.operators.customers import net_rfm, spending_rfm
-from riskloom.operators.distributions import histograms
+from riskloom.operators.distributions import density_grids, grouped_box_stats, histograms
 from riskloom.plans.inputs import rfm_features
 from riskloom.schema import CUSTOMER, DEFAULT_SEED, LABEL, RFM
 
@@ -84,6 +86,25 @@ def segment_recency_histograms(spark: SparkSession, data_dir: str, *, bins: int
     return histograms(customers, SEGMENT, "recency", bins, "customer_count")
 
 
+def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of recency, frequency and net value in each segment."""
+    customers = net_rfm(_segment_members(spark, data_dir), SEGMENT)
+    values = stack(customers, numbers(RFM), "measure", [SEGMENT])
+    return grouped_box_stats(values, [SEGMENT, "measure"])
+
+
+def segment_density_grids(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
+    """Where the segments lie and overlap, for each pair of recency, log frequency and log value.
+
+    These are scatter plots as counts per cell, which stay the same size however many customers
+    there are.
+    """
+    logs = {f"{name}_log": log_scale(name) for name in ("frequency", "monetary")}
+    customers = net_rfm(_segment_members(spark, data_dir), SEGMENT)
+    grids = density_grids(customers, numbers(["recency"]) | logs, SEGMENT, bins)
+    return grids.withColumnRenamed("row_count", "customer_count")
+
+
 def _segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_features(spark, data_dir, "customer_segments").dropna(subset=SEGMENT)
 

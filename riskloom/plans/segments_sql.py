@@ -3,6 +3,7 @@
 from riskloom.plans.inputs_sql import (
     NET_RFM,
     SPENDING_RFM,
+    box_stats,
     cents,
     each,
     histograms,
@@ -98,3 +99,26 @@ SEGMENT_RECENCY_HISTOGRAMS = histograms(
     20,
     "customer_count",
 )
+
+SEGMENT_BOX_STATS = box_stats(
+    union_each(f"SELECT segment, '@' AS measure, @::DOUBLE AS x FROM {_segmented(NET_RFM)}", RFM),
+    "segment, measure",
+)
+
+SEGMENT_DENSITY_GRIDS = f"""
+WITH vals AS (
+    SELECT customer_id, segment, unnest([1, 2, 3]) AS place,
+        unnest(['recency', 'frequency_log', 'monetary_log']) AS measure,
+        unnest([recency, ln(1 + frequency), ln(if(monetary > -1, 1 + monetary, NULL))]) AS x
+    FROM {_segmented(NET_RFM)}),
+binned AS (
+    SELECT *, least(floor(20 * (x - lo) / extent), 19)::INT AS bin, lo + bin * extent / 20 AS start
+    FROM vals JOIN (
+        SELECT measure, min(x) - if(min(x) = max(x), 0.5, 0) AS lo,
+            if(min(x) = max(x), 1, max(x) - min(x)) AS extent
+        FROM vals GROUP BY 1) USING (measure)
+    WHERE x IS NOT NULL)
+SELECT a.segment, a.measure AS x_measure, a.bin AS x_bin, a.start AS x_start,
+    b.measure AS y_measure, b.bin AS y_bin, b.start AS y_start, count(*) AS customer_count
+FROM binned a JOIN binned b ON a.customer_id = b.customer_id AND a.place < b.place
+GROUP BY ALL"""

@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from riskloom.operators import joins
 from riskloom.session import get_session
+from riskloom.sources import workspace
 from tests import datasets
 
 
@@ -49,6 +51,17 @@ def as_on_a_cluster(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def limit_broadcasts(monkeypatch) -> Callable[[int], None]:
+    """Lowers the number of rows up to which a summary counts as small."""
+
+    def limit(rows: int) -> None:
+        monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", rows // 10)
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", rows)
+
+    return limit
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

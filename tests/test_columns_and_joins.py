@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import columns, joins
 from riskloom.operators.columns import Roles
-from riskloom.sources import workspace
 from riskloom.sources.workspace import literal_table
 from tests.support import assert_same_rows, physical_plan, tuples
 
@@ -51,17 +50,19 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(hot_rows, lookup)
     assert per_task.value_counts(normalize=True).max() < 0.25
 
 
-@pytest.mark.parametrize("bound, is_broadcast", [(1000, True), (100, False)])
-def test_a_summary_is_broadcast_only_if_small(monkeypatch, hot_rows, lookup, bound, is_broadcast):
-    monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", bound)
+@pytest.mark.parametrize("bound, is_broadcast", [(10_000, True), (1000, True), (100, False)])
+def test_a_summary_is_broadcast_only_if_small(
+    limit_broadcasts, hot_rows, lookup, bound, is_broadcast
+):
+    limit_broadcasts(bound)
     joined = joins.join_summary(hot_rows, lookup, ["key"])
     assert ("Broadcast" in physical_plan(joined)) == is_broadcast
     assert_same_rows(tuples(joined), tuples(hot_rows.join(lookup, "key", "left")))
 
 
 @pytest.mark.parametrize("bound", [1000, 1])
-def test_recoding_uses_each_columns_own_codes(spark, monkeypatch, bound):
-    monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", bound)
+def test_recoding_uses_each_columns_own_codes(spark, limit_broadcasts, bound):
+    limit_broadcasts(bound)
     codes = spark.createDataFrame(
         [("colour", "a", 1), ("colour", "", 2), ("size", "a", 3)],
         "source_column string, category string, code int",

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import customers, running_totals
-from riskloom.sources import workspace
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import literal_table
 from tests.support import assert_same_rows, tuples
@@ -58,8 +57,8 @@ def test_profiles_worked_by_hand(payments, bulk_rows):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("broadcast_bound", [10_000, 3])
-def test_bulk_customers_get_the_same_profile(spark, odd_dir, monkeypatch, broadcast_bound):
-    monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", broadcast_bound)
+def test_bulk_customers_get_the_same_profile(spark, odd_dir, limit_broadcasts, broadcast_bound):
+    limit_broadcasts(broadcast_bound)
     payments = read_table(spark, odd_dir, "payments")
     split = customers.customer_profile(payments, bulk_rows=10)
     assert_same_rows(tuples(split), tuples(customers.customer_profile(payments)))

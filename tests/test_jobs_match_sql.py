@@ -64,6 +64,7 @@ STATEMENTS = {
     customers.customer_profile: customers_sql.CUSTOMER_PROFILES,
     customers.load_or_build_summary: customers_sql.CUSTOMER_SUMMARY,
     customers.rank_customers_by_value: customers_sql.CUSTOMERS_BY_VALUE,
+    customers.describe_rfm: customers_sql.RFM_DESCRIPTIONS,
     customers.rfm_histograms: customers_sql.RFM_HISTOGRAMS,
     customers.merge_feature_blocks: customers_sql.MERGED_FEATURE_BLOCKS,
     customers.customer_features_upsert: customers_sql.FEATURES_AFTER_ALL_MONTHS,
@@ -73,6 +74,8 @@ STATEMENTS = {
     segments.segment_risk_ratio: segments_sql.SEGMENT_RISK_BY_RATIO,
     segments.segment_risk_zscore: segments_sql.SEGMENT_RISK_BY_ZSCORE,
     segments.segment_labels_rebalanced: segments_sql.REBALANCED_SEGMENT_LABELS,
+    segments.segment_box_stats: segments_sql.SEGMENT_BOX_STATS,
+    segments.segment_density_grids: segments_sql.SEGMENT_DENSITY_GRIDS,
     segments.segment_recency_histograms: segments_sql.SEGMENT_RECENCY_HISTOGRAMS,
     labels.quantile_target: labels_sql.QUANTILE_LABELS,
     labels.label_payments: labels_sql.LABELLED_PAYMENTS,
@@ -83,6 +86,7 @@ STATEMENTS = {
     evaluation.evaluation_report: evaluation_sql.HOLDOUT_METRICS,
     evaluation.run_metrics: evaluation_sql.RUN_METRICS,
     evaluation.leaderboard: evaluation_sql.LEADERBOARD,
+    evaluation.confusion_matrices: evaluation_sql.CONFUSION_MATRICES,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.roc_curve: evaluation_sql.ROC_CURVES,
     evaluation.precision_recall_curve: evaluation_sql.PRECISION_RECALL_CURVES,
