@@ -24,6 +24,7 @@ MAX_ITERATIONS = 300
 # Starting centres are worked out on a weighted sample of this many points. The iterations that
 # follow, and so the result, use all points.
 _SEEDING_POINTS = 2000
+_TRIES_PER_CENTRE = 4
 
 
 @dataclass(frozen=True)
@@ -169,15 +170,18 @@ def _seeding_sample(points: Points, seed: int) -> tuple[np.ndarray, np.ndarray]:
 def _starting_centres(
     sample: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
 ) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii), settled on the sample to save passes over all points.
+    """Greedy k-means++ (Arthur and Vassilvitskii), settled on the sample to save full passes.
 
     There are fewer than k centres if the sample has fewer than k distinct points.
     """
-    chosen, chances = [], weights
-    while len(chosen) < k and chances.any():
-        chosen.append(sample[generator.choice(len(sample), p=chances / chances.sum())])
-        spread = weights * ((sample - chosen[-1]) ** 2).sum(axis=1)
-        chances = spread if len(chosen) == 1 else np.minimum(chances, spread)
+    chosen, costs = [], np.full(len(sample), np.inf)
+    while len(chosen) < k and costs.any():
+        chances, tries = (costs, _TRIES_PER_CENTRE) if chosen else (weights, 1)
+        options = generator.choice(sample, tries, p=chances / chances.sum())
+        outcomes = np.minimum(costs, weights * ((sample - options[:, None]) ** 2).sum(axis=2))
+        cheapest = outcomes.sum(axis=1).argmin()
+        chosen.append(options[cheapest])
+        costs = outcomes[cheapest]
     centres, sums_by_cluster = np.array(chosen), _cluster_sums()
     for _ in range(MAX_ITERATIONS):
         centres, _, gain = _move_centres(centres, sums_by_cluster(sample, [centres], weights))
