@@ -18,8 +18,8 @@ from riskloom.operators.columns import stack
 
 CELL_BUDGET = 1024
 
-# Cell widths to choose from, in standard deviations: 64 down to 1/256.
-_WIDTHS = [64 * 2 ** (-step / 2) for step in range(29)]
+# Cell widths to choose from, in standard deviations: 16 down to 1/64.
+_WIDTHS = [16 * 2 ** (-step / 2) for step in range(21)]
 
 # Clusters that share a cell each need their own summary of it; this bounds all of them together.
 _MAX_SUMMARIES = 1_000_000

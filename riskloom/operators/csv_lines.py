@@ -1,6 +1,6 @@
 """Typed records from CSV lines of unknown quality, with a reason for every refusal."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -26,17 +26,8 @@ from riskloom.sources.tables import CSV_DIALECT
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+'
 
 
-def read_lines(spark: SparkSession, files: str) -> DataFrame:
-    """Text files as ``line_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``.
-
-    A large file is read in blocks by many tasks, so its lines are numbered across those blocks.
-    """
-    lines = spark.read.text(files).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-    )
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give the rows of ``read_text`` their ``line_no``, from 1 and across each file's blocks."""
     in_file_order = SortedRows.of(lines, ["block", "line_id"], ["file_name"])
     numbered = in_file_order.with_running_sums(line_no=F.lit(1)).rows
     return numbered.select("line_id", "file_name", "line_no", "line_text")

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import shuffle_partitions
 from riskloom.sources.workspace import settle
 
 # A key with more than this share of the rows is spread over the shuffle's partitions. Milder skew
@@ -27,8 +28,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     # Equal keys of different types must hash alike on both sides.
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
+    hot_salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     salts = F.when(fingerprint.isin(frequent), hot_salts).otherwise(1)
     # The partition id separates identical copies of a row, which a hash of the row would not.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)

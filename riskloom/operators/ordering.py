@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.columns import aliased
+from riskloom.session import shuffle_partitions
 from riskloom.sources.workspace import materialize
 
 # Where every task builds a partial result and one task merges them, the tasks are limited to this
@@ -96,7 +97,7 @@ class SortedRows:
         """Left to itself, a window would hash several ranges into one task and none into others."""
         if self.is_placed:
             return self.frame
-        return self.frame.repartitionById(max(1, self.frame.rdd.getNumPartitions()), "_range")
+        return self.frame.repartitionById(shuffle_partitions(self.frame.sparkSession), "_range")
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

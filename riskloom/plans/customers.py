@@ -12,9 +12,9 @@ from riskloom.operators import customers
 from riskloom.operators.columns import numbers, stack
 from riskloom.operators.distributions import Distributions, histograms
 from riskloom.operators.frequencies import commonest
+from riskloom.operators.incremental import batch_totals, features_from_totals, merge_totals
 from riskloom.operators.joins import merge_blocks
 from riskloom.operators.ordering import rank_all
-from riskloom.operators.running_totals import batch_totals, features_from_totals, merge_totals
 from riskloom.plans.inputs import payment_features, rfm_features, stored_customer_summary
 from riskloom.schema import CUSTOMER, RFM
 from riskloom.sources.snapshots import SnapshotTable

@@ -10,10 +10,10 @@ from riskloom.concurrency import run_together
 from riskloom.functions.parsing import parse_number, parse_timestamp
 from riskloom.operators import customers, frequencies
 from riskloom.operators.columns import Roles, columns_of_kind, detect_roles
+from riskloom.operators.csv_lines import number_lines, parse_csv_lines
 from riskloom.operators.ordering import top_rows
 from riskloom.schema import CUSTOMER, PAYMENT_RECORD, PAYMENT_TIME
-from riskloom.sources.csv_lines import parse_csv_lines, read_lines
-from riskloom.sources.tables import read_table, write_csv, write_reports, write_table
+from riskloom.sources.tables import read_table, read_text, write_csv, write_reports, write_table
 from riskloom.sources.workspace import job_folder, literal_table
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,10 @@ def ingest_payment_csv(
     the sending office which line of which file to fix. Returns every line but the headers.
     """
     folder = job_folder(spark, "ingest_payment_csv", output_dir)
-    lines = read_lines(spark, files) if files else read_table(spark, data_dir, "payment_lines")
+    if files:
+        lines = number_lines(read_text(spark, files))
+    else:
+        lines = read_table(spark, data_dir, "payment_lines")
     records = parse_csv_lines(lines, PAYMENT_RECORD, header)
     is_sound = F.col("refusal").isNull()
     sound = records.where(is_sound).select("line_id", *PAYMENT_RECORD.names)

@@ -21,3 +21,8 @@ def get_session(name: str = "riskloom", settings: Mapping[str, str] | None = Non
     """The running session or a new one. The master and sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles have before any are coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

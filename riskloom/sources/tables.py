@@ -58,6 +58,19 @@ def read_csv(
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
+def read_text(spark: SparkSession, files: str) -> DataFrame:
+    """Text files as ``line_text`` with ``file_name``, ``block`` and a unique ``line_id``.
+
+    A large file is read in blocks by many tasks. Within a block, the ids rise in line order.
+    """
+    return spark.read.text(files).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV files with a header and return the stored rows.
 

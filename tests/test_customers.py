@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import customers, running_totals
+from riskloom.operators import customers, incremental
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import literal_table
 from tests.support import assert_same_rows, tuples
@@ -75,9 +75,9 @@ def test_recency_is_refreshed_with_a_default_for_the_unseen(spark, payments):
 def test_merged_deviation_survives_a_huge_mean(spark):
     def totals(amounts, batch):
         rows = literal_table(spark, [("A", None, 1e12 + a, None) for a in amounts], COLUMNS)
-        return running_totals.batch_totals(rows, F.lit(batch))
+        return incremental.batch_totals(rows, F.lit(batch))
 
-    merged = running_totals.merge_totals(totals([1, 2], "a"), totals([3, 4, 5], "b"))
+    merged = incremental.merge_totals(totals([1, 2], "a"), totals([3, 4, 5], "b"))
     assert (
-        running_totals.features_from_totals(merged).first()["std_amount"] == pytest.approx(2.5**0.5)
+        incremental.features_from_totals(merged).first()["std_amount"] == pytest.approx(2.5**0.5)
     )
