@@ -6,9 +6,10 @@ every point is measured against the cells' sizes, means and spreads. The grid is
 fits a budget of cells, so the mean silhouette is typically right to within 0.002.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ _WIDTHS = [16 * 2 ** (-step / 2) for step in range(21)]
 
 # Clusters that share a cell each need their own summary of it; this bounds all of them together.
 _MAX_SUMMARIES = 1_000_000
-_DISTANCES_AT_ONCE = 250_000
+
+# Few enough to stay in the processor's cache.
+_DISTANCES_AT_ONCE = 2**16
 
 
 def silhouettes(
@@ -39,29 +42,14 @@ def silhouettes(
         *points.coordinates, *(cluster.alias(name) for name, cluster in clusterings.items())
     )
     cells = _condense(labelled, points.coordinates, names, _cell_width(points, cell_budget))
-
-    def score_block(block, own_cluster, clusters, firsts, sizes, cell_terms):
-        point_terms = np.column_stack([block, (block**2).sum(axis=1), np.ones(len(block))])
-        distances = np.sqrt(np.abs(point_terms @ cell_terms))
-        summed = np.add.reduceat(distances * sizes, firsts, axis=1)
-        members = np.add.reduceat(sizes, firsts)
-        own = np.arange(len(block)), np.searchsorted(clusters, own_cluster)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            within = summed[own] / (members[own[1]] - 1)
-            summed[own] = np.inf
-            nearest_other = (summed / members).min(axis=1)
-            return np.nan_to_num((nearest_other - within) / np.maximum(within, nearest_other))
+    scorers = {name: _scorer(own, points.coordinates) for name, own in cells.groupby("clustering")}
 
     def score_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = np.column_stack([column.to_numpy() for column in batch.columns[:dimensions]])
-            for name, summary in cells.items():
-                cluster, step = batch[name].to_numpy(), _DISTANCES_AT_ONCE // len(summary[2]) + 1
-                scores = [
-                    score_block(block[at : at + step], cluster[at : at + step], *summary)
-                    for at in range(0, len(block), step)
-                ]
-                columns = [pa.repeat(name, len(block)), batch[name], np.concatenate(scores)]
+            for name, scores_of in scorers.items():
+                scores = scores_of(block, batch[name].to_numpy())
+                columns = [pa.repeat(name, len(block)), batch[name], scores]
                 yield pa.record_batch(columns, ["clustering", "cluster", "score"])
 
     return (
@@ -94,8 +82,8 @@ def _cell_width(points: Points, budget: int) -> float:
 
 def _condense(
     labelled: DataFrame, coordinates: tuple[str, ...], names: list[str], width: float
-) -> dict[str, tuple[np.ndarray, ...]]:
-    """Per clustering: its clusters, where their cells begin, cell sizes and distance terms."""
+) -> pd.DataFrame:
+    """The size, total variance and mean of each cluster's points in each cell."""
     summaries = (
         stack(labelled, {name: F.col(name) for name in names}, "clustering", coordinates)
         .groupBy("clustering", F.col("value").alias("cluster"), *_cell(coordinates, width))
@@ -111,13 +99,37 @@ def _condense(
     )
     if len(summaries) > _MAX_SUMMARIES:
         raise ValueError("There are too many clusters for this cell budget; lower the budget")
-    condensed = {}
-    for name, cells in summaries.sort_values(["cluster", *coordinates]).groupby("clustering"):
-        means = cells[list(coordinates)].to_numpy()
-        # Spread along the line from a point to a cell averages out; only spread across it adds
-        # to the mean distance.
-        across = cells["variance"].to_numpy() * (1 - 1 / len(coordinates))
-        terms = np.vstack([-2 * means.T, np.ones(len(means)), (means**2).sum(axis=1) + across])
-        clusters, firsts = np.unique(cells["cluster"].to_numpy(), return_index=True)
-        condensed[name] = (clusters, firsts, cells["size"].to_numpy(float), terms)
-    return condensed
+    return summaries
+
+
+def _scorer(
+    cells: pd.DataFrame, coordinates: tuple[str, ...]
+) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A closure that scores points, given their clusters, against one clustering's cells."""
+    cells = cells.sort_values(["cluster", *coordinates])
+    clusters, first_cells = np.unique(cells["cluster"].to_numpy(), return_index=True)
+    means, sizes = cells[list(coordinates)].to_numpy(), cells["size"].to_numpy(float)
+    members = np.add.reduceat(sizes, first_cells)
+    # Spread along the line from a point to a cell averages out; only spread across it adds to the
+    # mean distance.
+    across = cells["variance"].to_numpy() * (1 - 1 / len(coordinates))
+    # Times (x, |x|^2, 1), these give the square of the summed distances from x to a cell's points.
+    cell_terms = np.vstack([-2 * means.T, np.ones(len(means)), (means**2).sum(axis=1) + across])
+    cell_terms *= sizes**2
+
+    def distance_sums(block):
+        squares = np.column_stack([block, (block**2).sum(axis=1), np.ones(len(block))]) @ cell_terms
+        per_cell = np.sqrt(np.abs(squares, out=squares), out=squares)
+        return np.add.reduceat(per_cell, first_cells, axis=1)
+
+    def scores_of(block, own_clusters):
+        parts = np.array_split(block, 1 + len(block) * len(sizes) // _DISTANCES_AT_ONCE)
+        summed = np.vstack([distance_sums(part) for part in parts])
+        rows, own = np.arange(len(block)), np.searchsorted(clusters, own_clusters)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            within = summed[rows, own] / (members[own] - 1)
+            summed[rows, own] = np.inf
+            nearest_other = (summed / members).min(axis=1)
+            return np.nan_to_num((nearest_other - within) / np.maximum(within, nearest_other))
+
+    return scores_of

@@ -110,4 +110,7 @@ def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]
     """The Parquet table at ``path``, built first unless an earlier write of it finished."""
     if paths.is_finished(spark, path):
         return spark.read.parquet(path)
-    return write_table(build(), path)
+    stored = write_table(build(), path)
+    # Some clusters tell Spark not to leave the marker itself.
+    paths.mark_finished(spark, path)
+    return stored

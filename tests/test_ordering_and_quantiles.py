@@ -28,7 +28,7 @@ def skewed(spark):
 def test_range_windows_equal_plain_windows(skewed):
     ranked = (
         SortedRows.of(skewed, [F.desc("x"), "id"], ["g"])
-        .with_neighbours(F.col("id"), "before", "after")
+        .with_neighbours("id")
         .with_running_sums(running="x")
     )
     group = Window.partitionBy("g")
