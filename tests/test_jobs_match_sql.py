@@ -103,6 +103,5 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("tables", ["odd_dir", "blank_dir"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+def test_job_matches_its_sql(request, job_result, job, tables):
+    assert_matches_sql(job_result, STATEMENTS[job], request.getfixturevalue(tables))

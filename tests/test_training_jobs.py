@@ -3,6 +3,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,6 +18,7 @@ from tests.support import (
     read_csv,
     read_json,
     ridge_logistic,
+    tuples,
 )
 
 
@@ -25,9 +27,9 @@ def profiles_of(data_dir: str) -> pd.DataFrame:
     return profiles.dropna(subset="is_high_risk").fillna(0)
 
 
-def split_of(result, data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+def split_of(result: pa.Table, data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     """A job's train and test rows with their features, after checking who is in them."""
-    profiles, rows = profiles_of(data_dir), result.toPandas().set_index("customer_id")
+    profiles, rows = profiles_of(data_dir), result.to_pandas().set_index("customer_id")
     assert rows["is_high_risk"].to_dict() == profiles["is_high_risk"].to_dict()
     rows = rows.join(profiles[list(MODEL_FEATURES)])
     train, test = (rows[rows["data_split"] == part] for part in ("train", "test"))
@@ -47,7 +49,7 @@ def exact_probabilities(train: pd.DataFrame, rows: pd.DataFrame, row_weights=1.0
 
 
 def test_the_logistic_fit_is_the_exact_minimiser_on_the_training_rows(spark, odd_dir):
-    train, test = split_of(training.fit_logistic(spark, odd_dir), odd_dir)
+    train, test = split_of(training.fit_logistic(spark, odd_dir).toArrow(), odd_dir)
     exact = exact_probabilities(train, test, balance_of(train))
     assert test["risk_probability"].tolist() == pytest.approx(exact, abs=1e-6)
 
@@ -64,8 +66,9 @@ def test_the_logistic_fit_is_the_exact_minimiser_on_the_training_rows(spark, odd
         (training.fit_balanced_boosting, 0.7, True, 0.05),
     ],
 )
-def test_held_out_quality_and_calibration(spark, medium_dir, job, least_auc, is_balanced, slack):
-    train, test = split_of(job(spark, medium_dir), medium_dir)
+@pytest.mark.parametrize("tables", ["medium_dir"])
+def test_held_out_quality_and_calibration(job_result, medium_dir, least_auc, is_balanced, slack):
+    train, test = split_of(job_result, medium_dir)
     assert pairwise_auc(test["is_high_risk"], test["risk_probability"]) > least_auc
     assert (test["risk_label"] == (test["risk_probability"] > 0.5)).all()
     weights = balance_of(train) if is_balanced else None
@@ -76,7 +79,8 @@ def test_held_out_quality_and_calibration(spark, medium_dir, job, least_auc, is_
 
 
 def test_baseline_models_are_recorded_and_the_forest_is_served(spark, odd_dir, tmp_path):
-    train, test = split_of(training.train_baseline_models(spark, odd_dir, str(tmp_path)), odd_dir)
+    result = training.train_baseline_models(spark, odd_dir, str(tmp_path))
+    train, test = split_of(result.toArrow(), odd_dir)
     exact = exact_probabilities(train, test)
     assert test["logistic_probability"].tolist() == pytest.approx(exact, abs=1e-6)
     recorded = pd.read_parquet(tmp_path / "run_metrics").set_index(["model_name", "data_split"])
@@ -99,7 +103,8 @@ def test_baseline_models_label_an_unlabelled_table_first(spark, small_dir, tmp_p
 
 
 def test_tuned_models_are_the_refitted_winners(spark, odd_dir, tmp_path):
-    train, test = split_of(training.train_tuned_models(spark, odd_dir, str(tmp_path)), odd_dir)
+    result = training.train_tuned_models(spark, odd_dir, str(tmp_path))
+    train, test = split_of(result.toArrow(), odd_dir)
     [c], [trees], [depth] = (
         set(test[name]) for name in ("logistic_c", "forest_trees", "forest_depth")
     )
