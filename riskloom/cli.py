@@ -58,6 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder with a <table>.parquet entry per table")
         command.add_argument("--result", help="write the result here as a new Parquet table")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
@@ -79,9 +82,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then store its result or show the first rows."""
     options = vars(build_parser().parse_args(argv))
     name, result_path = options.pop("job"), options.pop("result")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    result = all_jobs()[name](get_session(f"riskloom {name}"), **options)
+    result = all_jobs()[name](get_session(f"riskloom {name}", settings), **options)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -117,7 +117,9 @@ def _whiskers_and_outliers(value: Column, inside: Column) -> dict[str, Column]:
 
 def _bin_range(value: Column) -> dict[str, Column]:
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    return {"low": F.min(value) - margin, "extent": F.max(value) - F.min(value) + 2 * margin}
+    low, high = F.min(value) - margin, F.max(value) + margin
+    # A huge constant swallows the margin.
+    return {"low": low, "extent": F.when(low == high, 1.0).otherwise(high - low)}
 
 
 def _bin_number(value: Column, low: Column, extent: Column, bins: int) -> Column:

@@ -15,8 +15,8 @@ HOT_KEY_SHARE = 0.01
 _SALTS_PER_PARTITION = 4
 _MAX_SALTS = 8192
 
-# A table of keys and a few numbers is broadcast up to this many rows.
-BROADCAST_ROWS = 500_000
+# A summary that was too long to keep in memory is still broadcast up to this size.
+BROADCAST_BYTES = 32 * 2**20
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -31,6 +31,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     hot_salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     salts = F.when(fingerprint.isin(frequent), hot_salts).otherwise(1)
     # The partition id separates identical copies of a row, which a hash of the row would not.
+    # Unlike a random number, it is the same when a lost task is run again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], "left")
@@ -67,7 +68,8 @@ def recode(rows: DataFrame, codes: DataFrame, sources: Mapping[str, str]) -> Dat
 
 
 def _fits_a_broadcast(settled: DataFrame) -> bool:
-    return settled.isLocal() or settled.count() <= BROADCAST_ROWS
+    size_as_text = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return settled.isLocal() or settled.agg(size_as_text).first()[0] <= BROADCAST_BYTES
 
 
 def _join_by_size(

@@ -60,10 +60,13 @@ def stratify(
             for value, quota in quotas.items()
         }
 
-    rows = labelled_rows(rows, label)
-    part = _part_number(rows, uniform_draw(key, seed), label, part_sizes)
-    return rows.withColumns(
-        {"data_split": F.when(part == 0, TEST).otherwise(TRAIN), "fold": F.when(part > 0, part - 1)}
+    drawn = labelled_rows(rows, label).withColumn("_draw", uniform_draw(key, seed))
+    part = F.col("_part")
+    return (
+        drawn.withColumn("_part", _part_number(drawn, F.col("_draw"), label, part_sizes))
+        .withColumn("data_split", F.when(part == 0, TEST).otherwise(TRAIN))
+        .withColumn("fold", F.when(part > 0, part - 1))
+        .drop("_draw", "_part")
     )
 
 

@@ -81,11 +81,11 @@ def as_on_a_cluster(configure) -> None:
 
 @pytest.fixture
 def limit_broadcasts(monkeypatch) -> Callable[[int], None]:
-    """Lowers the number of rows up to which a summary counts as small."""
+    """Lowers the number of bytes up to which a summary counts as small."""
 
-    def limit(rows: int) -> None:
-        monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", rows // 10)
-        monkeypatch.setattr(joins, "BROADCAST_ROWS", rows)
+    def limit(size: int) -> None:
+        monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", size // 200)
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", size)
 
     return limit
 

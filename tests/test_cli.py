@@ -18,7 +18,8 @@ def test_options_follow_the_jobs_parameters():
     assert cli.build_parser().parse_args(["parse_partner_feed", "in", "--strict"]).strict
 
 
-@pytest.mark.usefixtures("spark")
-def test_a_job_runs_and_stores_its_result(small_dir, tmp_path):
-    cli.main(["top_customers", small_dir, "--count", "3", "--result", str(tmp_path / "top")])
+def test_a_job_runs_with_its_settings_and_stores_its_result(spark, small_dir, tmp_path):
+    options = ["--count", "3", "--conf", "team.note=a=b", "--result", str(tmp_path / "top")]
+    cli.main(["top_customers", small_dir, *options])
+    assert spark.conf.get("team.note") == "a=b"
     assert pd.read_parquet(tmp_path / "top")["customer_rank"].tolist() == [1, 2, 3]

@@ -50,7 +50,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(hot_rows, lookup)
     assert per_task.value_counts(normalize=True).max() < 0.25
 
 
-@pytest.mark.parametrize("bound, is_broadcast", [(10_000, True), (1000, True), (100, False)])
+@pytest.mark.parametrize("bound, is_broadcast", [(100_000, True), (10_000, True), (1000, False)])
 def test_a_summary_is_broadcast_only_if_small(
     limit_broadcasts, hot_rows, lookup, bound, is_broadcast
 ):
