@@ -72,6 +72,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, Mapping):
         command.add_argument(flag, type=json.loads, default=default, metavar="JSON")
+    elif isinstance(default, tuple):
+        command.add_argument(flag, nargs="+", default=default)
     elif default is None:
         command.add_argument(flag)
     else:

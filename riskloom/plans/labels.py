@@ -17,19 +17,28 @@ from riskloom.operators.profiling import class_balance
 from riskloom.operators.splits import labelled_rows
 from riskloom.plans.inputs import payment_features, rfm_features, stored_customer_summary
 from riskloom.schema import CLASSES, CUSTOMER, DEFAULT_SEED, LABEL, RFM
-from riskloom.sources.tables import read_table, write_csv, write_reports, write_table
-from riskloom.sources.workspace import job_folder
+from riskloom.sources.tables import read_dataset, read_table, write_csv, write_reports, write_table
+from riskloom.sources.workspace import job_folder, materialize
 
 
 def proxy_target_ratio(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features_path: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The main labelling job: cluster the customers, label the riskiest cluster and rebalance.
 
-    Writes ``customer_features``, which it then reads, ``target.csv`` and a nested summary report.
+    It reads the customer features at ``features_path``, or else first stores its own as
+    ``customer_features``. Writes ``target.csv`` and a nested summary report.
     """
     folder = job_folder(spark, "proxy_target_ratio", output_dir)
-    features = write_table(payment_features(spark, data_dir), f"{folder}/customer_features")
+    if features_path:
+        features = materialize(read_dataset(spark, features_path))
+    else:
+        features = write_table(payment_features(spark, data_dir), f"{folder}/customer_features")
     labels = proxy_labels.label_by_ratio(features, seed)
     run_together(
         spark,

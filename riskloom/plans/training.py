@@ -1,6 +1,6 @@
 """Fitting, tuning and choosing risk models on the labelled customer profiles."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,20 +187,22 @@ def train_select_register(
     data_path: str | None = None,
     key: str = CUSTOMER,
     target: str = LABEL,
+    exclude: Sequence[str] = (),
     experiment: str = DEFAULT_EXPERIMENT,
     grids: Mapping[str, Grid] = EXPERIMENT_GRIDS,
     metric: str = "roc_auc",
 ) -> DataFrame:
     """The main training job: tune model families by grid and random search and register the best.
 
-    It trains on the numeric columns at ``data_path``, by default the training profiles. ``grids``
-    maps family names to search grids; ``metric`` is a test metric or ``cv_score``. Models, metrics
-    and ``comparison.csv`` go to the experiment's folder, and the winner to the ``registry`` and to
-    ``models/serving``. Returns the comparison.
+    It trains on the numeric columns at ``data_path``, by default the training profiles; ``exclude``
+    those that the target was derived from. ``grids`` maps family names to search grids, and
+    ``metric`` is a test metric or ``cv_score``. Models, metrics and ``comparison.csv`` go to the
+    experiment's folder, and the winner to the ``registry`` and to ``models/serving``. Returns the
+    comparison.
     """
     folder = job_folder(spark, "train_select_register", output_dir)
     table = read_dataset(spark, data_path or table_path(data_dir, "training_profiles"))
-    training = TrainingSet.prepare(table, key=key, label=target)
+    training = TrainingSet.prepare(table.drop(*exclude), key=key, label=target)
     spaces = [(families.FAMILIES[name], grid) for name, grid in grids.items()]
     runs = tune_families(training, spaces)
     experiment_folder = f"{folder}/experiments/{experiment}"
@@ -225,7 +227,7 @@ def train_select_register(
         lambda: register_model(winner, f"{folder}/registry", details),
         lambda: save_model(spark, winner, f"{folder}/models/{SERVING}"),
     )
-    return comparison
+    return best_first
 
 
 def full_catalogue_search(

@@ -15,6 +15,7 @@ def test_options_follow_the_jobs_parameters():
     arguments = ["train_select_register", "in", "--target", "bad", "--grids", '{"tree": {}}']
     options = cli.build_parser().parse_args(arguments)
     assert (options.target, options.grids, options.output_dir) == ("bad", {"tree": {}}, None)
+    assert cli.build_parser().parse_args([*arguments, "--exclude", "a", "b"]).exclude == ["a", "b"]
     assert cli.build_parser().parse_args(["parse_partner_feed", "in", "--strict"]).strict
 
 

@@ -5,17 +5,20 @@ import pytest
 from riskloom.learning import proxy_labels
 from riskloom.operators import risk
 from riskloom.plans import inputs_sql, labels
+from riskloom.plans.customers import build_customer_features
 from riskloom.plans.inputs import payment_features
 from riskloom.schema import RFM
 from riskloom.sources.workspace import literal_table
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     cluster_means,
     log_points,
     nearest_centre,
     read_csv,
     read_json,
     standardized,
+    tuples,
 )
 
 
@@ -56,6 +59,13 @@ def test_ratio_labeller(spark, odd_dir, tmp_path):
     assert [entry["customer_count"] for entry in summary["clusters"]] == clusters.size().tolist()
 
 
+def test_ratio_labeller_reads_the_feature_jobs_file(spark, small_dir, tmp_path):
+    build_customer_features(spark, small_dir, str(tmp_path))
+    stored = str(tmp_path / "customer_features.csv")
+    from_file = labels.proxy_target_ratio(spark, str(tmp_path), features_path=stored)
+    assert_same_rows(tuples(from_file), tuples(labels.proxy_target_ratio(spark, small_dir)))
+
+
 def test_ratio_labeller_refuses_unfit_features(spark, small_dir):
     features = payment_features(spark, small_dir)
     with pytest.raises(ValueError, match="at least 10"):

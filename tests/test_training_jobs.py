@@ -152,6 +152,7 @@ def test_the_main_training_job_compares_and_registers(spark, odd_dir, tmp_path):
     tiny = {"trees": [3], "max_depth": [1, 2]}
     grids = {name: tiny for name in training.EXPERIMENT_GRIDS} | {"logistic": {"c": [0.01, 1.0]}}
     options = {"data_path": str(data_path), "target": "defaulted", "experiment": "trial"}
+    options["exclude"] = ["amount_sum"]
     runs = training.train_select_register(
         spark, odd_dir, str(tmp_path), grids=grids, **options
     ).toPandas()
@@ -164,7 +165,7 @@ def test_the_main_training_job_compares_and_registers(spark, odd_dir, tmp_path):
     experiment = tmp_path / "experiments/trial"
     assert read_csv(experiment / "comparison.csv")["roc_auc"].is_monotonic_decreasing
     assert len(list((experiment / "models").iterdir())) == 8
-    assert {line["feature_count"] for line in read_json(experiment / "reports/splits")} == {12}
+    assert {line["feature_count"] for line in read_json(experiment / "reports/splits")} == {11}
     [entry] = pd.read_parquet(tmp_path / "registry/log").itertuples()
     assert (entry.version, entry.stage, entry.model_name) == (1, "Staging", best.model_name)
     served, registered = (
