@@ -5,10 +5,12 @@
    rest are sampled, and texts that agree in a band of samples share a bucket.
 3. Each member of a bucket is verified against the bucket's most typical member, its pivot. That
    links a group of any size with one comparison per member.
-4. Members of a bucket that are still in different classes are verified too, unless their weights or
-   their distances to the pivot prove them too far apart.
+4. A stray, a member that is still outside its pivot's class, may yet be near another member. The
+   members around such a pivot are dealt into tiles of a bounded size, and each tile of strays meets
+   each tile in a task that returns only links between classes.
 
-So the classes are those that verifying every pair of every bucket would give.
+So no link within a bucket is lost. Step 4 is the only work that can outgrow the input: it costs the
+strays around a pivot times its members.
 """
 
 import math
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.blocks import whole_text
@@ -30,7 +32,6 @@ _SKETCH = pa.schema(
     {
         "node": pa.int64(),
         "weight": pa.float64(),
-        "shareable": pa.float64(),
         "typicality": pa.float64(),
         "buckets": pa.list_(pa.int64()),
         "shingles": pa.binary(),
@@ -43,6 +44,7 @@ _SKETCH = pa.schema(
 _HEAVY_COPIES = 1 / 16
 _ROW_BYTES = 32
 
+_TILES_PER_BLOCK = 4
 _ROUNDING = 1e-9
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -81,7 +83,7 @@ def duplicate_classes(
         )
     )
     sketches = _sketch(texts, groups, likeness, block_bytes)
-    classes = _link(sketches, likeness.threshold - _ROUNDING)
+    classes = _link(sketches, likeness.threshold - _ROUNDING, block_bytes // _TILES_PER_BLOCK)
     return (
         members.join(groups.join(classes, "node", "left"), "digest")
         .groupBy("doc_id")
@@ -109,7 +111,6 @@ def _sketch(texts: DataFrame, groups: DataFrame, likeness: Likeness, block_bytes
         return {
             "node": text.doc_id,
             "weight": weight,
-            "shareable": shareable,
             "typicality": np.log(text.frequencies).mean(),
             "buckets": band_keys(samples, likeness.bands),
             "shingles": text.shingles[is_shared].tobytes(),
@@ -131,59 +132,86 @@ def _sketch(texts: DataFrame, groups: DataFrame, likeness: Likeness, block_bytes
     return _settled(map_weighted_texts(blocks, block_count, distinct, words, describe, _SKETCH))
 
 
-def _link(sketches: DataFrame, threshold: float) -> DataFrame:
+def _link(sketches: DataFrame, threshold: float, tile_bytes: int) -> DataFrame:
     """Each text that has a near copy with a smaller id, and the ``root`` of its class."""
-    slots = sketches.select(
-        "node", "weight", "shareable", "typicality", F.explode("buckets").alias("bucket")
-    )
-    most_typical = F.when(F.count("*") > 1, F.max_by("node", F.struct("typicality", "node")))
+    slots = sketches.select("node", "typicality", F.explode("buckets").alias("bucket"))
+    most_typical = F.max_by("node", F.struct("typicality", "node"))
     pivots = slots.groupBy("bucket").agg(most_typical.alias("pivot"))
-    slots = materialize(join_lookup(slots, pivots, ["bucket"]).dropna(subset="pivot"))
-    spokes = slots.where(F.col("node") != F.col("pivot")).select("node", "pivot")
-    measured = _verify(spokes, sketches)
-    is_near = F.col("similarity") >= threshold
-    classes = connected_components(measured.where(is_near).drop("similarity"))
-
-    pivot_classes = classes.toDF("pivot", "pivot_root")
-    placed = (
-        slots.join(measured, ["node", "pivot"], "left")
-        .join(classes, "node", "left")
-        .join(pivot_classes, "pivot", "left")
-        .withColumns(
-            {
-                "similarity": F.coalesce("similarity", F.lit(1.0)),
-                "root": F.coalesce("root", "node"),
-                "is_stray": F.coalesce("root", "node") != F.coalesce("pivot_root", "pivot"),
-            }
-        )
-    )
-    rest = _verify(_open_pairs(materialize(placed), threshold), sketches)
-    further = rest.where(is_near).drop("similarity")
+    spokes = join_lookup(slots, pivots, ["bucket"]).where(F.col("node") != F.col("pivot"))
+    measured = _verify(spokes.select("node", "pivot"), sketches)
+    near_their_pivot = measured.where(F.col("similarity") >= threshold)
+    classes = connected_components(near_their_pivot.select("node", "pivot"))
+
+    def link(texts: pa.Table) -> pa.Table:
+        return _link_strays(texts, threshold)
+
+    meetings = _tile_meetings(measured, classes, sketches, tile_bytes)
+    further = materialize(meetings.applyInArrow(link, "node long, root long"))
     return connected_components(classes.union(further)) if further.count() else classes
 
 
-def _open_pairs(slots: DataFrame, threshold: float) -> DataFrame:
-    """Bucket mates in different classes that no bound rules out.
+def _tile_meetings(measured: DataFrame, classes: DataFrame, sketches: DataFrame, tile_bytes: int):
+    """The members around each pivot that has several classes, grouped by pair of tiles.
 
-    One of two such texts is a stray, outside the pivot's class. Weighted Jaccard distance is a
-    metric, so two texts are at least as far apart as their distances to the pivot differ.
+    The strays fill the first tiles. Two tiles without strays need not meet.
     """
-    strays = slots.where("is_stray").select("bucket", F.struct("*").alias("stray"))
-    mates = slots.select("bucket", F.struct("*").alias("mate"))
-    stray, mate = F.col("stray"), F.col("mate")
-    most_in_common = F.least(stray["shareable"], mate["shareable"])
-    is_open = (
-        (stray["root"] != mate["root"])
-        & (~mate["is_stray"] | (stray["node"] < mate["node"]))
-        & (F.abs(stray["similarity"] - mate["similarity"]) <= 1 - threshold)
-        & (_jaccard(most_in_common, stray["weight"], mate["weight"]) >= threshold)
+    root, is_stray, tile = F.coalesce("root", "node"), F.col("is_stray"), F.col("tile")
+    members = materialize(
+        measured.join(classes, "node", "left")
+        .join(classes.toDF("pivot", "pivot_root"), "pivot", "left")
+        .withColumns({"root": root, "is_stray": root != F.coalesce("pivot_root", "pivot")})
+    )
+    stray_tiles, other_tiles = (
+        F.ceil(F.sum(F.when(side, F.col("size")).otherwise(0)) / tile_bytes)
+        for side in (is_stray, ~is_stray)
     )
-    pairs = mates.join(strays, "bucket").where(is_open)
-    return pairs.select(mate["node"].alias("node"), stray["node"].alias("pivot"))
+    layouts = (
+        members.groupBy("pivot")
+        .agg(
+            F.when(F.min("root") < F.max("root"), stray_tiles).alias("stray_tiles"),
+            (stray_tiles + other_tiles).alias("tiles"),
+        )
+        .dropna()
+    )
+    strays, tiles, draw = F.col("stray_tiles"), F.col("tiles"), F.xxhash64("node")
+    home = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, tiles - strays))
+    partners = F.sequence(F.lit(0), F.when(is_stray, tiles).otherwise(strays) - 1)
+    return (
+        members.join(materialize(layouts), "pivot")
+        .join(sketches.select("node", "weight", "shingles", "weights").hint("merge"), "node")
+        .withColumn("tile", home)
+        .withColumn("partner", F.explode(partners))
+        .withColumns({"first": F.least(tile, "partner"), "second": F.greatest(tile, "partner")})
+        .groupBy("pivot", "first", "second")
+    )
+
+
+def _link_strays(texts: pa.Table, threshold: float) -> pa.Table:
+    """Links between the classes of the first tile's texts and those of the second tile's."""
+    tiles, totals, to_pivot = (texts[name].to_numpy() for name in ("tile", "weight", "similarity"))
+    shingles = [np.frombuffer(own, np.uint64) for own in texts["shingles"].to_pylist()]
+    weights = np.frombuffer(b"".join(texts["weights"].to_pylist()))
+    starts = np.cumsum([0, *map(len, shingles)])
+    distinct, columns = np.unique(np.concatenate(shingles), return_inverse=True)
+    roots, links = texts["root"].to_numpy().copy(), []
+    is_pending = tiles == texts["second"][0].as_py()
+    for stray in np.flatnonzero(tiles == texts["first"][0].as_py()):
+        is_pending[stray] = False
+        # The distance is a metric: two texts are as far apart as their distances to a third differ.
+        in_reach = np.abs(to_pivot - to_pivot[stray]) <= 1 - threshold
+        if not (is_open := is_pending & in_reach & (roots != roots[stray])).any():
+            continue
+        own, entries = np.zeros(len(distinct)), slice(starts[stray], starts[stray + 1])
+        own[columns[entries]] = weights[entries]
+        common = np.add.reduceat(np.minimum(own[columns], weights), starts[:-1])
+        joined = np.unique(roots[is_open & (_jaccard(common, totals, totals[stray]) >= threshold)])
+        links += [(root, roots[stray]) for root in joined]
+        roots[np.isin(roots, joined)] = roots[stray]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
 
 
 def _verify(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The exact weighted Jaccard ``similarity`` of each distinct (``node``, ``pivot``)."""
+    """Each distinct (``node``, ``pivot``) with its exact ``similarity`` and the node's size."""
 
     @F.arrow_udf("double")
     def in_common(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -202,11 +230,12 @@ def _verify(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         .join(vectors.toDF("node", "other"), "node")
         .withColumn("common", in_common(one, other))
         .withColumn("similarity", _jaccard(F.col("common"), one["weight"], other["weight"]))
-        .select("node", "pivot", "similarity")
+        .withColumn("size", F.length(other["shingles"]) + F.length(other["weights"]))
+        .select("node", "pivot", "similarity", "size")
     )
 
 
-def _jaccard(common: Column, weight: Column, other_weight: Column) -> Column:
+def _jaccard(common, weight, other_weight):
     return common / (weight + other_weight - common)
 
 
