@@ -115,7 +115,7 @@ class OverlapEncoder:
         return np.append(0, np.cumsum(self._characters[ids]))
 
     def _is_stable(self, text: str, place: int) -> bool:
-        before, after = (unicodedata.category(character) for character in text[place - 1 : place + 1])
+        before, after = map(unicodedata.category, text[place - 1 : place + 1])
         # A code point that is unassigned here may be a letter to the tokenizer.
         ends_run = before[0] in "LN" and after[0] != before[0] and after != "Cn"
         ends_marks = before[0] in "MPS" and text[place] in " \t\r\n"
