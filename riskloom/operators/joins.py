@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.session import shuffle_partitions
-from riskloom.sources.workspace import settle
+from riskloom.sources.workspace import settle, text_bytes
 
 # A key with more than this share of the rows is spread over the shuffle's partitions. Milder skew
 # is left to adaptive execution.
@@ -15,15 +15,18 @@ HOT_KEY_SHARE = 0.01
 _SALTS_PER_PARTITION = 4
 _MAX_SALTS = 8192
 
-# A summary that was too long to keep in memory is still broadcast up to this size.
+# A summary is broadcast up to this measured size.
 BROADCAST_BYTES = 32 * 2**20
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: Sequence[str] = ()
+) -> DataFrame:
     """Left-join a table with one row per key, of any size, onto rows whose keys may be skewed.
 
     One pass over the key finds the hot keys, of which there are at most 1 / HOT_KEY_SHARE. Their
     rows get a salt and their lookup rows are repeated once per salt. The null key can be hot too.
+    Name a ``row_key`` that tells most rows apart, and later filters still reach the scan.
     """
     # Equal keys of different types must hash alike on both sides.
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
@@ -32,7 +35,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     salts = F.when(fingerprint.isin(frequent), hot_salts).otherwise(1)
     # The partition id separates identical copies of a row, which a hash of the row would not.
     # Unlike a random number, it is the same when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    salt = F.pmod(F.hash(*row_key or [F.spark_partition_id(), *rows.columns]), salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], "left")
     return joined.select(*rows.columns, *lookup.drop(*on).columns)
@@ -68,8 +71,9 @@ def recode(rows: DataFrame, codes: DataFrame, sources: Mapping[str, str]) -> Dat
 
 
 def _fits_a_broadcast(settled: DataFrame) -> bool:
-    size_as_text = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    return settled.isLocal() or settled.agg(size_as_text).first()[0] <= BROADCAST_BYTES
+    # Rows that are in memory can be measured without starting a task.
+    sizes = settled.select(text_bytes() if settled.isLocal() else F.sum(text_bytes()))
+    return sum(size for [size] in sizes.collect()) <= BROADCAST_BYTES
 
 
 def _join_by_size(

@@ -21,6 +21,9 @@ from riskloom.sources.workspace import materialize
 # many. A table with fewer partitions is left as it is.
 MAX_PARTIAL_RESULTS = 4096
 
+_MERGING_TASKS = 64
+_ROW_NUMBER_BITS = 33
+
 _PIECE = ["_group", "_range"]
 
 
@@ -115,8 +118,10 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows in the order, led by their place from 1.
 
-    Each task keeps only its own best rows, so the numbering window sees ``count`` rows at most.
+    Each task keeps only its own best rows, and those are merged in two levels, so the numbering
+    window sees ``count`` rows at most.
     """
-    place = F.row_number().over(Window.orderBy(*order))
-    best = rows.coalesce(MAX_PARTIAL_RESULTS).orderBy(*order).limit(count)
-    return best.select(place.alias(name), "*")
+    place_in_task = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS
+    own_best = rows.sortWithinPartitions(*order).where(place_in_task < count)
+    best = own_best.repartition(_MERGING_TASKS).orderBy(*order).limit(count)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")

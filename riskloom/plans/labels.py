@@ -58,7 +58,8 @@ def proxy_target_recency(
     folder = job_folder(spark, "proxy_target_recency", output_dir)
     labels = proxy_labels.label_by_recency(rfm_features(spark, data_dir), seed)
     payments = read_table(spark, data_dir, "payments")
-    labelled_payments = join_lookup(payments, labels.customers.select(CUSTOMER, LABEL), [CUSTOMER])
+    verdicts = labels.customers.select(CUSTOMER, LABEL)
+    labelled_payments = join_lookup(payments, verdicts, [CUSTOMER], ["transaction_id"])
     run_together(
         spark,
         lambda: write_table(labelled_payments, f"{folder}/labelled_payments"),
@@ -137,7 +138,8 @@ def label_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with its customer's risk label, null where there is none."""
     columns = ["transaction_id", "loaded_at", CUSTOMER, "amount"]
     payments = read_table(spark, data_dir, "payments").select(columns)
-    return join_lookup(payments, read_table(spark, data_dir, "customer_labels"), [CUSTOMER])
+    verdicts = read_table(spark, data_dir, "customer_labels")
+    return join_lookup(payments, verdicts, [CUSTOMER], ["transaction_id"])
 
 
 def attach_target(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,9 @@
 """Looking at paths through Hadoop, so that they mean what they mean to Spark's readers."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _FINISHED_MARKER = "_SUCCESS"
@@ -42,3 +46,22 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Leave that marker on a folder that took several writes to fill."""
     touch(spark, f"{folder}/{_FINISHED_MARKER}")
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder to a path that does not exist yet."""
+    settings = spark._jsc.hadoopConfiguration()
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, settings)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Make a new folder under ``parent``, and remove that folder afterwards."""
+    folder = f"{parent}/{name}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

@@ -5,10 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.concurrency import run_together
 from riskloom.functions.numeric import as_number
+from riskloom.schema import CUSTOMER
 from riskloom.sources import paths
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
@@ -40,22 +41,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return nan_to_null(spark.read.parquet(table_path(data_dir, name)))
 
 
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """The table at ``path``, with NaN as null: CSV if the path ends in ``.csv``, else Parquet."""
+def read_dataset(spark: SparkSession, path: str, key: str = CUSTOMER) -> DataFrame:
+    """The table at ``path``, with NaN as null: CSV if the path ends in ``.csv``, else Parquet.
+
+    CSV types are inferred, but the ``key`` stays text, so that 007 and 7 remain two ids.
+    """
     if not paths.exists(spark, path):
         raise FileNotFoundError(f"There is no table at {path}")
-    is_csv = path.rstrip("/").endswith(".csv")
-    return nan_to_null(read_csv(spark, path) if is_csv else spark.read.parquet(path))
+    if not path.rstrip("/").endswith(".csv"):
+        return nan_to_null(spark.read.parquet(path))
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    multi_line = not open_quotes.isEmpty()
+    inferred = read_csv(spark, path, multi_line=multi_line).schema
+    fields = [StructField(key, StringType()) if field.name == key else field for field in inferred]
+    return nan_to_null(read_csv(spark, path, StructType(fields), multi_line=multi_line))
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    *,
+    multi_line: bool = False,
+    **options: str,
 ) -> DataFrame:
-    """CSV files with a header, whose quoted fields may span lines.
+    """CSV files with a header. Without a schema the types are inferred, in one more pass.
 
-    Without a schema the types are inferred, which costs one more pass over the files.
+    ``multi_line`` lets quoted fields span lines, at the price that each file is read by one task.
     """
-    reader = spark.read.options(header=True, multiLine=True, **CSV_DIALECT).options(**options)
+    reader = spark.read.options(header=True, multiLine=multi_line, **CSV_DIALECT).options(**options)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
@@ -79,7 +93,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """
     options = {"header": True, "emptyValue": "", **CSV_DIALECT, **_LOSSLESS_CSV}
     rows.write.mode("overwrite").options(**options).csv(path)
-    return read_csv(rows.sparkSession, path, rows.schema, **_LOSSLESS_CSV)
+    return read_csv(rows.sparkSession, path, rows.schema, multi_line=True, **_LOSSLESS_CSV)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

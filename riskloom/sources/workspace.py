@@ -7,16 +7,21 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.sources import paths
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A summary with at most this many rows is kept in memory and may be broadcast.
+# A summary with at most this many rows, none longer than this as text, is kept in memory.
 SMALL_TABLE_ROWS = 10_000
+SMALL_ROW_BYTES = 3000
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +46,16 @@ def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) ->
     return folder
 
 
+def scratch_folder(spark: SparkSession, name: str) -> AbstractContextManager[str]:
+    """A new folder in the shared one that lasts for a ``with`` statement."""
+    return paths.temporary_folder(spark, shared_folder(spark), name)
+
+
+def text_bytes() -> Column:
+    """A row's size as JSON text."""
+    return F.octet_length(F.to_json(F.struct("*")))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint, for steps that read them repeatedly."""
     shared_folder(rows.sparkSession)
@@ -64,7 +79,8 @@ def settle(summary: DataFrame) -> DataFrame:
     """
     if summary.isLocal():
         return summary
-    head = summary.take(SMALL_TABLE_ROWS + 1)
-    if len(head) > SMALL_TABLE_ROWS:
+    short_rows = summary.select(F.when(text_bytes() <= SMALL_ROW_BYTES, F.struct("*")))
+    head = [row for [row] in short_rows.take(SMALL_TABLE_ROWS + 1)]
+    if len(head) > SMALL_TABLE_ROWS or None in head:
         return materialize(summary)
     return literal_table(summary.sparkSession, head, summary.schema)

@@ -54,3 +54,9 @@ def test_labels_which_grow_with_the_data_are_not_forced_into_a_broadcast(spark,
 def test_encoding_new_payments_needs_no_shuffle(spark, small_dir):
     plan = physical_plan(preparation.encode_new_payments(spark, small_dir))
     assert "partitioning" not in plan and "GreaterThanOrEqual(loaded_at" in plan
+
+
+def test_a_filter_on_labelled_payments_reaches_the_scan(spark, small_dir):
+    one = labels.label_payments(spark, small_dir).where("transaction_id = 'TX-1'")
+    plan = physical_plan(one.drop("loaded_at"))
+    assert "EqualTo(transaction_id,TX-1)" in plan and "loaded_at" not in scanned_columns(plan)
