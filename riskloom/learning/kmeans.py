@@ -4,9 +4,9 @@ MLlib's ``KMeans`` makes one run per fit and takes no starting centres. Ten star
 2 to 10 would be ninety fits; here they cost as many passes as the slowest of them.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -21,9 +21,9 @@ from riskloom.schema import DEFAULT_SEED
 
 MAX_ITERATIONS = 300
 
-# Starting centres are worked out on a weighted sample of this many points. The iterations that
-# follow, and so the result, use all points.
-_SEEDING_POINTS = 2000
+# Each run draws this many candidates per centre from all points, in each of these rounds.
+_OVERSAMPLING = 4
+_SEEDING_ROUNDS = 2
 _TRIES_PER_CENTRE = 4
 
 
@@ -72,16 +72,13 @@ def best_clusterings(
     """For each k, the run with the least inertia. Clusters are numbered by their sorted centres."""
     if not points.count:
         return dict.fromkeys(ks, Clustering(np.zeros((1, len(points.coordinates))), 0.0))
-    sample, weights = _seeding_sample(points, seed)
-    runs = []
-    for k in ks:
-        generator = np.random.default_rng([seed, k])
-        drawn = (_starting_centres(sample, weights, k, generator) for _ in range(starts))
-        distinct = {centres.tobytes(): centres for centres in drawn}
-        runs += [(k, centres) for centres in distinct.values()]
-    finished = iterate(points, [centres for _, centres in runs], tolerance=tolerance)
+    run_ks = [k for k in ks for _ in range(starts)]
+    with_luck = points.rows.select(*points.coordinates, uniform_draw(points.key, seed))
+    with BlockSums(with_luck) as passes:
+        centre_sets = _starting_centres(passes, run_ks, len(points.coordinates), seed)
+        finished = _lloyd(passes, centre_sets, MAX_ITERATIONS, tolerance)
     best = {}
-    for (k, _), run in zip(runs, finished):
+    for k, run in zip(run_ks, finished):
         if k not in best or run.inertia < best[k].inertia:
             best[k] = Clustering(_sorted_rows(run.centres), run.inertia)
     return best
@@ -98,21 +95,23 @@ def iterate(
     A run ends when moving its centres gains no more than ``tolerance`` times its inertia. Its
     result holds the centres by which the points were last assigned.
     """
-    sums_by_cluster = _cluster_sums()
+    with BlockSums(points.rows.select(*points.coordinates)) as passes:
+        return _lloyd(passes, starts, max_iterations, tolerance)
+
+
+def _lloyd(
+    passes: BlockSums, starts: Sequence[np.ndarray], max_iterations: int, tolerance: float
+) -> list[Clustering]:
     active, results = dict(enumerate(starts)), {}
-    with BlockSums(points.rows.select(*points.coordinates)) as add_up:
-        for _ in range(max_iterations):
-            runs, centre_sets = list(active), list(active.values())
-            ends = np.cumsum([len(centres) for centres in centre_sets])
-            sums_of = partial(sums_by_cluster, centre_sets=centre_sets)
-            sums = add_up(sums_of, int(ends[-1]), len(points.coordinates) + 2)
-            for run, centres, own_sums in zip(runs, centre_sets, np.split(sums, ends[:-1])):
-                active[run], inertia, gain = _move_centres(centres, own_sums)
-                results[run] = Clustering(centres, inertia)
-                if gain <= tolerance * inertia:
-                    del active[run]
-            if not active:
-                break
+    for _ in range(max_iterations):
+        runs, centre_sets = list(active), list(active.values())
+        for run, centres, sums in zip(runs, centre_sets, _cluster_sums(passes, centre_sets)):
+            active[run], inertia, gain = _move_centres(centres, sums)
+            results[run] = Clustering(centres, inertia)
+            if gain <= tolerance * inertia:
+                del active[run]
+        if not active:
+            break
     return [results[run] for run in range(len(starts))]
 
 
@@ -121,18 +120,20 @@ def _squared_distance(coordinates: Sequence[str], centre: Sequence[float]) -> Co
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
-def _cluster_sums() -> Callable[..., np.ndarray]:
-    """A closure that gives each centre its members' weight, squared norm and coordinate sums."""
+def _cluster_sums(passes: BlockSums, centre_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """One pass that gives each centre its members' count, squared norm and coordinate sums."""
+    dimensions, ends = centre_sets[0].shape[1], np.cumsum(list(map(len, centre_sets)))
 
-    def sums_by_cluster(block, centre_sets, weights=1.0):
-        terms = np.vstack([np.ones(len(block)), (block**2).sum(axis=1), block.T]) * weights
+    def sums_by_cluster(block):
+        block = block[:, :dimensions]
+        terms = np.vstack([np.ones(len(block)), (block**2).sum(axis=1), block.T])
         sums = []
         for centres in centre_sets:
             nearest = (block @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
             sums.append([np.bincount(nearest, term, len(centres)) for term in terms])
         return np.hstack(sums).T
 
-    return sums_by_cluster
+    return np.split(passes(sums_by_cluster, int(ends[-1]), dimensions + 2), ends[:-1])
 
 
 def _move_centres(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float, float]:
@@ -147,44 +148,67 @@ def _sorted_rows(centres: np.ndarray) -> np.ndarray:
     return centres[np.lexsort(centres.T[::-1])]
 
 
-def _seeding_sample(points: Points, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample (Duffield, Lund and Thorup) with weights that make it stand for all points.
-
-    Points far from the mean are likelier to be drawn, so an outlier that deserves a cluster of its
-    own is not missed.
-    """
-    origin = [0.0] * len(points.coordinates)
-    importance = 1 + _squared_distance(points.coordinates, origin) / len(origin)
-    priority = importance / uniform_draw(points.key, seed)
-    drawn = (
-        points.rows.select(priority.alias("priority"), importance, *points.coordinates)
-        # Several times the sample size passes this bar, so tasks need not each send a full sample.
-        .where(F.col("priority") >= points.count / (4 * _SEEDING_POINTS))
-        .orderBy(F.desc("priority"))
-        .limit(_SEEDING_POINTS)
-    )
-    table = np.array(drawn.collect(), order="F")
-    return table[:, 2:], np.maximum(1.0, table[-1, 0] / table[:, 1])
-
-
 def _starting_centres(
-    sample: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii), settled on the sample to save full passes.
+    passes: BlockSums, ks: Sequence[int], dimensions: int, seed: int
+) -> list[np.ndarray]:
+    """k-means|| (Bahmani et al.) for one run per entry of ``ks``.
 
-    There are fewer than k centres if the sample has fewer than k distinct points.
+    Each run draws candidates from all points, weighs them by the points nearest to them, and picks
+    its centres among them. It gets fewer than k if there are fewer than k distinct points.
     """
-    chosen, costs = [], np.full(len(sample), np.inf)
+    generator = np.random.default_rng(seed)
+    candidates = [np.empty((0, dimensions))] * len(ks)
+    for counts in [[1] * len(ks), *[[_OVERSAMPLING * k for k in ks]] * _SEEDING_ROUNDS]:
+        drawn = _draw_points(passes, candidates, counts, generator)
+        candidates = [np.unique(np.vstack(both), axis=0) for both in zip(candidates, drawn)]
+    weights = (sums[:, 0] for sums in _cluster_sums(passes, candidates))
+    return [_pick_centres(*run, generator) for run in zip(candidates, weights, ks)]
+
+
+def _draw_points(
+    passes: BlockSums,
+    chosen: Sequence[np.ndarray],
+    counts: Sequence[int],
+    generator: np.random.Generator,
+) -> list[np.ndarray]:
+    """One pass in which each run draws points by their squared distance to those it has chosen.
+
+    A draw is a race of exponential waiting times among a random share of the points. The times come
+    from each point's own random number, the last of its row, so partitions do not matter.
+    """
+    multipliers = generator.integers(2**64, size=len(counts), dtype=np.uint64) | 1
+    width = 1 + chosen[0].shape[1]
+
+    def race(block):
+        points, tickets = block[:, :-1], (block[:, -1] * 2**53).astype(np.uint64)
+        norms, results = (points**2).sum(axis=1), []
+        for known, count, multiplier in zip(chosen, counts, multipliers):
+            gaps = ((known**2).sum(axis=1)[:, None] - 2 * known @ points.T).min(0, initial=np.inf)
+            costs = gaps + norms if len(known) else np.ones(len(points))
+            entrants = np.flatnonzero(costs > 1e-12 * norms)
+            luck = (tickets[entrants] * multiplier >> np.uint64(11)).astype(np.int64)
+            times, draws = -np.log((luck + 1) / 2**53) / costs[entrants], luck % count
+            winners = np.full((count, width), np.inf)
+            np.minimum.at(winners[:, 0], draws, times)
+            has_won = times == winners[draws, 0]
+            winners[draws[has_won], 1:] = points[entrants[has_won]]
+            results.append(winners)
+        return np.vstack(results)
+
+    by_run = np.split(passes.least(race, sum(counts), width), np.cumsum(counts)[:-1])
+    return [winners[np.isfinite(winners[:, 0]), 1:] for winners in by_run]
+
+
+def _pick_centres(
+    candidates: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii) among one run's weighted candidates."""
+    chosen, costs = [], np.full(len(candidates), np.inf)
     while len(chosen) < k and costs.any():
         chances, tries = (costs, _TRIES_PER_CENTRE) if chosen else (weights, 1)
-        options = generator.choice(sample, tries, p=chances / chances.sum())
-        outcomes = np.minimum(costs, weights * ((sample - options[:, None]) ** 2).sum(axis=2))
+        options = generator.choice(candidates, tries, p=chances / chances.sum())
+        outcomes = np.minimum(costs, weights * ((candidates - options[:, None]) ** 2).sum(axis=2))
         cheapest = outcomes.sum(axis=1).argmin()
         chosen.append(options[cheapest])
         costs = outcomes[cheapest]
-    centres, sums_by_cluster = np.array(chosen), _cluster_sums()
-    for _ in range(MAX_ITERATIONS):
-        centres, _, gain = _move_centres(centres, sums_by_cluster(sample, [centres], weights))
-        if not gain:
-            break
-    return _sorted_rows(centres)
+    return np.array(chosen)

@@ -15,9 +15,6 @@ from riskloom.operators.quantiles import QUARTILES, exact_quantiles, fences
 from riskloom.schema import DEFAULT_SEED, RFM
 from riskloom.sources.workspace import SMALL_TABLE_ROWS, literal_table, settle
 
-# The sweep only compares values of k, so its runs may stop sooner than one that assigns labels.
-_SWEEP_TOLERANCE = 1e-3
-
 
 def plain_measures() -> Series:
     """Recency, frequency and monetary value as they are."""
@@ -54,7 +51,7 @@ def sweep_k(
     points: Points, ks: Sequence[int] = range(2, 11), starts: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Inertia and silhouette of the best clustering for each k, and the two suggested values."""
-    best = best_clusterings(points, ks, starts, seed, _SWEEP_TOLERANCE)
+    best = best_clusterings(points, ks, starts, seed)
     per_cluster = silhouettes(points, {f"k{k}": best[k].assign(points.coordinates) for k in ks})
     means = dict(per_cluster.groupBy("clustering").agg(mean_silhouette()).collect())
     inertia = {k: best[k].inertia for k in ks}
@@ -114,7 +111,7 @@ def refine(points: Points, segment: str, max_iterations: int = 20) -> DataFrame:
 def segment_separation(points: Points, segment: str) -> DataFrame:
     """Each segment's size and mean silhouette, and the mean over all segmented customers."""
     members = replace(points, rows=points.rows.where(F.col(segment).isNotNull()))
-    scores = settle(silhouettes(members, {segment: F.col(segment)}))
+    scores = silhouettes(members, {segment: F.col(segment)})
     return scores.select(
         F.col("cluster").alias(segment),
         F.col("size").alias("customer_count"),

@@ -1,9 +1,10 @@
-"""The silhouette with plain Euclidean distances, in time linear in the number of points.
+"""The silhouette with plain Euclidean distances and a proven error, without comparing all pairs.
 
-The definition compares all pairs of points, and MLlib's evaluator avoids that only by squaring the
-distances, which gives another number. Here each cluster is condensed into the cells of a grid, and
-every point is measured against the cells' sizes, means and spreads. The grid is the finest that
-fits a budget of cells, so the mean silhouette is typically right to within 0.002.
+MLlib's evaluator avoids the pairs only by squaring the distances, which gives another number. Here
+each cluster is condensed into the cells of a grid that is scaled to its own spread. A point's mean
+distance to a cell with mean m and variance v lies between |x - m| and sqrt(|x - m|^2 + v), also if
+the point is in that cell. That bounds every score, and grids are refined until the bound of each
+cluster's mean is within the tolerance.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -15,48 +16,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.learning.kmeans import Points
-from riskloom.operators.columns import stack
+from riskloom.operators.columns import aliased, stack
+from riskloom.operators.joins import join_summary
+from riskloom.sources.workspace import literal_table, settle
 
-CELL_BUDGET = 1024
+TOLERANCE = 0.02
 
-# Cell widths to choose from, in standard deviations: 16 down to 1/64.
-_WIDTHS = [16 * 2 ** (-step / 2) for step in range(21)]
+# The width of the first grid's cells, as a share of the cluster's root mean square radius.
+_FIRST_WIDTH = 1 / 3
+_LEAST_RADIUS = 1e-9
 
-# Clusters that share a cell each need their own summary of it; this bounds all of them together.
-_MAX_SUMMARIES = 1_000_000
+# Bounds the cells of all clusters together. Needing more is an error, never a looser result.
+_MAX_CELLS = 1_000_000
 
 # Few enough to stay in the processor's cache.
 _DISTANCES_AT_ONCE = 2**16
+_ROUNDING = 1e-13
+
+_CLUSTER = ["clustering", "cluster"]
 
 
 def silhouettes(
-    points: Points, clusterings: Mapping[str, Column], cell_budget: int = CELL_BUDGET
+    points: Points, clusterings: Mapping[str, Column], tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """``size`` and mean ``silhouette`` per ``clustering`` name and ``cluster``.
+    """``size``, mean ``silhouette`` and its ``error_bound`` per ``clustering`` and ``cluster``.
 
     Each clustering is a never-null integer expression. Lone members score 0, as do all points of a
     clustering with a single cluster.
     """
-    names, dimensions = list(clusterings), len(points.coordinates)
-    labelled = points.rows.select(
-        *points.coordinates, *(cluster.alias(name) for name, cluster in clusterings.items())
-    )
-    cells = _condense(labelled, points.coordinates, names, _cell_width(points, cell_budget))
-    scorers = {name: _scorer(own, points.coordinates) for name, own in cells.groupby("clustering")}
-
-    def score_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = np.column_stack([column.to_numpy() for column in batch.columns[:dimensions]])
-            for name, scores_of in scorers.items():
-                scores = scores_of(block, batch[name].to_numpy())
-                columns = [pa.repeat(name, len(block)), batch[name], scores]
-                yield pa.record_batch(columns, ["clustering", "cluster", "score"])
-
-    return (
-        labelled.mapInArrow(score_points, "clustering string, cluster int, score double")
-        .groupBy("clustering", "cluster")
-        .agg(F.count("*").alias("size"), F.avg("score").alias("silhouette"))
-    )
+    coordinates = points.coordinates
+    labelled = points.rows.select(*coordinates, *aliased(clusterings))
+    members = stack(points.rows, clusterings, "clustering", coordinates)
+    members = members.withColumnRenamed("value", "cluster")
+    radius = F.greatest(F.sqrt(_variance(coordinates)), F.lit(_LEAST_RADIUS)).alias("radius")
+    members = join_summary(members, settle(members.groupBy(_CLUSTER).agg(radius)), _CLUSTER)
+    finished, pending, width = [], set(clusterings), _FIRST_WIDTH
+    while pending:
+        cells = _condense(members.where(F.col("clustering").isin(*pending)), coordinates, width)
+        measured = _measure(labelled, coordinates, cells)
+        lines = measured.collect()
+        pending = {line["clustering"] for line in lines if line["error_bound"] > tolerance}
+        finished += [line for line in lines if line["clustering"] not in pending]
+        width /= 2
+    return literal_table(labelled.sparkSession, finished, measured.schema)
 
 
 def mean_silhouette() -> Column:
@@ -64,72 +66,83 @@ def mean_silhouette() -> Column:
     return F.sum(F.col("silhouette") * F.col("size")) / F.sum("size")
 
 
-def _cell(coordinates: tuple[str, ...], width: Column | float) -> list[Column]:
-    return [F.rint(F.col(name) / width) + 0.0 for name in coordinates]
-
+def _variance(coordinates: tuple[str, ...]) -> Column:
+    return sum(F.var_pop(name) for name in coordinates)
 
-def _cell_width(points: Points, budget: int) -> float:
-    """The least width at which the points occupy no more than about ``budget`` cells."""
-    cell = F.xxhash64(*_cell(points.coordinates, F.col("width")))
-    occupied = (
-        points.rows.withColumn("width", F.explode(F.lit(_WIDTHS)))
-        .groupBy("width")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(cell)))
-    )
-    affordable = [width for width, cells in occupied.collect() if cells <= budget]
-    return min(affordable, default=_WIDTHS[0])
 
-
-def _condense(
-    labelled: DataFrame, coordinates: tuple[str, ...], names: list[str], width: float
-) -> pd.DataFrame:
+def _condense(members: DataFrame, coordinates: tuple[str, ...], width: float) -> pd.DataFrame:
     """The size, total variance and mean of each cluster's points in each cell."""
-    summaries = (
-        stack(labelled, {name: F.col(name) for name in names}, "clustering", coordinates)
-        .groupBy("clustering", F.col("value").alias("cluster"), *_cell(coordinates, width))
+    cell = (F.rint(F.col(name) / (F.col("radius") * width)) + 0.0 for name in coordinates)
+    cells = (
+        members.groupBy(*_CLUSTER, *cell)
         .agg(
             F.count("*").alias("size"),
-            sum(F.var_pop(name) for name in coordinates).alias("variance"),
+            _variance(coordinates).alias("variance"),
             *(F.avg(name).alias(name) for name in coordinates),
         )
-        .select("clustering", "cluster", "size", "variance", *coordinates)
-        .limit(_MAX_SUMMARIES + 1)
+        .select(*_CLUSTER, "size", "variance", *coordinates)
+        .limit(_MAX_CELLS + 1)
         .toArrow()
         .to_pandas()
     )
-    if len(summaries) > _MAX_SUMMARIES:
-        raise ValueError("There are too many clusters for this cell budget; lower the budget")
-    return summaries
+    if len(cells) > _MAX_CELLS:
+        raise ValueError("There are too many clusters for a silhouette within this tolerance")
+    return cells
+
 
+def _measure(labelled: DataFrame, coordinates: tuple[str, ...], cells: pd.DataFrame) -> DataFrame:
+    """One pass that scores every point under each clustering that has cells."""
+    scorers = {name: _scorer(own, coordinates) for name, own in cells.groupby("clustering")}
 
-def _scorer(
-    cells: pd.DataFrame, coordinates: tuple[str, ...]
-) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A closure that scores points, given their clusters, against one clustering's cells."""
+    def score_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.column_stack([batch[name].to_numpy() for name in coordinates])
+            for name, scores_of in scorers.items():
+                scores, errors = scores_of(block, batch[name].to_numpy())
+                columns = [pa.repeat(name, len(block)), batch[name], scores, errors]
+                yield pa.record_batch(columns, ["clustering", "cluster", "score", "error"])
+
+    schema = "clustering string, cluster int, score double, error double"
+    means = {"size": F.count("*"), "silhouette": F.avg("score"), "error_bound": F.avg("error")}
+    return labelled.mapInArrow(score_points, schema).groupBy(_CLUSTER).agg(*aliased(means))
+
+
+def _scorer(cells: pd.DataFrame, coordinates: tuple[str, ...]) -> Callable[..., tuple]:
+    """A closure that gives points, with their clusters, a score and the most it can be off."""
     cells = cells.sort_values(["cluster", *coordinates])
     clusters, first_cells = np.unique(cells["cluster"].to_numpy(), return_index=True)
     means, sizes = cells[list(coordinates)].to_numpy(), cells["size"].to_numpy(float)
     members = np.add.reduceat(sizes, first_cells)
+    # Times (x, |x|^2, 1), these give the squared distance to a cell's mean times its squared size.
+    norms = np.vstack([np.ones(len(means)), (means**2).sum(axis=1)]) * (1 - _ROUNDING)
+    cell_terms = np.vstack([-2 * means.T, norms]) * sizes**2
+    spreads = cells["variance"].to_numpy() * sizes**2
+    spreads[cells["variance"].to_numpy() < _ROUNDING**2] = 0
     # Spread along the line from a point to a cell averages out; only spread across it adds to the
     # mean distance.
-    across = cells["variance"].to_numpy() * (1 - 1 / len(coordinates))
-    # Times (x, |x|^2, 1), these give the square of the summed distances from x to a cell's points.
-    cell_terms = np.vstack([-2 * means.T, np.ones(len(means)), (means**2).sum(axis=1) + across])
-    cell_terms *= sizes**2
+    across = 1 - 1 / len(coordinates)
 
     def distance_sums(block):
         squares = np.column_stack([block, (block**2).sum(axis=1), np.ones(len(block))]) @ cell_terms
-        per_cell = np.sqrt(np.abs(squares, out=squares), out=squares)
-        return np.add.reduceat(per_cell, first_cells, axis=1)
+        np.maximum(squares, 0, out=squares)
+        bounds = (np.sqrt(squares), np.sqrt(squares + spreads))
+        return np.stack([np.add.reduceat(bound, first_cells, axis=1) for bound in bounds])
 
     def scores_of(block, own_clusters):
-        parts = np.array_split(block, 1 + len(block) * len(sizes) // _DISTANCES_AT_ONCE)
-        summed = np.vstack([distance_sums(part) for part in parts])
         rows, own = np.arange(len(block)), np.searchsorted(clusters, own_clusters)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            within = summed[rows, own] / (members[own] - 1)
-            summed[rows, own] = np.inf
-            nearest_other = (summed / members).min(axis=1)
-            return np.nan_to_num((nearest_other - within) / np.maximum(within, nearest_other))
+
+        def score(sums_to_own, sums_to_others):
+            to_others = sums_to_others / members
+            to_others[rows, own] = np.inf
+            nearest = to_others.min(axis=1)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                within = sums_to_own[rows, own] / (members[own] - 1)
+                return np.nan_to_num((nearest - within) / np.maximum(within, nearest))
+
+        parts = np.array_split(block, 1 + len(block) * len(sizes) // _DISTANCES_AT_ONCE)
+        least, most = np.concatenate([distance_sums(part) for part in parts], axis=1)
+        likely = least + across * (most - least)
+        scores = score(likely, likely)
+        return scores, np.maximum(score(least, most) - scores, scores - score(most, least))
 
     return scores_of

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.learning import passes, segmentation
+from riskloom.learning import kmeans, passes, segmentation
 from riskloom.learning.kmeans import Points, best_clusterings, iterate
 from riskloom.learning.silhouette import silhouettes
 from riskloom.operators.columns import numbers
@@ -46,6 +46,14 @@ def test_block_sums_cover_every_row(spark, monkeypatch, collected_directly):
         assert add_up(lambda block: block.sum(axis=0), 3).tolist() == [total, 25_000, 2 * total]
 
 
+@pytest.mark.parametrize("collected_directly", [64, 0])
+def test_the_least_entry_of_all_blocks_wins(spark, monkeypatch, collected_directly):
+    monkeypatch.setattr(passes, "_PARTITIONS_COLLECTED_DIRECTLY", collected_directly)
+    with passes.BlockSums(spark.range(0, 90, 1, 3)) as blocks:
+        found = blocks.least(lambda b: np.array([[b.min(), b.max()], [-b.max(), b.min()]]), 2, 2)
+    assert found.tolist() == [[0, 29], [-89, 60]]
+
+
 def test_block_sums_are_rebuilt_when_the_cache_is_lost(spark):
     with passes.BlockSums(spark.range(1000)) as add_up:
         before = add_up(lambda block: block.sum(axis=0), 1)
@@ -77,6 +85,20 @@ def test_overlapping_points_end_nearest_their_own_mean_and_repeatably(spark):
     assert first.equals(second)
 
 
+@pytest.mark.parametrize("ks, starts, runs", [([3], 10, 10), ([3], 20, 20), (range(2, 11), 10, 90)])
+def test_every_start_is_iterated_on_all_points(spark, monkeypatch, ks, starts, runs):
+    points_per_step, move = [], kmeans._move_centres
+
+    def watched(centres, sums):
+        points_per_step.append(sums[:, 0].sum())
+        return move(centres, sums)
+
+    monkeypatch.setattr(kmeans, "_move_centres", watched)
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    best_clusterings(points_of(spark, np.random.default_rng(3).normal(size=(5000, 3))), ks, starts)
+    assert points_per_step == [5000] * runs
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     points = points_of(spark, [[0.0, 0.0, 1.0]] * 5 + [[1.0, 1.0, 1.0]] * 3)
     best = best_clusterings(points, [4])[4]
@@ -100,7 +122,7 @@ def test_silhouette_is_close_to_the_all_pairs_value(spark):
     clusterings = {name: F.col(name).cast("int") for name in ("by_position", "at_random")}
     found = silhouettes(points, clusterings | {"single": F.lit(0)}).toPandas()
     found = found.set_index(["clustering", "cluster"]).sort_index()
-    assert found.loc["single"].to_numpy().tolist() == [[size, 0]]
+    assert found.loc["single"].to_numpy().tolist() == [[size, 0, 0]]
     for name in clusterings:
         exact = (
             all_pairs_silhouettes(frame[XYZ].to_numpy(), frame[name].to_numpy()).groupby(level=0)
@@ -111,6 +133,33 @@ def test_silhouette_is_close_to_the_all_pairs_value(spark):
         )
 
 
+def test_the_error_bound_holds_for_tiny_neighbouring_segments(spark):
+    generator = np.random.default_rng(11)
+    values = generator.normal(size=(10_000, 3))
+    values[:80] *= [0.03, 0, 0.1]
+    segment = np.where(np.arange(10_000) < 80, 8, 0) + (values[:, 0] > 0)
+    points = points_of(spark, values, segment=segment)
+    frame = points.rows.toPandas()
+    exact = all_pairs_silhouettes(frame[XYZ].to_numpy(), frame["segment"].to_numpy())
+    for tolerance in (0.02, 0.002):
+        found = silhouettes(points, {"own": F.col("segment").cast("int")}, tolerance).toPandas()
+        found = found.set_index("cluster").sort_index()
+        errors = (found["silhouette"] - exact.groupby(level=0).mean()).abs()
+        assert (errors <= found["error_bound"] + 1e-6).all()
+        assert len(found) == 4 and found["error_bound"].max() <= tolerance
+
+
+def test_the_sweeps_silhouette_is_that_of_all_pairs(spark, monkeypatch):
+    generator = np.random.default_rng(12)
+    values = generator.normal(size=(10_000, 3)) + 4 * np.eye(3)[generator.choice(3, 10_000)]
+    points = points_of(spark, values)
+    best = best_clusterings(points, [3], starts=2)
+    monkeypatch.setattr(segmentation, "best_clusterings", lambda *_: best)
+    found = assigned(points, best[3])
+    exact = all_pairs_silhouettes(found[XYZ].to_numpy(), found["cluster"].to_numpy()).mean()
+    assert segmentation.sweep_k(points, [3]).first().silhouette == pytest.approx(exact, abs=0.005)
+
+
 @pytest.fixture
 def segmented(spark, medium_dir) -> pd.DataFrame:
     rfm = customers.net_rfm(spark, medium_dir)
