@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.numeric import indicator
+from riskloom.learning.model_inputs import ModelInputs
 from riskloom.operators.requests import VALID, refusal_reason, validate_requests
-from riskloom.schema import LABEL, REQUEST_PAYLOAD
+from riskloom.schema import LABEL
 
 THRESHOLD = 0.5
 SCORE_COLUMNS = ("risk_probability", "risk_label")
@@ -41,10 +42,13 @@ def as_predictions(scored: DataFrame, *keep: Column | str, label: str = LABEL) -
 
 
 def answer_requests(
-    model: Transformer, requests: DataFrame, schema: StructType = REQUEST_PAYLOAD
+    model: Transformer, requests: DataFrame, schema: StructType | None = None
 ) -> DataFrame:
-    """One reply per request: ``accepted`` with its scores, or refused with a ``reason``."""
-    checked = validate_requests(requests, schema)
+    """One reply per request: ``accepted`` with its scores, or refused with a ``reason``.
+
+    A request must hold the fields of ``schema``, by default the model's own inputs.
+    """
+    checked = validate_requests(requests, schema or ModelInputs.of(model).request_schema())
     accepted = F.col("verdict") == VALID
     return score(model, checked).select(
         *requests.columns,

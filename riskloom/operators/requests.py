@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from riskloom.functions.parsing import JSON_NUMBER, finite_number
 from riskloom.schema import REQUEST_PAYLOAD
@@ -25,13 +25,14 @@ def validate_requests(
     """Add the schema's fields as columns, a ``verdict`` and the lists of fields at fault.
 
     A numeric field takes a finite JSON number or a string that holds exactly one, and a whole one
-    if it is declared as an integer. ``missing_fields`` are absent or null and ``invalid_fields``
+    if it is declared as an integer. A text field takes only a JSON string, so that a category's
+    code is not mistaken for its name. ``missing_fields`` are absent or null and ``invalid_fields``
     unusable. Both lists are null for a malformed payload, which is anything but one JSON object.
     """
     members = F.col("_members")
     texts = F.array(*(members[name] for name in schema.names))
     values = {
-        field.name: _typed(members[field.name], F.col("_numbers")[position], field.dataType)
+        field.name: _typed(F.col(payload), F.col("_numbers")[position], field)
         for position, field in enumerate(schema)
     }
 
@@ -86,7 +87,9 @@ def _sole_object(parsed: Column, payload: Column) -> Column:
     return F.when(parsed["damaged"].isNull() & is_sealed, F.get(parsed["items"], 0))
 
 
-def _typed(text: Column, number: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
-        return text
-    return F.when(F.rint(number) == number, number) if isinstance(kind, IntegralType) else number
+def _typed(payload: Column, number: Column, field: StructField) -> Column:
+    if isinstance(field.dataType, StringType):
+        member = F.try_variant_get(F.try_parse_json(payload), f"$['{field.name}']", "variant")
+        return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    is_whole = F.rint(number) == number
+    return F.when(is_whole, number) if isinstance(field.dataType, IntegralType) else number

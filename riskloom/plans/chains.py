@@ -1,10 +1,10 @@
 """End-to-end jobs from raw payments to scores.
 
 Every stage is stored in the output folder. Run a job again on the same folder and it reuses the
-stages that finished and redoes one that was cut short; use a new folder for new data.
+stages that finished. It redoes one that was cut short or whose options changed, and all that follow
+from it. Use a new folder for new data.
 """
 
-from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from riskloom.learning.experiments import record_runs, tune_families
 from riskloom.learning.families import FOREST, LOGISTIC
 from riskloom.learning.proxy_labels import LABELLERS
 from riskloom.learning.scoring import SCORE_COLUMNS, answer_requests, score
-from riskloom.learning.store import SERVING, load_or_fit
+from riskloom.learning.store import SERVING, load_model, save_model
 from riskloom.learning.training_set import TrainingSet
 from riskloom.operators.cleaning import Imputation
 from riskloom.operators.customers import customer_features, customer_profile, with_category_codes
@@ -27,7 +27,8 @@ from riskloom.schema import (
     MODEL_FEATURES,
     PROFILE_CATEGORIES,
 )
-from riskloom.sources.tables import load_or_build, read_table, write_reports
+from riskloom.sources.stages import Stages
+from riskloom.sources.tables import read_table, write_reports
 from riskloom.sources.workspace import job_folder
 
 
@@ -38,7 +39,7 @@ def train_and_score_customers(
 
     Stages: ``profiles``, ``labelled``, ``model`` (a forest with its encodings) and ``scores``.
     """
-    folder = job_folder(spark, "train_and_score_customers", output_dir)
+    stages = Stages(spark, job_folder(spark, "train_and_score_customers", output_dir))
 
     def profile() -> DataFrame:
         payments = read_table(spark, data_dir, "payments")
@@ -49,7 +50,7 @@ def train_and_score_customers(
         others = joined.where(F.col(LABEL).isNull()).withColumn("data_split", F.lit("unlabelled"))
         return stratify(joined, seed=seed).unionByName(others, allowMissingColumns=True)
 
-    def fit() -> Transformer:
+    def fit(path: str) -> None:
         training = TrainingSet.prepare(
             labelled_rows(labelled),
             AMOUNT_FEATURES,
@@ -58,15 +59,15 @@ def train_and_score_customers(
             seed=seed,
             is_split=True,
         )
-        return training.with_encoder(FOREST.fit(training))
+        save_model(spark, training.with_encoder(FOREST.fit(training)), path)
 
     def score_everyone() -> DataFrame:
         return score(model, labelled).select(CUSTOMER, LABEL, "data_split", *SCORE_COLUMNS)
 
-    profiles = load_or_build(spark, f"{folder}/profiles", profile)
-    labelled = load_or_build(spark, f"{folder}/labelled", label_and_split)
-    model = load_or_fit(spark, f"{folder}/model", fit)
-    return load_or_build(spark, f"{folder}/scores", score_everyone)
+    profiles = stages.table("profiles", profile)
+    labelled = stages.table("labelled", label_and_split, ["profiles"], seed=seed)
+    model = load_model(spark, stages.run("model", fit, ["labelled"], seed=seed))
+    return stages.table("scores", score_everyone, ["labelled", "model"])
 
 
 def proxy_label_to_served_model(
@@ -84,6 +85,7 @@ def proxy_label_to_served_model(
     honest. Returns one reply per request, with a score or the reason for refusing it.
     """
     folder = job_folder(spark, "proxy_label_to_served_model", output_dir)
+    stages = Stages(spark, folder)
 
     def clean() -> DataFrame:
         # A filled id or time would make some customer look busier or more recent than is known.
@@ -96,27 +98,28 @@ def proxy_label_to_served_model(
         return coded.select(CUSTOMER, *MODEL_FEATURES)
 
     def label() -> DataFrame:
-        features = load_or_build(spark, f"{folder}/features", lambda: customer_features(payments))
         result = LABELLERS[labeller](features, seed)
         write_reports(spark, folder, labels=result.summary())
         return result.customers.select(CUSTOMER, LABEL)
 
-    def tune_and_pick() -> Transformer:
+    def tune_and_pick(path: str) -> None:
         training = TrainingSet.prepare(profiles.join(labels, CUSTOMER), MODEL_FEATURES, seed=seed)
         spaces = [(family, family.quick_grid) for family in (LOGISTIC, FOREST)]
         runs = tune_families(training, spaces, ["grid"])
         record_runs(training, runs, folder)
         best = max((run for run in runs if run.classifier), key=lambda run: run.cv_score)
-        return training.with_encoder(best.classifier)
+        save_model(spark, training.with_encoder(best.classifier), path)
 
     def answer() -> DataFrame:
         return answer_requests(model, read_table(spark, data_dir, "score_requests")).drop("payload")
 
-    payments = load_or_build(spark, f"{folder}/clean_payments", clean)
-    profiles, labels = run_together(
+    payments = stages.table("clean_payments", clean)
+    profiles, features = run_together(
         spark,
-        lambda: load_or_build(spark, f"{folder}/profiles", profile),
-        lambda: load_or_build(spark, f"{folder}/labels", label),
+        lambda: stages.table("profiles", profile, ["clean_payments"]),
+        lambda: stages.table("features", lambda: customer_features(payments), ["clean_payments"]),
     )
-    model = load_or_fit(spark, f"{folder}/models/{SERVING}", tune_and_pick)
-    return load_or_build(spark, f"{folder}/replies", answer)
+    labels = stages.table("labels", label, ["features"], labeller=labeller, seed=seed)
+    serving = f"models/{SERVING}"
+    model = load_model(spark, stages.run(serving, tune_and_pick, ["profiles", "labels"], seed=seed))
+    return stages.table("replies", answer, [serving])

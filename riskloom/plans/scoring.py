@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
 from riskloom.learning.families import LOGISTIC
+from riskloom.learning.model_inputs import ModelInputs
 from riskloom.learning.scoring import SCORE_COLUMNS, answer_requests, score
 from riskloom.learning.store import load_model, save_model
 from riskloom.learning.training_set import TrainingSet
 from riskloom.operators import requests
 from riskloom.operators.customers import customer_profile, with_category_codes
-from riskloom.schema import CATEGORY_FEATURES, CUSTOMER, MODEL_FEATURES
+from riskloom.schema import CATEGORY_FEATURES, CUSTOMER, MODEL_FEATURES, PROFILE_CATEGORIES
 from riskloom.sources.tables import read_table, table_path, write_table
 from riskloom.sources.workspace import job_folder, materialize
 
@@ -54,10 +55,15 @@ def score_requests_batch(
 def score_customer_book(
     spark: SparkSession, data_dir: str, *, model_path: str | None = None
 ) -> DataFrame:
-    """Score every paying customer, building the model's twelve inputs from the payments."""
+    """Score every paying customer, building the model's twelve inputs from the payments.
+
+    A usual category is given to the model, and returned, as a code or as text, as the model asks.
+    """
     model = load_model(spark, model_path or table_path(data_dir, "model_weights"))
     profiles = customer_profile(read_table(spark, data_dir, "payments"))
-    inputs = with_category_codes(profiles, read_table(spark, data_dir, "category_codes"))
+    kinds = ModelInputs.of(model).kinds
+    coded = [name for name in PROFILE_CATEGORIES if kinds.get(f"most_common_{name}") != "text"]
+    inputs = with_category_codes(profiles, read_table(spark, data_dir, "category_codes"), coded)
     return score(model, inputs).select(CUSTOMER, *CATEGORY_FEATURES, *SCORE_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from riskloom.learning.logistic import LogisticProblem, solve_logistic
 from riskloom.learning.scorecard import INTERCEPT
 from riskloom.learning.scoring import SCORE_COLUMNS, score
 from riskloom.learning.search import Tuner
-from riskloom.learning.store import SERVING, register_model, save_model
+from riskloom.learning.store import SERVING, STAGING, register_model, save_model
 from riskloom.learning.training_set import TrainingSet
 from riskloom.operators import splits
 from riskloom.operators.columns import overall
@@ -44,6 +44,15 @@ EXPERIMENT_GRIDS = {
     "sampled_boosting": families.SAMPLED_BOOSTING.quick_grid,
     "balanced_boosting": families.BALANCED_BOOSTING.quick_grid,
 }
+# What the random search draws ten of: the daily grid, widened by one more parameter.
+RANDOM_SPACES = {
+    family.name: {**family.quick_grid, extra: family.full_grid[extra]}
+    for family, extra in [
+        (families.FOREST, "min_leaf_rows"),
+        (families.SAMPLED_BOOSTING, "row_share"),
+        (families.BALANCED_BOOSTING, "row_share"),
+    ]
+}
 FULL_GRIDS = {name: family.full_grid for name, family in families.FAMILIES.items()}
 
 
@@ -126,12 +135,20 @@ def random_search_tree(
 
 
 def train_baseline_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = DEFAULT_SEED,
+    max_fit_rows: int = 100_000,
 ) -> DataFrame:
     """The short training job: an unweighted logistic model and a fully grown forest, untuned.
 
     Writes both ``models``, the forest again as the one to serve, and ``run_metrics``. Profiles
     without a label column are first labelled by their total amount. Returns both models' scores.
+
+    The forest gains about 27 nodes per row, so it learns from about ``max_fit_rows`` training rows
+    at most, or from all for 0. That bound is recorded with its parameters. Every row is scored.
     """
     folder = job_folder(spark, "train_baseline_models", output_dir)
     profiles = _profiles(spark, data_dir)
@@ -140,7 +157,7 @@ def train_baseline_models(
         # The column that the label was cut from would give the answer away.
         profiles = labelled.drop("threshold", "amount_sum")
     training = TrainingSet.prepare(profiles, folds=1, seed=seed)
-    fully_grown = {"max_depth": None, "min_split_rows": 2}
+    fully_grown = {"max_depth": None, "min_split_rows": 2, "max_fit_rows": max_fit_rows}
     logistic, forest = run_together(
         spark,
         lambda: fit_run(training, families.LOGISTIC.unweighted()),
@@ -190,21 +207,25 @@ def train_select_register(
     exclude: Sequence[str] = (),
     experiment: str = DEFAULT_EXPERIMENT,
     grids: Mapping[str, Grid] = EXPERIMENT_GRIDS,
+    random_spaces: Mapping[str, Grid] = RANDOM_SPACES,
+    searches: Sequence[str] = ("grid", "random"),
     metric: str = "roc_auc",
+    stage: str = STAGING,
 ) -> DataFrame:
     """The main training job: tune model families by grid and random search and register the best.
 
     It trains on the numeric columns at ``data_path``, by default the training profiles; ``exclude``
-    those that the target was derived from. ``grids`` maps family names to search grids, and
-    ``metric`` is a test metric or ``cv_score``. Models, metrics and ``comparison.csv`` go to the
-    experiment's folder, and the winner to the ``registry`` and to ``models/serving``. Returns the
-    comparison.
+    those that the target was derived from. ``grids`` names the families and what the grid search
+    tries for each. The random search draws ten settings from ``random_spaces``, or from the grid of
+    a family that has none; ``searches`` can leave either out. ``metric`` is a test metric or
+    ``cv_score``. Models, metrics and ``comparison.csv`` go to the experiment's folder, and the
+    winner to the ``registry``, in ``stage``, and to ``models/serving``. Returns the comparison.
     """
     folder = job_folder(spark, "train_select_register", output_dir)
-    table = read_dataset(spark, data_path or table_path(data_dir, "training_profiles"))
+    table = read_dataset(spark, data_path or table_path(data_dir, "training_profiles"), key)
     training = TrainingSet.prepare(table.drop(*exclude), key=key, label=target)
     spaces = [(families.FAMILIES[name], grid) for name, grid in grids.items()]
-    runs = tune_families(training, spaces)
+    runs = tune_families(training, spaces, searches, random_spaces=random_spaces)
     experiment_folder = f"{folder}/experiments/{experiment}"
     tested = record_runs(training, runs, experiment_folder).test_metrics
     best = tested.orderBy(F.desc(metric), "run_no").first()["run_no"]
@@ -224,7 +245,7 @@ def train_select_register(
     run_together(
         spark,
         lambda: write_csv(best_first, f"{experiment_folder}/comparison.csv"),
-        lambda: register_model(winner, f"{folder}/registry", details),
+        lambda: register_model(winner, f"{folder}/registry", details, stage),
         lambda: save_model(spark, winner, f"{folder}/models/{SERVING}"),
     )
     return best_first
@@ -239,15 +260,16 @@ def full_catalogue_search(
 ) -> DataFrame:
     """Tune all six families over every combination of their full grids and keep each winner.
 
-    That takes nearly 10,000 fits, and so days rather than hours. Each family's winner and
-    ``candidates`` go to a folder of its own; run it again on the same ``output_dir`` and it skips
-    the families that finished. Returns every candidate's fold score.
+    That takes thousands of fits, and so many hours. Each family's winner and ``candidates`` go to
+    a folder of its own; run it again on the same ``output_dir`` and it skips the candidates that it
+    has scored. Returns every candidate's fold score.
     """
     folder = job_folder(spark, "full_catalogue_search", output_dir)
     training = TrainingSet.prepare(_profiles(spark, data_dir), MODEL_FEATURES)
 
     def search(name: str) -> DataFrame:
-        found = Tuner(families.FAMILIES[name], training).grid_search(grids[name])
+        tuner = Tuner(families.FAMILIES[name], training, journal=f"{folder}/{name}/journal")
+        found = tuner.grid_search(grids[name])
         return record_search(training, name, "grid", found, f"{folder}/{name}")
 
     reports = (

@@ -2,8 +2,9 @@ import math
 from pathlib import Path
 
 import pandas as pd
+import pytest
 
-from riskloom.plans import chains, scoring
+from riskloom.plans import chains, evaluation, scoring
 from tests.support import assert_same_rows, pairwise_auc, tuples
 
 
@@ -23,6 +24,15 @@ def test_customers_are_scored_by_a_model_that_generalises(spark, medium_dir):
     assert pairwise_auc(test["is_high_risk"], test["risk_probability"]) > 0.6
 
 
+def test_the_book_is_scored_alike_by_the_stored_model(spark, odd_dir, tmp_path):
+    own = chains.train_and_score_customers(spark, odd_dir, str(tmp_path))
+    model_path = str(tmp_path / "model")
+    book = scoring.score_customer_book(spark, odd_dir, model_path=model_path)
+    assert_same_rows(*(tuples(t.select("customer_id", "risk_probability")) for t in (book, own)))
+    with pytest.raises(ValueError, match="as text, not bigint"):
+        evaluation.evaluate_stored_model(spark, odd_dir, model_path=model_path)
+
+
 def test_a_stopped_chain_reuses_finished_stages_and_redoes_the_rest(spark, odd_dir, tmp_path):
     first = tuples(chains.train_and_score_customers(spark, odd_dir, str(tmp_path)))
     stages = {
