@@ -67,6 +67,11 @@ def log_scale(value: Column | str) -> Column:
     return F.log1p(as_number(value))
 
 
+def signed_log_scale(value: Column | str) -> Column:
+    """ln(1 + |value|) with the value's sign, which has a place for every refund too."""
+    return F.signum(as_number(value)) * F.log1p(F.abs(as_number(value)))
+
+
 def sigmoid(margin: Column) -> Column:
     """The logistic function. It saturates at exactly 0 and 1 instead of overflowing."""
     return 1.0 / (1.0 + F.exp(-margin))

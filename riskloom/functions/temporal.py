@@ -20,6 +20,12 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
     return (towards_zero - indicator(span < F.make_dt_interval(towards_zero))).cast("long")
 
 
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end``, with microseconds as a fraction."""
+    span = to_column(end) - to_column(start)
+    return span.cast("interval second").cast("decimal(24, 6)").cast("double")
+
+
 def calendar_columns(time: Column | str, prefix: str = "transaction") -> dict[str, Column]:
     """Date, hour, day, month, year and weekday (Monday is 0), keyed by column name."""
     day = to_column(time).cast("date")

@@ -19,6 +19,7 @@ from riskloom.schema import CUSTOMER, PAYMENT_TIME
 
 # A fixed set of expressions over one table, each under a key: a name, or a tuple of labels.
 Series = Mapping[Hashable, Column]
+Statistics = Callable[[Hashable, Column], Mapping[str, Column]]
 
 _KINDS = {
     "text": (StringType,),
@@ -37,24 +38,29 @@ _ROLE_HINTS = {
 
 @dataclass(frozen=True)
 class Roles:
-    """Which columns of a transaction table say who paid, when and how much."""
+    """Which columns of a transaction table say who paid, when and how much; None if absent."""
 
     customer: str
-    time: str
-    amount: str
+    time: str | None
+    amount: str | None
 
 
 PAYMENT_ROLES = Roles(CUSTOMER, PAYMENT_TIME, "amount")
 
 
-def detect_roles(columns: Sequence[str], **known: str) -> Roles:
-    """Give each role that is not ``known`` to the first column whose name hints at it."""
+def detect_roles(columns: Sequence[str], optional: Sequence[str] = (), **known: str) -> Roles:
+    """Give each role that is not ``known`` to the first column whose name hints at it.
 
-    def guess(role: str) -> str:
+    It is an error if no column does, unless the role is ``optional``.
+    """
+
+    def guess(role: str) -> str | None:
         for hints in _ROLE_HINTS[role]:
             for name in columns:
                 if any(hint in name.lower() for hint in hints):
                     return name
+        if role in optional:
+            return None
         raise ValueError(f"No column looks like the {role}: {', '.join(columns)}")
 
     return Roles(**{role: known.get(role) or guess(role) for role in _ROLE_HINTS})
@@ -110,23 +116,37 @@ def stack(rows: DataFrame, series: Series, name: str, keep: Sequence[str] = ())
     return wide.unpivot(list(keep), list(series), name, "value")
 
 
-def summarize_each(
-    rows: DataFrame,
-    series: Series,
-    statistics: Callable[[Hashable, Column], Mapping[str, Column]],
-    key_names: Sequence[str] = ("column_name",),
-) -> DataFrame:
-    """One row of aggregates per series, all from a single pass and even if the table is empty.
+def summary_lines(
+    series: Series, statistics: Statistics, key_names: Sequence[str] = ("column_name",)
+) -> Column:
+    """Aggregate: an array with one struct per series, the lines of a report.
 
     ``statistics(key, column)`` names the aggregates; ``key_names`` names the parts of the key.
     """
-    projection, lines = [], []
-    for index, (key, column) in enumerate(series.items()):
-        projection.append(column.alias(f"_{index}"))
+    lines = []
+    for key, column in series.items():
         labels = map(F.lit, key if isinstance(key, tuple) else (key,))
-        fields = {**dict(zip(key_names, labels)), **statistics(key, F.col(f"_{index}"))}
+        fields = {**dict(zip(key_names, labels)), **statistics(key, column)}
         lines.append(F.struct(*aliased(fields)))
-    return rows.select(projection).agg(F.array(lines).alias("lines")).select(F.inline("lines"))
+    return F.array(lines)
+
+
+def summarize(rows: DataFrame, lines: Column) -> DataFrame:
+    """The ``summary_lines`` as rows, from a single pass and even if the table is empty."""
+    return rows.agg(lines.alias("lines")).select(F.inline("lines"))
+
+
+def summarize_each(
+    rows: DataFrame,
+    series: Series,
+    statistics: Statistics,
+    key_names: Sequence[str] = ("column_name",),
+) -> DataFrame:
+    """``summarize`` for series that are expressions; each is computed once per row."""
+    names = {key: f"_{index}" for index, key in enumerate(series)}
+    projected = rows.select([column.alias(names[key]) for key, column in series.items()])
+    named = {key: F.col(name) for key, name in names.items()}
+    return summarize(projected, summary_lines(named, statistics, key_names))
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:

@@ -8,8 +8,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import clip, number_literal, safe_ratio
-from riskloom.operators.columns import Series, aliased, numbers, summarize_each
+from riskloom.functions.numeric import as_number, clip, number_literal, safe_ratio
+from riskloom.operators.columns import Series, aliased, summarize, summarize_each, summary_lines
 from riskloom.operators.joins import join_summary
 from riskloom.operators.quantiles import (
     FENCE_REACH,
@@ -18,7 +18,7 @@ from riskloom.operators.quantiles import (
     fences,
     grouped_quantiles,
 )
-from riskloom.sources.workspace import literal_table, settle
+from riskloom.sources.workspace import settle
 
 
 def sample_deviation(value: Column | str) -> Column:
@@ -45,6 +45,14 @@ class Distributions:
 
     def describe(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles of each series."""
+        return summarize(self.rows, self.description_lines())
+
+    def box_stats(self, reach: float = FENCE_REACH) -> DataFrame:
+        """Quartiles, fences, whiskers (the extremes within the fences) and outliers."""
+        return summarize(self.rows, self.box_lines(reach))
+
+    def description_lines(self) -> Column:
+        """Aggregate: the lines of ``describe``."""
 
         def statistics(key: Hashable, value: Column) -> dict[str, Column]:
             p25, p50, p75 = map(number_literal, self.quartiles[key])
@@ -59,10 +67,10 @@ class Distributions:
                 "max_value": F.max(value),
             }
 
-        return summarize_each(self.rows, self.series, statistics, self.key_names)
+        return summary_lines(self.series, statistics, self.key_names)
 
-    def box_stats(self, reach: float = FENCE_REACH) -> DataFrame:
-        """Quartiles, fences, whiskers (the extremes within the fences) and outliers."""
+    def box_lines(self, reach: float = FENCE_REACH) -> Column:
+        """Aggregate: the lines of ``box_stats``."""
 
         def statistics(key: Hashable, value: Column) -> dict[str, Column]:
             q1, median, q3 = map(number_literal, self.quartiles[key])
@@ -79,7 +87,7 @@ class Distributions:
                 "outlier_pct": safe_ratio(100.0 * F.count_if(~inside), F.count(value), None),
             }
 
-        return summarize_each(self.rows, self.series, statistics, self.key_names)
+        return summary_lines(self.series, statistics, self.key_names)
 
     def without_outliers(self, reach: float = FENCE_REACH) -> Series:
         """The same series, null outside their fences."""
@@ -183,22 +191,22 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null if either column is constant on those rows. All pairs share one pass.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    entries = [
-        F.struct(F.lit(number).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y"))
-        for number, (a, b) in enumerate(pairs)
-    ]
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    r = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
-    measured = (
-        rows.select(aliased(numbers(columns)))
-        .select(F.inline(F.array(entries)))
-        .dropna()
-        .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), F.when(both_vary, r).alias("correlation"))
-    )
-    cells = {(n, *order) for n, pair in enumerate(pairs) for order in (pair, pair[::-1])}
-    matrix = literal_table(
-        rows.sparkSession, sorted(cells), "pair int, column_a string, column_b string"
-    )
-    return matrix.join(measured, "pair", "left").fillna({"pair_count": 0}).drop("pair")
+    return summarize(rows, correlation_lines(columns))
+
+
+def correlation_lines(columns: Sequence[str]) -> Column:
+    """Aggregate: the lines of ``correlation_matrix``."""
+    lines = []
+    for pair in combinations_with_replacement(columns, 2):
+        x, y = map(as_number, pair)
+        if pair[0] == pair[1]:
+            r = F.when(F.min(x) < F.max(x), 1.0)
+        else:
+            x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+            both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+            scale = F.sqrt(F.var_pop(x) * F.var_pop(y))
+            r = F.when(both_vary, F.try_divide(F.covar_pop(x, y), scale))
+        figures = aliased({"pair_count": F.count(x), "correlation": r})
+        for a, b in sorted({pair, pair[::-1]}):
+            lines.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *figures))
+    return F.array(lines)

@@ -4,18 +4,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import indicator, number_literal, safe_ratio, sum_or_zero
-from riskloom.operators.columns import aliased, column_kind, summarize_each
+from riskloom.operators.columns import aliased, column_kind, summarize, summary_lines
 from riskloom.operators.ordering import top_rows
 from riskloom.operators.quantiles import quantiles_of
 from riskloom.schema import CLASSES, CUSTOMER, PAYMENT_TIME
+from riskloom.sources.workspace import settle
 
 ALL_COLUMNS = "*"
 
 
 def table_overview(rows: DataFrame) -> DataFrame:
     """One row per column: its position, kind and number of values, and the table's size."""
-    return summarize_each(
-        rows,
+    return summarize(rows, overview_lines(rows))
+
+
+def overview_lines(rows: DataFrame) -> Column:
+    """Aggregate: the lines of ``table_overview``."""
+    return summary_lines(
         {name: F.col(name) for name in rows.columns},
         lambda name, value: {
             "column_position": F.lit(rows.columns.index(name) + 1),
@@ -55,8 +60,12 @@ def duplicate_count(rows: DataFrame) -> DataFrame:
 
 def class_balance(rows: DataFrame, flag: str) -> DataFrame:
     """Rows in each class of a 0/1 flag, and their percentage of all rows, flagged or not."""
-    return summarize_each(
-        rows,
+    return summarize(rows, balance_lines(flag))
+
+
+def balance_lines(flag: str) -> Column:
+    """Aggregate: the lines of ``class_balance``."""
+    return summary_lines(
         {(flag, value): F.col(flag) == value for value in CLASSES},
         lambda _, in_class: {
             "row_count": F.count_if(in_class),
@@ -109,6 +118,13 @@ def hourly_volume(payments: DataFrame, time: str = PAYMENT_TIME) -> DataFrame:
     return volume_by(payments, "transaction_hour", F.hour(time))
 
 
+def daily_and_hourly_volume(payments: DataFrame, time: str = PAYMENT_TIME) -> list[DataFrame]:
+    """Both reports from one pass."""
+    units = {"transaction_date": F.col(time).cast("date"), "transaction_hour": F.hour(time)}
+    counts = settle(payments.dropna(subset=time).groupBy(*aliased(units)).count())
+    return [counts.groupBy(unit).agg(F.sum("count").alias("payment_count")) for unit in units]
+
+
 def customer_volume(payments: DataFrame, customer: str = CUSTOMER) -> DataFrame:
     """Payments per customer."""
     return volume_by(payments, CUSTOMER, F.col(customer))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
-from riskloom.functions.numeric import log_scale
+from riskloom.functions.numeric import signed_log_scale
 from riskloom.functions.temporal import calendar_columns
 from riskloom.operators import distributions, estimates, frequencies, profiling
-from riskloom.operators.columns import columns_of_kind, numbers, stack
+from riskloom.operators.columns import aliased, columns_of_kind, numbers, stack
 from riskloom.operators.distributions import Distributions
 from riskloom.schema import CUSTOMER, LABEL, PAYMENT_TIME, PROFILE_CATEGORIES
 from riskloom.sources.tables import read_table, write_csv, write_reports
-from riskloom.sources.workspace import job_folder, materialize, settle
+from riskloom.sources.workspace import job_folder, materialize
 
 # The quartiles, and the limits at which the preprocessing job caps values.
 PERCENT_POINTS = (1, 25, 50, 75, 99)
@@ -33,28 +33,23 @@ def explore_payments(
     dated = payments.withColumns(calendar)
 
     def report_columns() -> None:
-        overview = settle(profiling.table_overview(payments))
-        write_reports(spark, folder, overview=overview, missing=profiling.missing_report(overview))
+        numeric = _numeric_distributions(payments)
+        lines = {
+            "overview": profiling.overview_lines(payments),
+            "fraud": profiling.balance_lines("fraud_result"),
+            "numeric": numeric.description_lines(),
+            "outliers": numeric.box_lines(),
+            "correlations": distributions.correlation_lines(list(numeric.series)),
+        }
+        one_pass = materialize(payments.agg(*aliased(lines)))
+        reports = {name: one_pass.select(F.inline(name)) for name in lines}
+        missing = profiling.missing_report(reports["overview"])
+        write_reports(spark, folder, **reports, missing=missing)
 
     def report_counts() -> None:
-        write_reports(
-            spark,
-            folder,
-            top_categories=frequencies.top_values(payments, columns_of_kind(payments, "text")),
-            fraud=profiling.class_balance(payments, "fraud_result"),
-            daily_volume=profiling.daily_volume(payments),
-            hourly_volume=profiling.hourly_volume(payments),
-        )
-
-    def report_numbers() -> None:
-        numeric = _numeric_distributions(payments)
-        write_reports(
-            spark,
-            folder,
-            numeric=numeric.describe(),
-            outliers=numeric.box_stats(),
-            correlations=distributions.correlation_matrix(payments, list(numeric.series)),
-        )
+        daily, hourly = profiling.daily_and_hourly_volume(payments)
+        top = frequencies.top_values(payments, columns_of_kind(payments, "text"))
+        write_reports(spark, folder, top_categories=top, daily_volume=daily, hourly_volume=hourly)
 
     def report_customers() -> None:
         volumes = materialize(profiling.customer_volume(payments))
@@ -70,7 +65,6 @@ def explore_payments(
         lambda: write_csv(dated, f"{folder}/payments_with_calendar.csv"),
         report_columns,
         report_counts,
-        report_numbers,
         report_customers,
     )
     return dated.select("transaction_id", "loaded_at", CUSTOMER, PAYMENT_TIME, *calendar)
@@ -117,8 +111,8 @@ def trimmed_histograms(spark: SparkSession, data_dir: str, *, bins: int = 50) ->
 
 
 def amount_histograms(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
-    """The whole distribution of amounts, outliers included: as they are, and on a log scale."""
-    scales = {"amount": F.col("amount"), "amount_log": log_scale("amount")}
+    """All amounts, outliers and refunds included: as they are, and on a signed log scale."""
+    scales = {"amount": F.col("amount"), "amount_log": signed_log_scale("amount")}
     amounts = stack(read_table(spark, data_dir, "payments"), scales, "measure")
     return distributions.histograms(amounts, "measure", bins=bins)
 

@@ -95,7 +95,7 @@ TRIMMED_HISTOGRAMS = histograms(
 
 AMOUNT_HISTOGRAMS = histograms(
     f"""(SELECT 'amount' AS measure, amount AS x FROM {PAYMENTS}
-    UNION ALL SELECT 'amount_log', ln(if(amount > -1, 1 + amount, NULL)) FROM {PAYMENTS})""",
+    UNION ALL SELECT 'amount_log', sign(amount) * ln(1 + abs(amount)) FROM {PAYMENTS})""",
     "measure",
     50,
     "value_count",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.numeric import log_scale
+from riskloom.functions.numeric import signed_log_scale
 from riskloom.learning import segmentation
 from riskloom.learning.kmeans import Points
 from riskloom.operators import risk
@@ -97,9 +97,9 @@ def segment_density_grids(spark: SparkSession, data_dir: str, *, bins: int = 20)
     """Where the segments lie and overlap, for each pair of recency, log frequency and log value.
 
     These are scatter plots as counts per cell, which stay the same size however many customers
-    there are.
+    there are. The log scale keeps the sign, so customers with a negative net value are shown too.
     """
-    logs = {f"{name}_log": log_scale(name) for name in ("frequency", "monetary")}
+    logs = {f"{name}_log": signed_log_scale(name) for name in ("frequency", "monetary")}
     customers = net_rfm(_segment_members(spark, data_dir), SEGMENT)
     grids = density_grids(customers, numbers(["recency"]) | logs, SEGMENT, bins)
     return grids.withColumnRenamed("row_count", "customer_count")

@@ -109,7 +109,7 @@ SEGMENT_DENSITY_GRIDS = f"""
 WITH vals AS (
     SELECT customer_id, segment, unnest([1, 2, 3]) AS place,
         unnest(['recency', 'frequency_log', 'monetary_log']) AS measure,
-        unnest([recency, ln(1 + frequency), ln(if(monetary > -1, 1 + monetary, NULL))]) AS x
+        unnest([recency, ln(1 + frequency), sign(monetary) * ln(1 + abs(monetary))]) AS x
     FROM {_segmented(NET_RFM)}),
 binned AS (
     SELECT *, least(floor(20 * (x - lo) / extent), 19)::INT AS bin, lo + bin * extent / 20 AS start
