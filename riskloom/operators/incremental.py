@@ -1,6 +1,8 @@
 """Per-customer totals that can be brought up to date from new payments alone."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import as_number, safe_ratio, sum_or_zero
@@ -28,37 +30,25 @@ def batch_totals(payments: DataFrame, batch: Column) -> DataFrame:
     return payments.groupBy(CUSTOMER, batch.alias("last_batch")).agg(*aliased(totals))
 
 
-def merge_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add one batch's totals to the stored ones, inserting the customers that are new."""
-    same_customer = F.col(f"old.{CUSTOMER}").eqNullSafe(F.col(f"new.{CUSTOMER}"))
-
-    def sides(name: str) -> list[Column]:
-        return [F.col(f"old.{name}"), F.col(f"new.{name}")]
-
-    def added(name: str) -> Column:
-        old, new = map(F.zeroifnull, sides(name))
-        return old + new
-
+def merge_totals(*parts: DataFrame) -> DataFrame:
+    """One row per customer from the totals of a few batches."""
+    customer = Window.partitionBy(CUSTOMER)
+    mean = F.try_divide(F.sum("total_amount").over(customer), F.sum("amount_count").over(customer))
     # Chan, Golub and LeVeque's update, which does not cancel as a sum of squares would.
-    old_count, new_count = sides("amount_count")
-    old_mean, new_mean = map(F.try_divide, sides("total_amount"), sides("amount_count"))
-    between = F.try_divide(
-        (new_mean - old_mean) ** 2 * old_count * new_count, old_count + new_count
-    )
+    between = (F.try_divide("total_amount", "amount_count") - mean) ** 2 * F.col("amount_count")
     merged = {
-        CUSTOMER: F.coalesce(*sides(CUSTOMER)),
-        "last_batch": F.greatest(*sides("last_batch")),
-        "frequency": added("frequency"),
-        "last_time": F.greatest(*sides("last_time")),
-        "monetary": added("monetary"),
-        "amount_count": added("amount_count"),
-        "total_amount": added("total_amount"),
-        "squared_deviations": added("squared_deviations") + F.zeroifnull(between),
-        "min_amount": F.least(*sides("min_amount")),
-        "max_amount": F.greatest(*sides("max_amount")),
+        "last_batch": F.max("last_batch"),
+        "frequency": F.sum("frequency"),
+        "last_time": F.max("last_time"),
+        "monetary": F.sum("monetary"),
+        "amount_count": F.sum("amount_count"),
+        "total_amount": F.sum("total_amount"),
+        "squared_deviations": F.sum("squared_deviations") + sum_or_zero("_between"),
+        "min_amount": F.min("min_amount"),
+        "max_amount": F.max("max_amount"),
     }
-    joined = stored.alias("old").join(batch.alias("new"), same_customer, "full")
-    return joined.select(aliased(merged))
+    rows = reduce(DataFrame.unionByName, parts).withColumn("_between", between)
+    return rows.groupBy(CUSTOMER).agg(*aliased(merged))
 
 
 def features_from_totals(totals: DataFrame) -> DataFrame:

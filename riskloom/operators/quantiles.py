@@ -153,12 +153,19 @@ def fences[T: (float, Column)](
 
 
 def grouped_quantiles(
-    rows: DataFrame, by: Sequence[str], value: Column | str, **probabilities: float
+    rows: DataFrame,
+    by: Sequence[str],
+    value: Column | str,
+    copies: str | None = None,
+    **probabilities: float,
 ) -> DataFrame:
-    """One row per group that has values, with a column per named probability."""
+    """One row per group that has values, with a column per named probability.
+
+    ``copies`` may name a column that says how many values each row stands for.
+    """
     counts = (
         rows.groupBy(*by, as_number(value).alias("_value"))
-        .agg(F.count("*").alias("_copies"))
+        .agg((F.sum(copies) if copies else F.count("*")).alias("_copies"))
         .where(F.col("_value").isNotNull())
     )
     ranked = SortedRows.of(counts, ["_value"], by).with_running_sums(_seen="_copies").rows

@@ -1,7 +1,6 @@
 """Tables with one row per customer, built from the payments."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,12 @@ from riskloom.operators.frequencies import commonest
 from riskloom.operators.incremental import batch_totals, features_from_totals, merge_totals
 from riskloom.operators.joins import merge_blocks
 from riskloom.operators.ordering import rank_all
+from riskloom.operators.rhythm import payment_rhythm
 from riskloom.plans.inputs import payment_features, rfm_features, stored_customer_summary
 from riskloom.schema import CUSTOMER, RFM
 from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import read_table, write_csv, write_table
-from riskloom.sources.workspace import job_folder, materialize
+from riskloom.sources.workspace import job_folder, materialize, scratch_folder
 
 
 def build_customer_features(
@@ -53,6 +53,11 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.with_rounded_amounts(profiles)
 
 
+def build_rhythm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's tenure, the time between payments, and how much that time varies."""
+    return payment_rhythm(read_table(spark, data_dir, "payments"))
+
+
 def load_or_build_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -120,25 +125,30 @@ def customer_features_upsert(
 ) -> DataFrame:
     """Merge each newly loaded month of payments into the stored customer totals.
 
-    Keeps ``customer_totals`` and returns the features as of its last month. A month is merged once
-    and filtered out at the scan from then on, so give ``today`` to leave the open month for later.
+    A month is closed once a later one has been loaded. It is then merged into ``customer_totals``,
+    once, and filtered out at the scan from then on. The newest month may still grow, so every run
+    redoes it as ``open_month``. Returns the features of both together, or, given ``today``, of the
+    months before that day's.
     """
     folder = job_folder(spark, "customer_features_upsert", output_dir)
     payments = read_table(spark, data_dir, "payments")
     month = F.trunc(F.col("loaded_at").cast("date"), "month")
-    table = SnapshotTable(spark, f"{folder}/customer_totals", batch_totals(payments, month).schema)
+    schema = batch_totals(payments, month).schema
+    table = SnapshotTable(spark, f"{folder}/customer_totals", schema, merge_totals)
     if (last := table.last_batch()) is not None:
         payments = payments.where(F.col("loaded_at") >= time_literal(_month_start(last + 1)))
     if today:
         payments = payments.where(month < date.fromisoformat(today).replace(day=1))
 
     # One pass serves all pending months; each merge then reads its own month's folder.
-    staging = job_folder(spark, "pending_months")
-    pending = write_table(batch_totals(payments, month), staging, "last_batch")
-    for [start] in sorted(pending.select("last_batch").distinct().collect()):
-        batch = pending.where(F.col("last_batch") == start)
-        table.apply(_month_number(start), partial(merge_totals, batch=batch))
-    return features_from_totals(table.read())
+    with scratch_folder(spark, "pending_months") as staging:
+        pending = write_table(batch_totals(payments, month), staging, "last_batch")
+        starts = sorted(start for [start] in pending.select("last_batch").distinct().collect())
+        for start in starts[:-1]:
+            table.upsert(_month_number(start), pending.where(F.col("last_batch") == start))
+        newest = pending.where(F.col("last_batch").isin(starts[-1:]))
+        open_month = write_table(newest, f"{folder}/open_month")
+    return features_from_totals(merge_totals(table.read(), open_month))
 
 
 def _month_number(day: date) -> int:

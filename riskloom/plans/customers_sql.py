@@ -98,3 +98,15 @@ FROM ({CUSTOMER_FEATURES}) JOIN (
     SELECT customer_id, max(transaction_start_time) AS last_time,
         date_trunc('month', max(loaded_at))::DATE AS last_batch
     {_BY_CUSTOMER}) USING (customer_id)"""
+
+PAYMENT_RHYTHMS = f"""
+WITH gaps AS (
+    SELECT customer_id, transaction_start_time AS moment,
+        (epoch_us(moment) - lag(epoch_us(transaction_start_time))
+            OVER (PARTITION BY customer_id ORDER BY transaction_start_time)) / 1e6 AS gap
+    FROM payments WHERE customer_id IS NOT NULL)
+SELECT customer_id, count(moment) AS timed_payments,
+    {days("min(moment)", "max(moment)")} AS tenure_days, avg(gap) AS gap_mean,
+    median(gap) AS gap_median, max(gap) AS gap_max, stddev_samp(gap) AS gap_std,
+    gap_std / nullif(gap_mean, 0) AS gap_variation
+FROM gaps GROUP BY 1"""

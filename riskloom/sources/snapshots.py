@@ -2,66 +2,74 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.sources import paths
 from riskloom.sources.tables import write_table
 from riskloom.sources.workspace import literal_table
 
-_BATCH_MARKER = "_batch-"
+BATCH = "_batch"
+
+_SNAPSHOTS = ("snapshot-a", "snapshot-b")
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """Two folders that take turns at holding the current rows.
+    """A snapshot plus the batches since, which ``combine`` turns into one row per key on reading.
 
-    A batch reads the current folder, writes the other and only then marks it with its number.
-    A stop at any point therefore leaves the last finished batch readable. Batch numbers must
-    rise, and there must be one writer at a time.
+    A batch writes only its own rows. After ``max_deltas`` of them, the next one is folded with the
+    rest into a new snapshot. The folders take turns, and each is marked with its batch number only
+    when it is complete, so a stop at any point leaves the last finished batch readable. Batch
+    numbers must rise, and there must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    combine: Callable[[DataFrame], DataFrame]
+    max_deltas: int = 32
 
     def last_batch(self) -> int | None:
         """The number of the last finished batch, if there is one."""
-        return self._current()[0]
+        return max(self._parts().values(), default=None)
 
     def read(self) -> DataFrame:
         """The rows as of the last finished batch. They stay readable during the next one."""
-        batch, folder = self._current()
-        if batch is None:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def apply(self, batch: int, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows by ``change(rows)``, unless this batch or a later one is already in."""
-        last, current = self._current()
-        if last is not None and batch <= last:
+        reader = self.spark.read.schema(self.schema)
+        parts = {n: reader.parquet(f"{self.path}/{name}") for name, n in self._parts().items()}
+        return self._combined(parts) if parts else literal_table(self.spark, [], self.schema)
+
+    def upsert(self, batch: int, rows: DataFrame) -> None:
+        """Take in rows with distinct keys, unless this batch or a later one is already in."""
+        parts = self._parts()
+        if any(batch <= number for number in parts.values()):
             return
-        spare = next(folder for folder in self._folders() if folder != current)
-        write_table(change(self.read()), spare)
-        paths.touch(self.spark, f"{spare}/{_BATCH_MARKER}{batch}")
-
-    def upsert(self, batch: int, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Update the stored rows that share a key with ``rows`` and insert the others."""
-
-        def replace_by_key(stored: DataFrame) -> DataFrame:
-            same_key = [stored[key].eqNullSafe(rows[key]) for key in keys]
-            return stored.join(rows, same_key, "left_anti").unionByName(rows)
-
-        self.apply(batch, replace_by_key)
-
-    def _folders(self) -> list[str]:
-        return [f"{self.path}/snapshot-a", f"{self.path}/snapshot-b"]
-
-    def _current(self) -> tuple[int | None, str | None]:
-        marked = [
-            (int(marker.removeprefix(_BATCH_MARKER)), folder)
-            for folder in self._folders()
-            for marker in paths.list_names(self.spark, folder, f"{_BATCH_MARKER}*")
-        ]
-        return max(marked, default=(None, None))
+        deltas = len(parts.keys() - _SNAPSHOTS)
+        name = f"delta-{deltas}"
+        if deltas >= self.max_deltas:
+            name = next(spare for spare in _SNAPSHOTS if spare not in parts)
+            rows = self._combined({batch - 1: self.read(), batch: rows})
+        write_table(rows, f"{self.path}/{name}")
+        paths.touch(self.spark, f"{self.path}/{name}/{BATCH}.{name}.{batch}")
+
+    def _combined(self, parts: dict[int, DataFrame]) -> DataFrame:
+        numbered = [rows.withColumn(BATCH, F.lit(number)) for number, rows in parts.items()]
+        rows = reduce(DataFrame.unionByName, numbered)
+        return (self.combine(rows) if len(parts) > 1 else rows).select(self.schema.names)
+
+    def _parts(self) -> dict[str, int]:
+        """The folders that make up the table now, each with its batch number."""
+        marks = paths.list_names(self.spark, self.path, f"*/{BATCH}.*")
+        numbers = {name: int(number) for _, name, number in (mark.split(".") for mark in marks)}
+        folded = max(numbers.get(name, -1) for name in _SNAPSHOTS)
+        return {name: number for name, number in numbers.items() if number >= folded}
+
+
+def newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine batches by keeping each key's row from the latest one."""
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(BATCH)))
+    return rows.withColumn(BATCH, age).where(F.col(BATCH) == 1)

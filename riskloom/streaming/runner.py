@@ -1,12 +1,13 @@
 """Reading a table as a stream, and running that stream into a sink exactly once."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from riskloom.sources.snapshots import SnapshotTable
+from riskloom.sources.snapshots import SnapshotTable, newest_per_key
 from riskloom.sources.tables import nan_to_null, table_path
 
 # A long backlog is worked off in steps, so that a stop does not lose all progress.
@@ -35,13 +36,14 @@ def keep_current(
 
     There is no watermark, so a row corrects its key however late it comes.
     """
-    table = SnapshotTable(totals.sparkSession, f"{folder}/{name}", totals.schema)
+    combine = partial(newest_per_key, keys=keys)
+    table = SnapshotTable(totals.sparkSession, f"{folder}/{name}", totals.schema, combine)
 
     def store(changed: DataFrame, batch: int) -> None:
         # The state store must see each batch once and in full, even one the table already has.
         changed.persist().count()
         try:
-            table.upsert(batch, changed, keys)
+            table.upsert(batch, changed)
         finally:
             changed.unpersist()
 
