@@ -31,6 +31,7 @@ class Imputation:
 
     fills: Mapping[str, str | float | None]
     gaps: Mapping[str, int]
+    row_count: int
 
     @classmethod
     def learn(cls, rows: DataFrame) -> Self:
@@ -58,7 +59,7 @@ class Imputation:
             **{name: median for name, [median] in medians.items()},
             **{name: latest[name] or TIME_OF_LAST_RESORT for name in times if name in gaps},
         }
-        return cls(fills, gaps)
+        return cls(fills, gaps, total)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill the gaps. Numbers become doubles, since a median may lie between two integers."""

@@ -16,7 +16,7 @@ from riskloom.operators.frequencies import most_frequent
 from riskloom.operators.joins import join_summary, recode
 from riskloom.operators.quantiles import grouped_quantiles
 from riskloom.schema import AMOUNT_FEATURES, CUSTOMER, PROFILE_CATEGORIES, RFM
-from riskloom.sources.workspace import settle
+from riskloom.sources.workspace import materialize, settle
 
 # Exact medians and modes hold a customer's values in one buffer. Customers with more transactions
 # than this are profiled by counts that are spread over the cluster instead.
@@ -128,36 +128,52 @@ def customer_profile(
 ) -> DataFrame:
     """Amount statistics, date statistics and the usual value of each category, per customer.
 
-    Undefined numbers are 0; undefined times and text stay null. Nothing is rounded.
+    Undefined numbers are 0; undefined times and text stay null. Nothing is rounded. Without an
+    amount or a time, those statistics are left out, and if nothing else remains, the profile is the
+    ``transaction_count``. The transactions are read twice, or three times with bulk customers.
     """
-    rows = transactions.where(F.col(roles.customer).isNotNull()).select(
+    rows = transactions.select(
         F.col(roles.customer).alias(CUSTOMER),
-        F.col(roles.time).alias("_time"),
-        as_number(roles.amount).alias("_amount"),
+        (F.col(roles.time) if roles.time else time_literal(None)).alias("_time"),
+        as_number(roles.amount or F.lit(None)).alias("_amount"),
         *categories,
     )
+    known = rows.dropna(subset=CUSTOMER)
+    if not (roles.time or roles.amount or categories):
+        return known.groupBy(CUSTOMER).agg(F.count("*").alias("transaction_count"))
+
     usual = {name: f"most_common_{name}" for name in categories}
-    sizes = rows.groupBy(CUSTOMER).agg(F.count("*").alias("_bulk_size"))
-    bulk = settle(sizes.where(F.col("_bulk_size") > bulk_rows))
+    latest_times = settle(_latest_times_of_bulk_customers(rows, bulk_rows))
+    bulk = latest_times.dropna(subset=CUSTOMER).select(CUSTOMER, F.lit(True).alias("_is_bulk"))
     if bulk.isEmpty():
-        profiles = _profile_in_one_step(rows, usual)
+        profiles = _profile_in_one_step(known, usual)
     else:
-        marked, is_bulk = join_summary(rows, bulk, [CUSTOMER]), F.col("_bulk_size").isNotNull()
+        marked, is_bulk = join_summary(known, bulk, [CUSTOMER]), F.col("_is_bulk").isNotNull()
         profiles = _profile_in_one_step(marked.where(~is_bulk), usual).unionByName(
-            _profile_from_counts(marked.where(is_bulk), usual)
+            _profile_from_counts(materialize(marked.where(is_bulk)), usual)
         )
-    active_days = elapsed_days("date_min", "date_max")
-    idle_days = elapsed_days("date_max", _latest_time(transactions, roles))
-    return profiles.select(
-        CUSTOMER,
-        *(F.zeroifnull(name).alias(name) for name in AMOUNT_FEATURES),
-        "date_min",
-        "date_max",
-        "date_count",
-        F.zeroifnull(idle_days).alias("days_since_last_transaction"),
-        safe_ratio(active_days, "date_count").alias("transaction_frequency_days"),
-        *usual.values(),
-    )
+
+    columns = [CUSTOMER]
+    if roles.amount:
+        columns += [F.zeroifnull(name).alias(name) for name in AMOUNT_FEATURES]
+    if roles.time:
+        active_days = elapsed_days("date_min", "date_max")
+        idle_days = elapsed_days("date_max", overall(latest_times, F.max("_time")))
+        columns += [
+            "date_min",
+            "date_max",
+            "date_count",
+            F.zeroifnull(idle_days).alias("days_since_last_transaction"),
+            safe_ratio(active_days, "date_count").alias("transaction_frequency_days"),
+        ]
+    return profiles.select(*columns, *usual.values())
+
+
+def _latest_times_of_bulk_customers(rows: DataFrame, bulk_rows: int) -> DataFrame:
+    """The latest time of each bulk customer, and under a null key that of all other rows."""
+    sizes = rows.groupBy(CUSTOMER).agg(F.count("*").alias("_size"), F.max("_time").alias("_time"))
+    bulk_key = F.when(F.col("_size") > bulk_rows, F.col(CUSTOMER)).alias(CUSTOMER)
+    return sizes.groupBy(bulk_key).agg(F.max("_time").alias("_time"))
 
 
 def _mergeable_statistics() -> list[Column]:
@@ -196,7 +212,7 @@ def _profile_from_counts(rows: DataFrame, usual: dict[str, str]) -> DataFrame:
 
 def with_rounded_amounts(profiles: DataFrame) -> DataFrame:
     """Profiles with their sums of money to two places."""
-    money = [name for name in AMOUNT_FEATURES if name != "amount_count"]
+    money = set(AMOUNT_FEATURES).intersection(profiles.columns) - {"amount_count"}
     return profiles.withColumns({name: round_half_even(name) for name in money})
 
 

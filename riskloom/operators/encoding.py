@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
 from riskloom.functions.numeric import as_number, number_literal
+from riskloom.functions.temporal import calendar_columns
 from riskloom.operators.cleaning import Scale, learn_scales
 from riskloom.operators.columns import numbers
 from riskloom.operators.frequencies import commonest, count_values
 from riskloom.operators.joins import recode
 from riskloom.operators.ordering import rank_all
 from riskloom.operators.quantiles import exact_quantiles
+from riskloom.schema import PAYMENT_TIME
 from riskloom.sources.tables import write_table
 from riskloom.sources.workspace import literal_table, settle
 
@@ -28,6 +30,15 @@ PAYMENT_SLOTS = {
     "channel_id": "channel_slot",
 }
 
+_CALENDAR_PREFIX = f"{PAYMENT_TIME}_"
+_CALENDAR_PARTS = {
+    "hour": "hour",
+    "day": "day",
+    "month": "month",
+    "year": "year",
+    "weekday": "day_of_week",
+}
+
 _NUMBER_RULES = "place int, column string, median double, mean double, deviation double"
 _CATEGORY_RULES = "place int, column string, slot string, mode string, start int, size int"
 
@@ -41,6 +52,10 @@ class NumberRule:
     mean: float | None
     deviation: float
 
+    def z_score(self) -> Column:
+        """The filled and standardized value."""
+        return Scale(self.mean, self.deviation).apply(_filled(self.column, self.median))
+
 
 @dataclass(frozen=True)
 class CategoryRule:
@@ -71,11 +86,18 @@ class FeatureEncoder:
         rows: DataFrame,
         numeric: Sequence[str] = PAYMENT_NUMBERS,
         slots: Mapping[str, str] = PAYMENT_SLOTS,
+        include_calendar: bool = False,
     ) -> Self:
-        """Learn medians, scales, modes and categories from the rows."""
+        """Learn medians, scales, modes and categories from the rows.
+
+        With ``include_calendar``, the payment time's ``calendar_numbers`` follow the other numbers.
+        """
+        if include_calendar:
+            calendar = calendar_numbers(rows, _CALENDAR_PREFIX)
+            rows, numeric = rows.withColumns(calendar), [*numeric, *calendar]
         number_rules, (category_rules, vocabulary) = run_together(
             rows.sparkSession,
-            lambda: _learn_numbers(rows, numeric),
+            lambda: learn_numbers(rows, numeric),
             lambda: _learn_categories(rows, slots, first_position=len(numeric)),
         )
         return cls(number_rules, category_rules, vocabulary)
@@ -112,7 +134,9 @@ class FeatureEncoder:
     @property
     def input_columns(self) -> list[str]:
         """The columns that encoding reads."""
-        return [rule.column for rule in (*self.numbers, *self.categories)]
+        names = (rule.column for rule in (*self.numbers, *self.categories))
+        sources = (PAYMENT_TIME if name.startswith(_CALENDAR_PREFIX) else name for name in names)
+        return list(dict.fromkeys(sources))
 
     @property
     def feature_count(self) -> int:
@@ -128,12 +152,8 @@ class FeatureEncoder:
 
         A slot is the vector position of the row's category, or null for an unseen one.
         """
-        z_scores = [
-            Scale(rule.mean, rule.deviation)
-            .apply(_filled(rule.column, rule.median))
-            .alias(f"{rule.column}_z")
-            for rule in self.numbers
-        ]
+        rows = rows.withColumns(calendar_numbers(rows, _CALENDAR_PREFIX))
+        z_scores = [rule.z_score().alias(f"{rule.column}_z") for rule in self.numbers]
         filled = [
             F.coalesce(rule.column, F.lit(rule.mode)).alias(rule.slot) for rule in self.categories
         ]
@@ -154,6 +174,14 @@ class FeatureEncoder:
         return assembled.select(*encoded.columns, "features")
 
 
+def calendar_numbers(rows: DataFrame, prefix: str = "") -> dict[str, Column]:
+    """Hour, day, month, year and weekday (Monday is 0) of the payment time, if the rows have it."""
+    if PAYMENT_TIME not in rows.columns:
+        return {}
+    parts = calendar_columns(PAYMENT_TIME, "at")
+    return {f"{prefix}{name}": parts[f"at_{part}"] for name, part in _CALENDAR_PARTS.items()}
+
+
 def learn_vocabulary(rows: DataFrame, columns: Sequence[str], first_position: int) -> DataFrame:
     """``count_values`` with a ``code`` that runs through the columns and their sorted values."""
     column_order = F.array_position(F.lit(list(columns)), F.col("column_name"))
@@ -186,7 +214,8 @@ def _filled(column: str, median: float | None) -> Column:
     return F.coalesce(as_number(column), number_literal(median))
 
 
-def _learn_numbers(rows: DataFrame, columns: Sequence[str]) -> list[NumberRule]:
+def learn_numbers(rows: DataFrame, columns: Sequence[str]) -> list[NumberRule]:
+    """Each column's median, and its mean and deviation once filled with that."""
     quantiles = exact_quantiles(rows, numbers(columns), [0.5])
     medians = {name: median for name, [median] in quantiles.items()}
     scales = learn_scales(rows, {name: _filled(name, medians[name]) for name in columns})

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
 from riskloom.functions.parsing import parse_number, parse_timestamp
-from riskloom.operators import customers, frequencies
-from riskloom.operators.columns import Roles, columns_of_kind, detect_roles
+from riskloom.operators import customers
+from riskloom.operators.columns import detect_roles
 from riskloom.operators.csv_lines import number_lines, parse_csv_lines
 from riskloom.operators.ordering import top_rows
+from riskloom.plans.feeds import profile_feed, with_typed_roles
 from riskloom.schema import CUSTOMER, PAYMENT_RECORD, PAYMENT_TIME
 from riskloom.sources.tables import read_table, read_text, write_csv, write_reports, write_table
 from riskloom.sources.workspace import job_folder, literal_table
@@ -93,26 +94,18 @@ def partner_rfm_by_roles(
     Reports which column it took for which role, since that is a guess.
     """
     folder = job_folder(spark, "partner_rfm_by_roles", output_dir)
-    feed, roles = _typed_partner_feed(spark, data_dir)
+    feed = read_table(spark, data_dir, "partner_feed")
+    roles = detect_roles(feed.columns)
     guesses = literal_table(spark, asdict(roles).items(), "role string, column_name string")
     write_reports(spark, folder, roles=guesses)
-    return customers.net_rfm(customers.customer_features(feed, roles))
+    return customers.net_rfm(customers.customer_features(with_typed_roles(feed, roles), roles))
 
 
 def partner_profile_by_roles(
     spark: SparkSession, data_dir: str, *, max_categories: int = 5
 ) -> DataFrame:
     """Profile the partner's clients, also finding out which text columns are categories."""
-    feed, roles = _typed_partner_feed(spark, data_dir)
-    texts = columns_of_kind(feed, "text", exclude=[roles.customer])
-    fitting = frequencies.distinct_counts(feed, texts).where("fits_profile").take(max_categories)
-    profiles = customers.customer_profile(feed, roles, [row["column_name"] for row in fitting])
-    return customers.with_rounded_amounts(profiles)
-
-
-def _typed_partner_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
     feed = read_table(spark, data_dir, "partner_feed")
-    roles = detect_roles(feed.columns)
+    roles = detect_roles(feed.columns, optional=["time", "amount"])
     log.info("Reading the partner feed with %s", roles)
-    typed = {roles.time: parse_timestamp(roles.time), roles.amount: parse_number(roles.amount)}
-    return feed.withColumns(typed), roles
+    return profile_feed(feed, roles, max_categories)

@@ -1,5 +1,8 @@
 """Cleaning the payments and encoding them for models."""
 
+from itertools import count
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +11,10 @@ from riskloom.functions.temporal import time_literal
 from riskloom.operators import encoding, profiling
 from riskloom.operators.cleaning import Imputation, Limits, within_fences
 from riskloom.operators.columns import columns_of_kind
+from riskloom.operators.context import SHARES, with_context
 from riskloom.operators.customers import customer_profile, with_rounded_amounts
 from riskloom.operators.encoding import PAYMENT_NUMBERS, PAYMENT_SLOTS, FeatureEncoder
-from riskloom.schema import AMOUNT_FEATURES, CUSTOMER
+from riskloom.schema import AMOUNT_FEATURES, CUSTOMER, PAYMENT_TIME
 from riskloom.sources.tables import read_table, write_csv, write_reports, write_table
 from riskloom.sources.workspace import job_folder, literal_table, materialize
 
@@ -59,7 +63,7 @@ def preprocess_customers(
     write_csv(customers, customers_path)
     outputs = [
         ("customers", customers.count(), len(customers.columns), customers_path),
-        ("filled_payments", filled.count(), len(filled.columns), payments_path),
+        ("filled_payments", imputation.row_count, len(filled.columns), payments_path),
     ]
     write_reports(
         spark,
@@ -74,23 +78,43 @@ def preprocess_customers(
 
 
 def build_feature_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    include_calendar: bool = False,
 ) -> DataFrame:
     """Encode every payment as a vector of standardized numbers and one-hot categories.
 
-    Writes ``matrix`` and ``feature_names``. Returns each vector's numbers and set positions.
+    ``include_calendar`` adds the hour, day, month, year and weekday to the numbers. Writes
+    ``matrix`` and ``feature_names``. Returns each vector's numbers and set positions.
     """
     folder = job_folder(spark, "build_feature_matrix", output_dir)
     payments = read_table(spark, data_dir, "payments")
-    encoder = FeatureEncoder.fit(payments)
+    encoder = FeatureEncoder.fit(payments, include_calendar=include_calendar)
     vectors = encoder.with_vectors(encoder.encode(payments, _PAYMENT_ID))
-    names = encoder.feature_names().orderBy("feature_position")
-    matrix, _ = run_together(
-        spark,
-        lambda: write_table(vectors, f"{folder}/matrix"),
-        lambda: write_table(names, f"{folder}/feature_names"),
-    )
-    return matrix.drop("features")
+    return _store_matrix(vectors, encoder.feature_names(), folder)
+
+
+def build_context_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Extend the payment vectors by calendar numbers and by how usual their categories are.
+
+    Writes the extended ``matrix`` and its ``feature_names``. Returns the added features.
+    """
+    folder = job_folder(spark, "build_context_features", output_dir)
+    payments = read_table(spark, data_dir, "payments")
+    encoder = FeatureEncoder.fit(payments)
+    extended, added = with_context(payments, encoder)
+    plain = encoder.with_vectors(encoder.encode(extended, [*_PAYMENT_ID, *added]))
+    assembler = VectorAssembler(inputCols=["plain", *added], outputCol="features")
+    vectors = assembler.transform(plain.withColumnRenamed("features", "plain"))
+    names = encoder.feature_names()
+    sources = [", ".join(SHARES.get(name, [PAYMENT_TIME])) for name in added]
+    more = literal_table(spark, zip(count(encoder.feature_count), added, sources), names.schema)
+    matrix = vectors.select(*_PAYMENT_ID, *added, "features")
+    return _store_matrix(matrix, names.union(more), folder)
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +136,12 @@ def encode_new_payments(
     is_history = F.col("loaded_at") < time_literal(since)
     FeatureEncoder.fit(payments.where(is_history)).save(path)
     return FeatureEncoder.load(spark, path).encode(payments.where(~is_history), _PAYMENT_ID)
+
+
+def _store_matrix(vectors: DataFrame, names: DataFrame, folder: str) -> DataFrame:
+    matrix, _ = run_together(
+        vectors.sparkSession,
+        lambda: write_table(vectors, f"{folder}/matrix"),
+        lambda: write_table(names.orderBy("feature_position"), f"{folder}/feature_names"),
+    )
+    return matrix.drop("features")

@@ -9,6 +9,7 @@ from riskloom.plans.inputs_sql import (
     each,
     known,
     union_each,
+    z_score,
 )
 from riskloom.schema import AMOUNT_FEATURES
 
@@ -97,3 +98,24 @@ SELECT unnest(range(4))::INT AS feature_position, unnest({list(_SCALED)}) AS fea
     unnest({list(_SCALED)}) AS source_column
 UNION ALL
 SELECT slot, source_column || '_' || category, source_column FROM {_vocabulary("payments")}"""
+
+_CALENDAR = ("hour", "day", "month", "year", "weekday")
+_SHARED = ("provider_id", "product_category", "channel_id")
+_SHARE = "count(*) OVER (PARTITION BY @) / count(*) OVER ()"
+
+CONTEXT_FEATURES = f"""
+WITH dated AS (
+    SELECT *, {each("@(transaction_start_time) AS @_no", _CALENDAR[:-1])},
+        isodow(transaction_start_time) - 1 AS weekday_no
+    FROM payments),
+filled AS (
+    SELECT transaction_id, loaded_at,
+        {each("coalesce(@_no, (SELECT median(@_no) FROM dated)) AS @_no", _CALENDAR)},
+        {each(f"coalesce(@, {commonest('@', 'payments')}) AS @", _SHARED)}
+    FROM dated)
+SELECT transaction_id, loaded_at, {each(f"{z_score('@_no')} AS @_z", _CALENDAR)},
+    {each(_SHARE, ["provider_id"])} AS provider_share,
+    {each(_SHARE, ["product_category"])} AS category_share,
+    {each(_SHARE, ["channel_id"])} AS channel_share,
+    {each(_SHARE, ["provider_id, product_category"])} AS provider_category_share
+FROM filled"""

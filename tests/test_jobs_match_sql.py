@@ -97,6 +97,8 @@ STATEMENTS = {
     streams.customer_rfm_stream: streams_sql.CURRENT_RFM,
     streams.daily_volume_stream: streams_sql.DAILY_FRAUD_COUNTS,
     streams.prediction_metrics_stream: streams_sql.CONFUSION_PER_RUN,
+    preparation.build_context_features: preparation_sql.CONTEXT_FEATURES,
+    customers.build_rhythm_features: customers_sql.PAYMENT_RHYTHMS,
     training.balanced_weights: training_sql.BALANCED_WEIGHTS,
 }
 
