@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.sources.workspace import materialize
 
 _MAX_SEGMENT_BITS = 20
+_MAX_TASKS = 100_000
 
 
 class MultiIndex:
@@ -107,7 +108,10 @@ def nearest_codes(
     def dealt(table: DataFrame, own: str, parts: int, other: str, copies: int):
         every_other = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
         placed = table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-        return placed.withColumn(other, every_other).groupBy("shard", "block")
+        # A search is long for its few bytes, so adaptive execution must not merge these partitions.
+        tasks = min(2 * parts * copies, _MAX_TASKS)
+        spread = placed.withColumn(other, every_other).repartition(tasks, "shard", "block")
+        return spread.groupBy("shard", "block")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.zeros((3, 0), np.int64)]
