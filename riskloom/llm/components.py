@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node's neighbours are never gathered, and adaptive execution can split the join of a hub.
     """
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
-    edges = ends.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    edges = ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("node", "root")
     while True:
         edges = materialize(edges.distinct())
         both_ways = edges.union(edges.select("root", "node")).toDF("hub", "neighbour")
