@@ -2,7 +2,8 @@
 
 A paragraph is the text between two line breaks. A section ends at an empty paragraph, or at one
 whose hash starts with certain digits. The cuts thus follow the content, and an inserted paragraph
-changes its own section only.
+changes its own section only. A paragraph also lists short hashes of its phrases, so that likeness
+can tell a paragraph that was touched up from one that was replaced.
 
 Null counts as empty text, which is one empty paragraph. Offsets are code points from 0 with an
 exclusive end. Everything happens within a row, in O(n log n) steps for n paragraphs, so repeated
@@ -19,12 +20,16 @@ from riskloom.llm.arrays import bind, running, split_runs
 # Hashes that sort below this, one in eight, end a section.
 _SECTION_CUT = "2"
 
+# A phrase is a sentence with its closing marks, or 64 characters of a longer one.
+_PHRASE = "[^.!?。！？]{1,64}[.!?。！？]*|[.!?。！？]+"
+
 
 def merkle_tree(text: Column) -> Column:
     """The tree of a text: ``root``, ``size`` in characters without line breaks, and ``sections``.
 
-    A section has ``hash``, ``start``, ``end`` and ``paragraphs``, which have the first three. Two
-    roots are equal exactly if the texts are, as far as SHA-256 can tell.
+    A section has ``hash``, ``start``, ``end`` and ``paragraphs``, which have the first three and
+    ``phrases``, each a ``hash`` and a ``size``. Two roots are equal exactly if the texts are, as
+    far as SHA-256 can tell.
     """
 
     def to_paragraphs(lines: Column) -> Column:
@@ -36,8 +41,12 @@ def merkle_tree(text: Column) -> Column:
             _node_hash("paragraph", line).alias("hash"),
             (next_start - 1 - F.length(line)).alias("start"),
             (next_start - 1).alias("end"),
+            F.transform(F.regexp_extract_all(line, F.lit(_PHRASE), 0), phrase).alias("phrases"),
         )
 
+    def phrase(content: Column) -> Column:
+        return F.struct(F.xxhash64(content).alias("hash"), F.length(content).alias("size"))
+
     def ends_section(leaf: Column, _: Column) -> Column:
         return (leaf["start"] == leaf["end"]) | (leaf["hash"] < _SECTION_CUT)
 
@@ -50,9 +59,10 @@ def merkle_tree(text: Column) -> Column:
         )
 
     def document(sections: Column) -> Column:
+        line_breaks = F.size(F.flatten(sections["paragraphs"])) - 1
         return F.struct(
             _node_hash("document", F.array_join(sections["hash"], "")).alias("root"),
-            _characters(F.flatten(sections["paragraphs"])).alias("size"),
+            (F.element_at(sections, -1)["end"] - line_breaks).cast("long").alias("size"),
             sections.alias("sections"),
         )
 
@@ -66,17 +76,18 @@ def changed_paragraphs(tree: Column, other: Column) -> Column:
     Only sections whose hashes differ are opened. A moved paragraph is no change. Of a paragraph
     that occurs more often than in the other text, the last occurrences count as changed.
     """
-
-    def differing_branches(mine: Column, theirs: Column) -> Column:
-        return F.flatten(_unmatched(mine["sections"], theirs["sections"])["paragraphs"])
-
-    changed = _unmatched(differing_branches(tree, other), differing_branches(other, tree))
+    changed = _unmatched(_differing_branches(tree, other), _differing_branches(other, tree))
     return F.when(tree["root"] != other["root"], changed).otherwise(F.array())
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of both texts' characters in common paragraphs; 1 only for equal texts."""
-    shared = tree["size"] - _characters(changed_paragraphs(tree, other))
+    """The share of both texts' characters in common phrases; 1 only for equal texts.
+
+    Sections with equal hashes count whole, without being opened.
+    """
+    mine = F.flatten(_differing_branches(tree, other)["phrases"])
+    theirs = F.flatten(_differing_branches(other, tree)["phrases"])
+    shared = F.aggregate(_unmatched(mine, theirs)["size"], tree["size"], operator.sub)
     dice = 2 * shared / (tree["size"] + other["size"] + 1)
     return F.when(tree["root"] == other["root"], 1.0).otherwise(dice)
 
@@ -86,9 +97,9 @@ def _node_hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _characters(nodes: Column) -> Column:
-    zero = F.lit(0).cast("long")
-    return F.aggregate(nodes, zero, lambda total, node: total + node["end"] - node["start"])
+def _differing_branches(tree: Column, other: Column) -> Column:
+    """The paragraphs of those sections of ``tree`` that ``other`` lacks."""
+    return F.flatten(_unmatched(tree["sections"], other["sections"])["paragraphs"])
 
 
 def _unmatched(mine: Column, theirs: Column) -> Column:

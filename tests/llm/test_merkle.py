@@ -68,6 +68,21 @@ def test_repeats_and_moves(spark):
     assert moved["edits"] == [] and unrelated["likeness"] == 0
 
 
+def test_an_edit_within_a_paragraph_leaves_its_other_phrases_in_common(spark):
+    unbroken = "".join(f"{n:04}" for n in range(64))
+    pairs = [
+        ("One. Two! Three?", "One. Six! Three?"),
+        ("一😀。二二。", "一😀。三三。"),
+        (unbroken, unbroken[:128] + "x" * 128),
+        ("Go.Go.Go.", "Go."),
+        ("One.Two.", "One.\nTwo."),
+    ]
+    rows = compare(spark, pairs)
+    shares = [22 / 33, 6 / 13, 256 / 513, 6 / 13, 16 / 17]
+    assert [row["likeness"] for row in rows] == pytest.approx(shares)
+    assert edited_lines(rows[0]) == ["One. Six! Three?"]
+
+
 def test_a_text_with_very_many_paragraphs(spark):
     lines = [str(n) for n in range(30_000)]
     edited = [line if n % 3 else f"{line}!" for n, line in enumerate(lines)]
