@@ -1,9 +1,7 @@
 """TF-IDF weights of word shingles, with exact document frequencies over the whole corpus.
 
-A row per shingle would shuffle many times the corpus. Instead, texts are dealt into blocks and
-shingle hashes into as many ranges. A block sends each range its distinct hashes with their counts,
-packed into one row, and gets the corpus-wide counts back in the same order. A shingle that is in
-every text costs one entry per block.
+A row per shingle would shuffle many times the corpus. Instead, texts are dealt into blocks, and a
+block learns the frequencies of all its distinct shingles at once through ``packed_counts``.
 """
 
 from collections.abc import Callable
@@ -15,11 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.llm.blocks import hash_words, scramble, split_words
-
-_QUESTION = pa.schema(
-    {"range": pa.int32(), "block": pa.int32(), "gaps": pa.binary(), "counts": pa.binary()}
-)
-_ANSWER = pa.schema({"range": pa.int32(), "block": pa.int32(), "counts": pa.binary()})
+from riskloom.llm.packed_counts import QUESTION, Route, answer_questions, received_totals
 
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -56,46 +50,29 @@ def map_weighted_texts(
     Equal texts must share a block, and count once under their least id. ``texts`` is the number of
     distinct ones. A shingle has ``words`` words, or all of them in a shorter text.
     """
+    route = Route.between(block_count)
 
     def ask(block: pa.Table) -> pa.Table:
         _, distinct, _, places, _ = _shingle(block, words)
         counts = np.bincount(places, minlength=len(distinct))
-        ranges, starts = np.unique((distinct >> 32) * block_count >> 32, return_index=True)
-        parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], None])]
-        columns = [
-            ranges.astype(np.int32),
-            pa.repeat(block["block"][0], len(parts)),
-            [_pack(np.diff(distinct[part], prepend=np.uint64(0))) for part in parts],
-            [_pack(counts[part]) for part in parts],
-        ]
-        return pa.table(columns, schema=_QUESTION)
+        return route.ask(block["block"][0].as_py(), distinct, counts)
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         ids, distinct, owners, places, counts = _shingle(block, words)
         if not len(distinct):
             return schema.empty_table()
-        totals = np.concatenate([_unpack(part) for part in answers.sort_by("range")["counts"]])
+        totals = received_totals(answers)
         columns = distinct[places], tf_idf(counts, totals[places], texts), totals[places]
         cuts = np.searchsorted(owners, np.arange(1, len(ids)))
         weighted = map(WeightedText, ids, *(np.split(column, cuts) for column in columns))
         rows = (describe(text) for text in weighted if len(text.shingles))
         return pa.Table.from_pylist([row for row in rows if row], schema)
 
-    questions = blocks.groupBy("block").applyInArrow(ask, from_arrow_schema(_QUESTION))
-    answers = questions.groupBy("range").applyInArrow(_answer, from_arrow_schema(_ANSWER))
-    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    questions = blocks.groupBy("block").applyInArrow(ask, from_arrow_schema(QUESTION))
+    together = blocks.groupBy("block").cogroup(answer_questions(questions, route).groupBy("asker"))
     return together.applyInArrow(weigh, from_arrow_schema(schema))
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    asked = [np.cumsum(_unpack(gaps)) for gaps in questions["gaps"]]
-    counts = np.concatenate([_unpack(part) for part in questions["counts"]])
-    _, places = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.split(np.bincount(places, counts)[places], np.cumsum(list(map(len, asked)))[:-1])
-    columns = [questions["range"], questions["block"], [_pack(part) for part in totals]]
-    return pa.table(columns, schema=_ANSWER)
-
-
 def _shingle(block: pa.Table, size: int) -> tuple:
     """A block's distinct texts as a sparse matrix of shingle counts.
 
@@ -115,15 +92,3 @@ def _shingle(block: pa.Table, size: int) -> tuple:
     distinct, places = np.unique(scramble(shingles[starts]), return_inverse=True)
     cells, counts = np.unique(owners[starts] << 32 | places, return_counts=True)
     return distinct_texts["doc_id_min"].to_pylist(), distinct, cells >> 32, cells % 2**32, counts
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress unsigned integers byte plane by byte plane, so that leading zeros cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    data = packed.as_py()
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
