@@ -73,14 +73,15 @@ def literal_table(
 
 
 def settle(summary: DataFrame) -> DataFrame:
-    """Compute a summary now: in memory if it proves to be small, else as a checkpoint.
+    """Compute a summary once: it stays in memory if it proves to be small, else in a checkpoint.
 
     ``isLocal()`` on the result tells which of the two happened.
     """
     if summary.isLocal():
         return summary
-    short_rows = summary.select(F.when(text_bytes() <= SMALL_ROW_BYTES, F.struct("*")))
+    stored = materialize(summary)
+    short_rows = stored.select(F.when(text_bytes() <= SMALL_ROW_BYTES, F.struct("*")))
     head = [row for [row] in short_rows.take(SMALL_TABLE_ROWS + 1)]
     if len(head) > SMALL_TABLE_ROWS or None in head:
-        return materialize(summary)
+        return stored
     return literal_table(summary.sparkSession, head, summary.schema)
