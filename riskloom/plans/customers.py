@@ -15,7 +15,7 @@ from riskloom.operators.incremental import batch_totals, features_from_totals, m
 from riskloom.operators.joins import merge_blocks
 from riskloom.operators.ordering import rank_all
 from riskloom.operators.rhythm import payment_rhythm
-from riskloom.plans.inputs import payment_features, rfm_features, stored_customer_summary
+from riskloom.plans.inputs import rfm_features, stored_customer_summary
 from riskloom.schema import CUSTOMER, RFM
 from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import read_table, write_csv, write_table
@@ -38,7 +38,7 @@ def build_customer_features(
 
 def net_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency and net value as of the day after the last payment."""
-    return customers.net_rfm(payment_features(spark, data_dir))
+    return customers.net_rfm(rfm_features(spark, data_dir))
 
 
 def refresh_recency(spark: SparkSession, data_dir: str) -> DataFrame:

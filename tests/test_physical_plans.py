@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from riskloom.plans import customers, evaluation, exploration, labels, preparation, scoring
+from riskloom.plans import customers, evaluation, exploration, inputs, labels, preparation, scoring
+from riskloom.sources.workspace import materialize
 from tests.support import physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -36,8 +37,17 @@ def test_no_stage_runs_in_one_task_in_python_or_as_a_product(spark, small_dir, j
     assert not re.search("SinglePartition|EvalPython|CartesianProduct|NestedLoopJoin", main_plan)
 
 
-def test_rfm_reads_three_columns_and_shuffles_partial_totals_once(spark, small_dir):
-    plan = physical_plan(customers.net_rfm(spark, small_dir))
+def test_rfm_reads_three_columns_and_shuffles_partial_totals_once(spark, small_dir, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(inputs, "materialize", recorded)
+    assert not scanned_columns(physical_plan(customers.net_rfm(spark, small_dir)))
+    [plan] = plans
+    assert plan.count("ReadSchema") == 1
     assert scanned_columns(plan) == {"customer_id", "amount", "transaction_start_time"}
     assert plan.count("hashpartitioning") == 1 and "partial_sum" in plan
 
