@@ -6,7 +6,6 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import run_together
 from riskloom.functions.parsing import parse_number, parse_timestamp
 from riskloom.operators import customers
 from riskloom.operators.columns import detect_roles
@@ -31,28 +30,28 @@ def ingest_payment_csv(
     """Load delivered CSV lines into a typed table and set the broken ones aside.
 
     It reads the ``payment_lines`` table, or the CSV ``files`` themselves; give their ``header``
-    line if it names the columns differently. Writes ``accepted`` and ``quarantine``, which tells
-    the sending office which line of which file to fix. Returns every line but the headers.
+    line if it names the columns differently. One pass writes both parts of the table ``lines``:
+    ``outcome=accepted`` has the typed payments, and ``outcome=quarantined`` tells the sending
+    office which line of which file to fix. Returns every line but the headers.
     """
     folder = job_folder(spark, "ingest_payment_csv", output_dir)
     if files:
         lines = number_lines(read_text(spark, files))
     else:
         lines = read_table(spark, data_dir, "payment_lines")
-    records = parse_csv_lines(lines, PAYMENT_RECORD, header)
     is_sound = F.col("refusal").isNull()
-    sound = records.where(is_sound).select("line_id", *PAYMENT_RECORD.names)
-    broken = records.where(~is_sound).select(
-        "line_id", "file_name", "line_no", F.col("refusal").alias("reason"), "line_text"
+    records = parse_csv_lines(lines, PAYMENT_RECORD, header).select(
+        "line_id",
+        "file_name",
+        "line_no",
+        *PAYMENT_RECORD.names,
+        F.col("refusal").alias("reason"),
+        F.when(~is_sound, F.col("line_text")).alias("line_text"),
+        F.when(is_sound, "accepted").otherwise("quarantined").alias("outcome"),
     )
-    accepted, refused = run_together(
-        spark,
-        lambda: write_table(sound, f"{folder}/accepted"),
-        lambda: write_table(broken, f"{folder}/quarantine"),
+    return write_table(records, f"{folder}/lines", "outcome").select(
+        "line_id", (F.col("outcome") == "accepted").alias("accepted"), *PAYMENT_RECORD.names
     )
-    accepted = accepted.select("line_id", F.lit(True).alias("accepted"), *PAYMENT_RECORD.names)
-    refused = refused.select("line_id", F.lit(False).alias("accepted"))
-    return accepted.unionByName(refused, allowMissingColumns=True)
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
