@@ -1,21 +1,28 @@
-"""One-pass estimates with a known error, for tables on which exact answers cost too much."""
+"""One-pass estimates with a known error, for tables on which exact answers cost too much.
+
+Every scan task builds a sketch. The sketches are merged in two levels, first into a fixed number of
+parts, so that the scan can have any number of tasks.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import safe_ratio
-from riskloom.operators.columns import numbers, summarize_each
+from riskloom.operators.columns import Series, Statistics, numbers, summarize, summary_lines
 from riskloom.operators.curves import CHANCE, scored_cases
-from riskloom.operators.ordering import MAX_PARTIAL_RESULTS
+
+_PARTS = 256
 
 # 2**14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 # Quantile sketches place a value within 1 / _RANK_ACCURACY of the rank asked for.
-_RANK_ACCURACY = 2000
+_RANK_ACCURACY = 4000
 
+# So many evenly spaced quantiles stand in for the values of a part.
+_VALUES_PER_COLUMN = 2000
 _SCORES_PER_CLASS = 500
 
 
@@ -23,13 +30,14 @@ def estimate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFra
     """Each column's exact number of values and a HyperLogLog estimate of the distinct ones."""
     # The sketch skips empty text, which is a value here, so it is fed hashes.
     hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
-    return summarize_each(
-        rows.coalesce(MAX_PARTIAL_RESULTS),
+    parts = _summarize_parts(
+        rows,
         hashes,
-        lambda _, value: {
-            "non_null_count": F.count(value),
-            "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(value, _REGISTER_BITS)),
-        },
+        lambda _, value: {"n": F.count(value), "sketch": F.hll_sketch_agg(value, _REGISTER_BITS)},
+    )
+    return parts.groupBy("column_name").agg(
+        F.sum("n").alias("non_null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
 
 
@@ -37,14 +45,22 @@ def estimate_quantiles(
     rows: DataFrame, columns: Sequence[str], percent_points: Sequence[int]
 ) -> DataFrame:
     """For each column and percent point, a value within 0.05% of the rows from the true one."""
-    probabilities = [point / 100 for point in percent_points]
-    sketched = summarize_each(
-        rows.coalesce(MAX_PARTIAL_RESULTS),
+    parts = _summarize_parts(
+        rows,
         numbers(columns),
-        lambda _, value: {
-            "value_count": F.count(value),
-            "estimates": F.percentile_approx(value, probabilities, _RANK_ACCURACY),
-        },
+        lambda _, value: {"n": F.count(value), "values": _stand_ins(value, _VALUES_PER_COLUMN)},
+    )
+    column = Window.partitionBy("column_name")
+    share = F.try_divide(F.sum("n").over(column.orderBy("value")), F.sum("n").over(column))
+    estimates = [F.min(F.when(F.col("share") >= p / 100, F.col("value"))) for p in percent_points]
+    sketched = (
+        parts.select("column_name", "n", F.explode_outer("values").alias("value"))
+        .withColumn("share", share)
+        .groupBy("column_name")
+        .agg(
+            _rows_behind(F.sum("n"), _VALUES_PER_COLUMN).alias("value_count"),
+            F.array(estimates).alias("estimates"),
+        )
     )
     points = F.posexplode(F.lit(list(percent_points))).alias("at", "percent_point")
     return sketched.select("*", points).select(
@@ -55,34 +71,53 @@ def estimate_quantiles(
 def estimate_roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact class counts, and ROC-AUC to within 0.003, without sorting the predictions.
 
-    Each class is stood in for by 500 evenly spaced quantiles of its scores. That moves its
-    distribution function by at most 0.0015 however the scores are spread or tied, which bins of
-    fixed width cannot promise.
+    In each part, a class is stood in for by 500 evenly spaced quantiles of its scores. That moves
+    its distribution function by at most 0.0015 however the scores are spread or tied, which bins
+    of fixed width cannot promise.
     """
-    midpoints = ",".join(str((step + 0.5) / _SCORES_PER_CLASS) for step in range(_SCORES_PER_CLASS))
-    probabilities = F.split(F.lit(midpoints), ",").cast("array<double>")
-    classes = (
+    parts = (
         scored_cases(predictions)
-        .coalesce(MAX_PARTIAL_RESULTS)
-        .groupBy(*by, "y_true")
-        .agg(
-            F.count("*").alias("cases"),
-            F.percentile_approx("y_proba", probabilities, _RANK_ACCURACY).alias("scores"),
-        )
+        .groupBy(*by, "y_true", _part())
+        .agg(F.count("*").alias("n"), _stand_ins("y_proba", _SCORES_PER_CLASS).alias("scores"))
     )
     is_positive = F.col("y_true") == 1
     up_to_score = Window.partitionBy(*by).orderBy("score")
     same_score = up_to_score.rangeBetween(Window.currentRow, Window.currentRow)
-    negatives = F.count_if(~is_positive)
+    positives, negatives = (
+        F.sum(F.when(side, F.col("n")).otherwise(0)) for side in (is_positive, ~is_positive)
+    )
     beaten = negatives.over(up_to_score) - negatives.over(same_score) / 2
-    pairs = F.count_if(is_positive) * negatives
+    pairs = positives.cast("double") * negatives
     return (
-        classes.select(*by, "y_true", "cases", F.explode("scores").alias("score"))
-        .withColumn("wins", F.when(is_positive, beaten))
+        parts.select(*by, "y_true", "n", F.explode("scores").alias("score"))
+        .withColumn("wins", F.when(is_positive, F.col("n") * beaten))
         .groupBy(*by)
         .agg(
-            F.max(F.when(is_positive, F.col("cases")).otherwise(0)).alias("positives"),
-            F.max(F.when(~is_positive, F.col("cases")).otherwise(0)).alias("negatives"),
-            safe_ratio(F.sum("wins"), pairs, CHANCE).alias("roc_auc_estimate"),
+            _rows_behind(positives, _SCORES_PER_CLASS).alias("positives"),
+            _rows_behind(negatives, _SCORES_PER_CLASS).alias("negatives"),
+            safe_ratio(F.least(F.sum("wins"), pairs), pairs, CHANCE).alias("roc_auc_estimate"),
         )
     )
+
+
+def _part() -> Column:
+    return (F.spark_partition_id() % _PARTS).alias("_part")
+
+
+def _summarize_parts(rows: DataFrame, series: Series, statistics: Statistics) -> DataFrame:
+    """A line per series and part. One part is empty, so that an empty table has its lines too."""
+    lines = summary_lines(series, statistics)
+    filled = rows.groupBy(_part()).agg(lines.alias("lines")).select(F.inline("lines"))
+    return filled.union(summarize(rows.limit(0), lines))
+
+
+def _stand_ins(value: Column | str, count: int) -> Column:
+    """Aggregate: the middle values of ``count`` slices of equal size."""
+    midpoints = ",".join(str((step + 0.5) / count) for step in range(count))
+    probabilities = F.split(F.lit(midpoints), ",").cast("array<double>")
+    return F.percentile_approx(value, probabilities, _RANK_ACCURACY)
+
+
+def _rows_behind(weight: Column, stand_ins: int) -> Column:
+    """The exact number of rows, where every stand-in weighs as much as its whole part."""
+    return F.call_function("div", weight, F.lit(stand_ins))

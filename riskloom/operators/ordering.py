@@ -17,10 +17,6 @@ from riskloom.operators.columns import aliased
 from riskloom.session import shuffle_partitions
 from riskloom.sources.workspace import materialize
 
-# Where every task builds a partial result and one task merges them, the tasks are limited to this
-# many. A table with fewer partitions is left as it is.
-MAX_PARTIAL_RESULTS = 4096
-
 _MERGING_TASKS = 64
 _ROW_NUMBER_BITS = 33
 

@@ -111,6 +111,23 @@ def test_estimated_auc_holds_however_scores_are_spread(spark):
         assert estimate == (pytest.approx(pairwise_auc(y, p), abs=0.003) if positives else 0.5)
 
 
+def test_estimates_weigh_parts_of_unequal_size(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "_PARTS", 3)
+    rows = spark.range(60_000, numPartitions=6).where("id < 10000 OR id % 50 = 0")
+    values = np.array([n for n in range(60_000) if n < 10_000 or n % 50 == 0])
+    for _, point, count, value in tuples(estimates.estimate_quantiles(rows, ["id"], [1, 50, 99])):
+        assert count == len(values)
+        assert (values <= value).mean() == pytest.approx(point / 100, abs=0.0006)
+    [(_, count, distinct)] = tuples(estimates.estimate_distinct_counts(rows.union(rows), ["id"]))
+    assert count == 2 * len(values) and distinct == pytest.approx(len(values), rel=0.03)
+
+
+def test_estimates_of_an_empty_table(spark):
+    empty = spark.range(0)
+    assert tuples(estimates.estimate_distinct_counts(empty, ["id"])) == [("id", 0, 0)]
+    assert tuples(estimates.estimate_quantiles(empty, ["id"], [50])) == [("id", 50, 0, None)]
+
+
 def test_estimated_auc_of_logged_runs(spark, odd_dir):
     logged = read_table(spark, odd_dir, "model_predictions").toPandas().dropna()
     exact = {
