@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# With blocks of 4 MiB, one hop serves 16 GiB of distinct text and two hops serve 64 TiB.
-MAX_FAN_OUT = 4096
+# With blocks of 4 MiB, one hop serves 32 GiB of distinct text and two hops serve 256 TiB.
+MAX_FAN_OUT = 8192
 
 _ANSWER = pa.schema({"range": pa.int32(), "asker": pa.int32(), "counts": pa.binary()})
 QUESTION = _ANSWER.append(pa.field("gaps", pa.binary()))
