@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no session artifacts. With isolation, every class name in generated code is
+    # first looked for among them, by a remote call.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Searches and iterations repeat more than the default of 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
