@@ -49,6 +49,9 @@ _GZIP = 16 + zlib.MAX_WBITS
 _READ_BYTES = 2**14
 _BATCH_BYTES = 2**22
 
+# The URI schemes that Hadoop and Arrow spell differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def write_archives(
     pages: DataFrame,
@@ -147,7 +150,8 @@ def scan_archive(file: str, offset: int = 0) -> Iterator[dict]:
 
 
 def _locate(file: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(file, safe="/:@"))
+    scheme, colon, rest = quote(file, safe="/:@").partition(":")
+    return FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + colon + rest)
 
 
 def _fill_file(file: str, members: Iterable[bytes], max_bytes: int, max_records: int) -> int:

@@ -5,10 +5,12 @@ import hashlib
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import FileSystem
 
 from riskloom.llm.capture_index import build_index, capture_history, merge_runs, url_key
 from riskloom.llm.warc import read_archives, scan_archive, write_archives
@@ -112,3 +114,11 @@ def test_url_keys(url, key):
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted), max_size=11))
 def test_the_loser_tree_sorts(runs):
     assert list(merge_runs(runs)) == sorted(item for run in runs for item in run)
+
+
+def test_a_bucket_under_its_hadoop_scheme_is_reached(tmp_path, monkeypatch):
+    stand_in = tmp_path / "empty.warc.gz"
+    stand_in.touch()
+    store = {"s3://bucket/crawl%201/a.warc.gz": FileSystem.from_uri(stand_in)}
+    monkeypatch.setattr("riskloom.llm.warc.FileSystem", SimpleNamespace(from_uri=store.pop))
+    assert list(scan_archive("s3a://bucket/crawl 1/a.warc.gz")) == [] and not store
