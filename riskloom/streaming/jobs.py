@@ -8,6 +8,7 @@ running at that interval until it is stopped.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.learning.ensemble import needs_batches
 from riskloom.learning.scoring import SCORE_COLUMNS, answer_requests
 from riskloom.learning.store import load_model
 from riskloom.operators.customers import customer_totals, net_rfm, with_recency
@@ -16,7 +17,7 @@ from riskloom.operators.profiling import daily_volume
 from riskloom.schema import CUSTOMER, MODEL_PREDICTIONS, PAYMENTS, RUN_AND_SPLIT, SCORE_REQUESTS
 from riskloom.sources.tables import table_path
 from riskloom.sources.workspace import job_folder
-from riskloom.streaming.runner import append_to_table, keep_current, stream_table
+from riskloom.streaming.runner import append_by_batch, append_to_table, keep_current, stream_table
 
 
 def score_requests_stream(
@@ -27,12 +28,21 @@ def score_requests_stream(
     model_path: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Answer each scoring request as it arrives, appending a score or a refusal to ``replies``."""
+    """Answer each scoring request as it arrives, appending a score or a refusal to ``replies``.
+
+    A forest that is kept as a table answers into ``batch_replies``, with a checkpoint of its own.
+    """
     folder = job_folder(spark, "score_requests_stream", output_dir)
     model = load_model(spark, model_path or table_path(data_dir, "model_weights"))
     requests = stream_table(spark, data_dir, "score_requests", SCORE_REQUESTS)
-    answers = answer_requests(model, requests).drop("payload")
-    replies = append_to_table(answers, folder, "replies", every)
+
+    def answer(rows: DataFrame) -> DataFrame:
+        return answer_requests(model, rows).drop("payload")
+
+    if needs_batches(model):
+        replies = append_by_batch(requests, answer, folder, "batch_replies", every)
+    else:
+        replies = append_to_table(answer(requests), folder, "replies", every)
     return replies.select("request_id", "accepted", *SCORE_COLUMNS)
 
 

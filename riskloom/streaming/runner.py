@@ -1,14 +1,16 @@
 """Reading a table as a stream, and running that stream into a sink exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from riskloom.sources import paths
 from riskloom.sources.snapshots import SnapshotTable, newest_per_key
-from riskloom.sources.tables import nan_to_null, table_path
+from riskloom.sources.tables import load_or_build, nan_to_null, table_path
+from riskloom.sources.workspace import literal_table
 
 # A long backlog is worked off in steps, so that a stop does not lose all progress.
 FILES_PER_BATCH = 10_000
@@ -29,6 +31,28 @@ def append_to_table(stream: DataFrame, folder: str, name: str, every: str | None
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
+def append_by_batch(
+    stream: DataFrame,
+    compute: Callable[[DataFrame], DataFrame],
+    folder: str,
+    name: str,
+    every: str | None,
+) -> DataFrame:
+    """Add what ``compute`` makes of each batch to ``<folder>/<name>`` and return all its rows.
+
+    Each batch has a folder of its own, so a replay adds nothing twice.
+    """
+    spark, path = stream.sparkSession, f"{folder}/{name}"
+
+    def store(rows: DataFrame, batch: int) -> None:
+        load_or_build(spark, f"{path}/batch={batch}", partial(compute, rows))
+
+    _run(stream.writeStream.foreachBatch(store), folder, name, every)
+    if not paths.exists(spark, path):
+        return compute(literal_table(spark, [], stream.schema))
+    return spark.read.parquet(path).drop("batch")
+
+
 def keep_current(
     totals: DataFrame, keys: Sequence[str], folder: str, name: str, every: str | None
 ) -> DataFrame:
