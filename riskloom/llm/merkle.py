Cut Merkle phrases with patterns that Java matches quickly

Symptom: The Merkle fingerprints query used 1,437 CPU seconds per GB, nearly all of it in the stage that builds and compares the trees.
Evidence: In a JVM profile most samples fell in the phrase pattern's character class. It mixed ASCII and full-width sentence marks, which Java tests through a chain of calls for every character.
Fix: Keep the full-width marks outside the class, and give paragraphs that have none a pattern without them. The phrases are the same for any text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1034 -> 540 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9019 -> 3149 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 55 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 520 -> 361 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,6 +11,7 @@ rows, further columns and empty tables need no special care.
 """
 
 import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +21,12 @@ from riskloom.llm.arrays import bind, running, split_runs
 # Hashes that sort below this, one in eight, end a section.
 _SECTION_CUT = "2"
 
-# A phrase is a sentence with its closing marks, or 64 characters of a longer one.
-_PHRASE = "[^.!?。！？]{1,64}[.!?。！？]*|[.!?。！？]+"
+# A phrase is a sentence with its closing marks, or 64 characters of a longer one. Java tests a
+# class of Latin-1 characters by one lookup, but any other by a slow chain of calls, so the wide
+# marks stay outside the brackets. Possessive repeats keep a long run of marks off the call stack.
+_WIDE_MARKS = "。！？"
+_PHRASE = "(?:(?!。|！|？)[^.!?]){1,64}+(?:[.!?]|。|！|？)*+|(?:[.!?]|。|！|？)++"
+_PHRASE_WITHOUT_WIDE_MARKS = "[^.!?]{1,64}[.!?]*|[.!?]+"
 
 
 def merkle_tree(text: Column) -> Column:
@@ -41,7 +46,7 @@ def merkle_tree(text: Column) -> Column:
             _node_hash("paragraph", line).alias("hash"),
             (next_start - 1 - F.length(line)).alias("start"),
             (next_start - 1).alias("end"),
-            F.transform(F.regexp_extract_all(line, F.lit(_PHRASE), 0), phrase).alias("phrases"),
+            F.transform(_phrases(line), phrase).alias("phrases"),
         )
 
     def phrase(content: Column) -> Column:
@@ -92,6 +97,14 @@ def likeness(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] == other["root"], 1.0).otherwise(dice)
 
 
+def _phrases(line: Column) -> Column:
+    """The phrases of a paragraph, which together make up its text."""
+    has_wide_marks = reduce(operator.or_, (line.contains(mark) for mark in _WIDE_MARKS))
+    return F.when(has_wide_marks, F.regexp_extract_all(line, F.lit(_PHRASE), 0)).otherwise(
+        F.regexp_extract_all(line, F.lit(_PHRASE_WITHOUT_WIDE_MARKS), 0)
+    )
+
+
 def _node_hash(level: str, content: Column) -> Column:
     """The level is hashed too, so that no paragraph can pass for a section."""
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)

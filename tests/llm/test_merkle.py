@@ -1,6 +1,7 @@
 """Roots test equality, and differing branches locate edits."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -83,6 +84,25 @@ def test_an_edit_within_a_paragraph_leaves_its_other_phrases_in_common(spark):
     assert edited_lines(rows[0]) == ["One. Six! Three?"]
 
 
+def test_phrases_end_at_narrow_and_wide_marks(spark):
+    # Made up for the test: jumbles of letters, marks and unusual line separators.
+    chance = random.Random(3)
+    pieces = ["x" * 31, "é" * 64, "😀" * 33, "字", " ", "\r", "\u2028", "\n", *".!?。！？"]
+    jumbles = ["".join(chance.choices(pieces, k=12)) for _ in range(200)]
+    texts = [None, "", "." * 50_000, "a" + "。!" * 50_000, "？" * 50_000, *jumbles]
+    phrase = re.compile("[^.!?。！？]{1,64}[.!?。！？]*|[.!?。！？]+")
+    for row in compare(spark, [(text, "") for text in texts]):
+        leaves = [leaf for section in row["old"]["sections"] for leaf in section["paragraphs"]]
+        for leaf, line in zip(leaves, (row["a"] or "").split("\n"), strict=True):
+            assert [found["size"] for found in leaf["phrases"]] == [*map(len, phrase.findall(line))]
+
+
+def test_no_character_class_holds_a_wide_mark(spark):
+    plan = physical_plan(spark.range(1).select(merkle_tree(F.col("id").cast("string"))))
+    assert "regexp_extract_all" in plan
+    assert not re.search(r"\[\^?[.!?]*[。！？]", plan)
+
+
 def test_a_text_with_very_many_paragraphs(spark):
     lines = [str(n) for n in range(30_000)]
     edited = [line if n % 3 else f"{line}!" for n, line in enumerate(lines)]
