Shuffle an ordinary customer's payment times only once

Symptom: build_rhythm_features wrote 119 MB of shuffle and read 153 MB for 0.04 GB of payments.
Evidence: Every customer took the route meant for those too large for one task. Gaps and medians each needed a grouping, a range sort and a placement, so each payment crossed six exchanges.
Fix: Count rows per customer first, as customer_profile does. Customers within the existing bulk limit get gaps and median from one shuffle; larger ones are still sorted into ranges. Their list is broadcast only after it has proved small.
Effect: at 1 GB of input CPU 517 -> 302 s, shuffle 1.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.31 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 101 MB; at 6 GB of input CPU 1778 -> 760 s, shuffle 7.51 -> 1.37 GB, spill 0.28 -> 0.10 GB, read 0.83 -> 1.87 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1057 -> 369 MB; with hot keys, at 1 GB of input CPU 479 -> 342 s, shuffle 1.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 101 MB.

@@ -1,48 +1,39 @@
 """How long and how regularly each customer pays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import safe_ratio, sum_or_zero
 from riskloom.functions.temporal import elapsed_days, elapsed_seconds
 from riskloom.operators.columns import PAYMENT_ROLES, Roles
+from riskloom.operators.customers import BULK_CUSTOMER_ROWS
 from riskloom.operators.distributions import sample_deviation
+from riskloom.operators.joins import join_summary
 from riskloom.operators.ordering import SortedRows
 from riskloom.operators.quantiles import grouped_quantiles
 from riskloom.schema import CUSTOMER
 from riskloom.sources.workspace import materialize
 
 
-def payment_rhythm(transactions: DataFrame, roles: Roles = PAYMENT_ROLES) -> DataFrame:
+def payment_rhythm(
+    transactions: DataFrame, roles: Roles = PAYMENT_ROLES, bulk_rows: int = BULK_CUSTOMER_ROWS
+) -> DataFrame:
     """Each customer's tenure in whole days, and statistics of the seconds between payments.
 
-    Payments at the same time are counted together and have gaps of 0. The times are sorted into
-    ranges, so no customer has to fit one task. Statistics that lack the gaps they need are null.
+    Payments at the same time have gaps of 0. Statistics that lack the gaps they need are null.
+    A customer's times are shuffled once, unless there are more than ``bulk_rows``; then they are
+    sorted into ranges, so that they need not fit one task. The transactions are read twice, or
+    three times with bulk customers.
     """
-    moments = (
-        transactions.where(F.col(roles.customer).isNotNull())
-        .groupBy(F.col(roles.customer).alias(CUSTOMER), F.col(roles.time).alias("time"))
-        .agg(F.count(roles.time).alias("payments"))
+    times = transactions.where(F.col(roles.customer).isNotNull()).select(
+        F.col(roles.customer).alias(CUSTOMER), F.col(roles.time).alias("time")
     )
-    # The row without a time sorts first, so it gives the earliest time a null predecessor too.
-    in_order = SortedRows.of(moments, ["time"], [CUSTOMER]).with_neighbours("time").rows
-    gap = elapsed_seconds("previous_time", "time").alias("gap")
-    steps = materialize(in_order.select(CUSTOMER, "time", "payments", gap))
-
-    gaps, positive = F.sum("payments") - 1, F.count("gap")
-    among_positive = F.zeroifnull(sample_deviation("gap") ** 2 * (positive - 1))
-    from_zeros = F.zeroifnull(safe_ratio(F.avg("gap") ** 2 * positive * (gaps - positive), gaps))
-    totals = steps.groupBy(CUSTOMER).agg(
-        F.sum("payments").alias("timed_payments"),
-        elapsed_days(F.min("time"), F.max("time")).alias("tenure_days"),
-        safe_ratio(sum_or_zero("gap"), gaps, None).alias("gap_mean"),
-        F.when(gaps > 0, F.zeroifnull(F.max("gap"))).alias("gap_max"),
-        F.sqrt(safe_ratio(among_positive + from_zeros, gaps - 1, None)).alias("gap_std"),
+    bulk = times.groupBy(CUSTOMER).count().where(F.col("count") > bulk_rows)
+    marked, is_bulk = join_summary(times, bulk, [CUSTOMER]), F.col("count").isNotNull()
+    rhythms = _rhythm_in_one_step(marked.where(~is_bulk)).unionByName(
+        _rhythm_from_ranges(marked.where(is_bulk))
     )
-    ties = steps.where(F.col("payments") > 1).select(CUSTOMER, F.lit(0.0), F.col("payments") - 1)
-    counted = steps.select(CUSTOMER, "gap", F.lit(1).alias("copies")).union(ties)
-    medians = grouped_quantiles(counted, [CUSTOMER], "gap", copies="copies", gap_median=0.5)
-    return totals.join(medians, CUSTOMER, "left").select(
+    return rhythms.select(
         CUSTOMER,
         "timed_payments",
         "tenure_days",
@@ -52,3 +43,44 @@ def payment_rhythm(transactions: DataFrame, roles: Roles = PAYMENT_ROLES) -> Dat
         "gap_std",
         safe_ratio("gap_std", "gap_mean", None).alias("gap_variation"),
     )
+
+
+def _mergeable_statistics(payments: Column, gap: Column) -> list[Column]:
+    """Aggregates, given the aggregate that counts timed ``payments`` and each ``gap`` above 0."""
+    gaps, positive = payments - 1, F.count(gap)
+    among_positive = F.zeroifnull(sample_deviation(gap) ** 2 * (positive - 1))
+    from_zeros = F.zeroifnull(safe_ratio(F.avg(gap) ** 2 * positive * (gaps - positive), gaps))
+    return [
+        payments.alias("timed_payments"),
+        elapsed_days(F.min("time"), F.max("time")).alias("tenure_days"),
+        safe_ratio(sum_or_zero(gap), gaps, None).alias("gap_mean"),
+        F.when(gaps > 0, F.zeroifnull(F.max(gap))).alias("gap_max"),
+        F.sqrt(safe_ratio(among_positive + from_zeros, gaps - 1, None)).alias("gap_std"),
+    ]
+
+
+def _rhythm_in_one_step(times: DataFrame) -> DataFrame:
+    """A single shuffle, for customers whose number of rows is known to be bounded."""
+    previous_time = F.lag("time").over(Window.partitionBy(CUSTOMER).orderBy("time"))
+    steps = times.withColumn("gap", elapsed_seconds(previous_time, "time"))
+    gaps, middle = F.sort_array(F.collect_list("gap")), (F.count("gap") - 1) / 2
+    low, high = (F.get(gaps, side(middle).cast("int")) for side in (F.floor, F.ceil))
+    return steps.groupBy(CUSTOMER).agg(
+        *_mergeable_statistics(F.count("time"), F.when(F.col("gap") > 0, F.col("gap"))),
+        (low + (high - low) / 2).alias("gap_median"),
+    )
+
+
+def _rhythm_from_ranges(times: DataFrame) -> DataFrame:
+    """The same result, with tied times counted together and no whole customer in any task."""
+    moments = times.groupBy(CUSTOMER, "time").agg(F.count("time").alias("payments"))
+    # The row without a time sorts first, so it gives the earliest time a null predecessor too.
+    in_order = SortedRows.of(moments, ["time"], [CUSTOMER]).with_neighbours("time").rows
+    gap = elapsed_seconds("previous_time", "time").alias("gap")
+    steps = materialize(in_order.select(CUSTOMER, "time", "payments", gap))
+
+    totals = steps.groupBy(CUSTOMER).agg(*_mergeable_statistics(F.sum("payments"), F.col("gap")))
+    ties = steps.where(F.col("payments") > 1).select(CUSTOMER, F.lit(0.0), F.col("payments") - 1)
+    counted = steps.select(CUSTOMER, "gap", F.lit(1).alias("copies")).union(ties)
+    medians = grouped_quantiles(counted, [CUSTOMER], "gap", copies="copies", gap_median=0.5)
+    return totals.join(medians, CUSTOMER, "left")
