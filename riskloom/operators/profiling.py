Count repeated rows by shuffling a digest instead of the row

Symptom: duplicate_count wrote and read 149 MB of shuffle for 0.04 GB of input.
Evidence: It grouped by every column. Nearly all rows differ, so the partial aggregate passed 1,503,000 of 1,509,747 payments to the shuffle at full width.
Fix: Group by the full SHA-256 of the row's values, with their lengths in front so that nulls, empty texts and column borders stay distinct. Types that text cannot stand for remain plain keys. Each table is still scanned once and nothing is broadcast.
Effect: at 1 GB of input CPU 226 -> 237 s, shuffle 1.49 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 1105 -> 762 s, shuffle 8.87 -> 3.65 GB, spill 7.02 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 1 GB of input CPU 216 -> 201 s, shuffle 1.55 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -12,6 +12,9 @@ from riskloom.sources.workspace import settle
 
 ALL_COLUMNS = "*"
 
+# Values of these types are equal exactly if their texts are.
+_EXACT_AS_TEXT = ("string", "boolean", "tinyint", "smallint", "int", "bigint", "timestamp_ntz")
+
 
 def table_overview(rows: DataFrame) -> DataFrame:
     """One row per column: its position, kind and number of values, and the table's size."""
@@ -50,14 +53,33 @@ def missing_report(overview: DataFrame) -> DataFrame:
 
 
 def duplicate_count(rows: DataFrame) -> DataFrame:
-    """The table's rows, and how many of them repeat an earlier row in every column."""
-    copies = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    """The table's rows, and how many of them repeat an earlier row in every column.
+
+    Rows are equal as far as SHA-256 can tell, so that a digest is shuffled instead of each row.
+    """
+    copies = rows.groupBy(_row_identity(rows)).agg(F.count("*").alias("_copies"))
     return copies.agg(
         sum_or_zero("_copies").alias("row_count"),
         sum_or_zero(F.col("_copies") - 1).alias("duplicate_rows"),
     )
 
 
+def _row_identity(rows: DataFrame) -> list[Column]:
+    """One digest of all columns that text can stand for, then any others as they are."""
+    texts, others = [], []
+    for name, kind in rows.dtypes:
+        if kind in _EXACT_AS_TEXT:
+            texts.append(F.col(name).cast("string"))
+        elif kind in ("double", "float"):
+            # Adding zero turns -0.0 into 0.0.
+            texts.append((F.col(name) + 0.0).cast("string"))
+        else:
+            others.append(F.col(name))
+    # With the lengths in front, no text can pass for a null or run into the next column.
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return [F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256)), *others]
+
+
 def class_balance(rows: DataFrame, flag: str) -> DataFrame:
     """Rows in each class of a 0/1 flag, and their percentage of all rows, flagged or not."""
     return summarize(rows, balance_lines(flag))
