Match Merkle nodes by lookup unless a hash repeats

Symptom: The Merkle fingerprints query still used 727 CPU seconds per GB, 339 JVM seconds of it in the stage that builds and compares the trees.
Evidence: Timed apart, comparing the trees cost more than building them. Every comparison sorted both sides' hashes and built a group for each, which is needed only to count repeats.
Fix: Keep all nodes when the two sides share no hash, look hashes up when none repeats, and sort only otherwise. Likeness and changed paragraphs are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1034 -> 540 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9019 -> 3149 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 55 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 520 -> 361 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -116,22 +116,44 @@ def _differing_branches(tree: Column, other: Column) -> Column:
 
 
 def _unmatched(mine: Column, theirs: Column) -> Column:
-    """My nodes that are left after each of theirs has cancelled one with the same hash."""
+    """My nodes that are left after each of theirs has cancelled one with the same hash.
 
-    def entries(nodes: Column, is_mine: bool) -> Column:
+    Counting occurrences takes a sort, so it is done only if one of my hashes repeats.
+    """
+
+    def select(nodes: Column, others: Column) -> Column:
+        hashes = nodes["hash"]
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(nodes)
+        places = F.when(has_repeats, _surplus_places(hashes, others)).otherwise(
+            _absent_places(hashes, others)
+        )
+        left = F.transform(F.sort_array(places), lambda at: nodes[at])
+        return F.when(~F.arrays_overlap(hashes, others), nodes).otherwise(left)
+
+    return bind(mine, lambda nodes: bind(theirs["hash"], lambda others: select(nodes, others)))
+
+
+def _absent_places(hashes: Column, others: Column) -> Column:
+    """The places of those ``hashes``, all different, that are not among the ``others``."""
+    places = F.map_from_arrays(hashes, F.transform(hashes, lambda _, at: at))
+    known = F.map_from_arrays(F.array_distinct(others), F.array_distinct(others))
+    absent = F.map_zip_with(places, known, lambda _, at, match: F.when(match.isNull(), at))
+    return F.array_compact(F.map_values(absent))
+
+
+def _surplus_places(hashes: Column, others: Column) -> Column:
+    """The places of each hash's last occurrences, as many as it has more than among ``others``."""
+
+    def entries(values: Column, is_mine: bool) -> Column:
         side = F.lit(is_mine).alias("is_mine")
         return F.transform(
-            nodes, lambda node, at: F.struct(node["hash"].alias("hash"), side, at.alias("at"))
+            values, lambda value, at: F.struct(value.alias("hash"), side, at.alias("at"))
         )
 
     def surplus(equals: Column) -> Column:
         cancelled = 2 * F.size(F.filter(equals, lambda entry: ~entry["is_mine"]))
         return F.slice(equals["at"], cancelled + 1, F.size(equals))
 
-    def select(nodes: Column) -> Column:
-        by_hash = F.sort_array(F.concat(entries(theirs, False), entries(nodes, True)))
-        groups = split_runs(by_hash, lambda entry, following: entry["hash"] != following["hash"])
-        places = F.sort_array(F.flatten(F.transform(groups, surplus)))
-        return F.transform(places, lambda at: nodes[at])
-
-    return bind(mine, select)
+    by_hash = F.sort_array(F.concat(entries(others, False), entries(hashes, True)))
+    groups = split_runs(by_hash, lambda entry, following: entry["hash"] != following["hash"])
+    return F.flatten(F.transform(groups, surplus))

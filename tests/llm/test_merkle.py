@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,33 @@ def test_no_character_class_holds_a_wide_mark(spark):
     assert not re.search(r"\[\^?[.!?]*[。！？]", plan)
 
 
+def test_likeness_counts_common_phrases_with_and_without_repeats(spark):
+    chance = random.Random(5)
+    phrases = [f"{'w' * n}." for n in range(1, 13)]
+    pairs = [[chance.choices(phrases, k=chance.randint(0, 7)) for _ in "ab"] for _ in range(300)]
+    texts = [["".join(p + chance.choice(["", "\n"]) for p in side) for side in ab] for ab in pairs]
+    for (a, b), row in zip(pairs, compare(spark, texts), strict=True):
+        shared = sum(map(len, (Counter(a) & Counter(b)).elements()))
+        dice = 2 * shared / (len("".join(a + b)) + 1)
+        assert row["likeness"] == (1 if row["a"] == row["b"] else dice)
+        added = Counter(row["b"].split("\n")) - Counter(row["a"].split("\n"))
+        assert Counter(edited_lines(row)) == added
+        assert row["edits"] == sorted(row["edits"], key=lambda edit: edit["start"])
+
+
+def test_a_missing_tree_has_no_likeness_and_no_changes(spark):
+    rows = table(spark, [("a", None), (None, "a"), ("a.a.\n\n\n", None)], "a string, b string")
+    trees = rows.select(*(F.when(F.isnotnull(c), merkle_tree(F.col(c))).alias(c) for c in "ab"))
+    found = trees.select(likeness(trees.a, trees.b), changed_paragraphs(trees.a, trees.b))
+    assert found.collect() == [(None, [])] * 3
+
+
+def test_hashes_are_looked_up_before_any_are_sorted(spark):
+    trees = spark.range(1).select(merkle_tree(F.col("id").cast("string")).alias("tree"))
+    plan = physical_plan(trees.select(changed_paragraphs(trees.tree, merkle_tree(F.lit("a")))))
+    assert plan.index("arrays_overlap") < plan.index("sort_array") and "map_zip_with" in plan
+
+
 def test_a_text_with_very_many_paragraphs(spark):
     lines = [str(n) for n in range(30_000)]
     edited = [line if n % 3 else f"{line}!" for n, line in enumerate(lines)]
